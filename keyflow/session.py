@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "keyflow",
@@ -38,15 +38,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write there; a
     machine-local temporary folder would not survive the loss of an executor.
+    When the session names none, a ``_checkpoints`` folder under the
+    warehouse directory is registered and used.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            path = warehouse.rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where several branches of a plan must see the very same rows --
+    for example partition ids assigned after a sampled range partitioning --
+    and to cut long lineages.  Survives executor loss, unlike a local
+    checkpoint or a cache.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle parallelism, used to size range partitionings."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
