@@ -21,7 +21,7 @@ task, so a key holding a third of the data would hold a third of the job.
 
 Supported aggregates: ``sum``, ``max`` (any orderable type, including
 structs -- the max of ``struct(order, value)`` is the last value) and
-``collect`` (the values in order, as an array).  With ``inclusive=False`` a
+``collect`` (the non-null values in order, as an array).  With ``inclusive=False`` a
 row sees only strictly earlier rows.  Rows must be unique in (keys, order).
 """
 
@@ -87,7 +87,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: C
         edge_rows = ranged
     if how == "collect":
         ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(_V).alias("_x"))))
-        tot = F.transform(ordered, lambda e: e["_x"])
+        tot = F.filter(F.transform(ordered, lambda e: e["_x"]), lambda x: x.isNotNull())
     else:
         tot = _agg(how, F.col(_V))
     totals = edge_rows.groupBy(_PID, *keys).agg(tot.alias(_TOT))
