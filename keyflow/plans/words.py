@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import (explode_tokens, literal_tokens, normalized_tokens,
                                     whitespace_tokens)
+from keyflow.operators.copies import COPIES, collapse_copies
 from keyflow.operators.ranking import ranked_array, top_n
+from keyflow.operators.running import running_position
 from keyflow.operators.windows import end_millis, window_count
 from keyflow.sources.tables import load
 
@@ -120,6 +122,21 @@ def channel_word_pairs(sentences: DataFrame, left: str = "app", right: str = "we
             .select("window_start", "word", (F.col("l") * F.col("r")).alias("pairs")))
 
 
+def running_token_counts(sentences: DataFrame) -> DataFrame:
+    """Per literal token, the running total of its word in arrival order.
+
+    Arrival order is sent_at, msg_id, token position.  Redelivered messages
+    (equal msg_id) are collapsed and their copies take consecutive counts; the
+    running count per word is hot-key safe, so a very frequent word is spread
+    over many tasks.
+    """
+    recs = collapse_copies(sentences.select("msg_id", "sent_at", "text"), ["msg_id"])
+    tokens = recs.select("msg_id", "sent_at", COPIES,
+                         F.posexplode(literal_tokens("text")).alias("position", "word"))
+    numbered = running_position(tokens, ["word"], ["sent_at", "msg_id", "position"], out="running_count")
+    return numbered.select("msg_id", F.col("position").cast("int"), "word", "running_count")
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -128,6 +145,11 @@ def hot_words(spark: SparkSession, folder: str) -> DataFrame:
     return trending_words(load(spark, folder, "sentences"))
 
 
+def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token, the running total of its word so far in arrival order."""
+    return running_token_counts(load(spark, folder, "sentences"))
+
+
 def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every token's count per 30 s window sliding by 5 s, labelled by window end."""
     return sliding_token_counts(load(spark, folder, "sentences"))
@@ -234,6 +256,14 @@ SELECT to_timestamp((epoch_us(sent_at) // 5000000) * 5) AS window_start,
 FROM t GROUP BY ALL
 """
 
+RUNNING_TOKEN_COUNTS_SQL = f"""
+WITH t AS (SELECT msg_id, sent_at, {_LITERAL_TOKENS} AS toks FROM sentences),
+p AS (SELECT msg_id, sent_at, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS word FROM t)
+SELECT msg_id, position, word,
+       row_number() OVER (PARTITION BY word ORDER BY sent_at, msg_id, position)::BIGINT AS running_count
+FROM p
+"""
+
 CHANNEL_WORD_PAIRS_SQL = f"""
 WITH t AS (
   SELECT channel, epoch_us(sent_at) // 5000000 AS slot, unnest({_LITERAL_TOKENS}) AS word

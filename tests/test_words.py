@@ -55,6 +55,7 @@ def test_trending_words_tie_break(spark):
     (words.stream_stream_join, words.CHANNEL_WORD_PAIRS_SQL),
     (words.leaderboard_decode, words.TOP_WORDS_PER_WINDOW_SQL),
     (words.resumable_word_count, words.LITERAL_WORD_TOTALS_SQL),
+    (words.running_word_count, words.RUNNING_TOKEN_COUNTS_SQL),
 ])
 def test_word_jobs_match_sql(spark, duck, sf001, job, sql):
     check_against_sql(spark, duck, sf001, job, sql)
