@@ -19,6 +19,12 @@ task, so a key holding a third of the data would hold a third of the job.
    broadcast back: their size is bounded by the partition count, not by the
    data.
 
+The split costs a sampling pass and a checkpoint write, so it is used only
+when it is needed: the size of the largest key group is measured first, and
+if it is at most ``max_group_rows`` (a group one task sorts comfortably) a
+plain window over the key runs instead.  With no keys the whole table is one
+group.
+
 Supported aggregates: ``sum``, ``max`` (any orderable type, including
 structs -- the max of ``struct(order, value)`` is the last value) and
 ``collect`` (the non-null values in order, as an array).  With ``inclusive=False`` a
@@ -36,6 +42,11 @@ from keyflow.session import materialize, shuffle_partitions
 
 _V, _PID, _LOCAL, _TOT, _CARRY = "_pv", "_pid", "_plocal", "_ptot", "_pcarry"
 
+# Largest key group, in rows, handled by one window task without splitting;
+# the session setting below overrides it.
+MAX_GROUP_ROWS = 2_000_000
+MAX_GROUP_ROWS_CONF = "keyflow.running.maxGroupRows"
+
 
 def _agg(how: str, col: Column) -> Column:
     if how == "sum":
@@ -52,15 +63,46 @@ def _null_safe_match(keys: list[str], left: str, right: str) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the largest group of ``keys`` (the whole table with no keys)."""
+    if not keys:
+        return df.count()
+    row = df.groupBy(*keys).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
+def _plain(df: DataFrame, keys: list[str], order: list[str], value: Column, how: str, out: str,
+           inclusive: bool) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    agg = _agg(how, value).over(w)
+    if how == "sum":
+        agg = F.coalesce(agg, F.lit(0))
+    return df.withColumn(out, agg)
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: Column,
                       how: str, out: str, inclusive: bool = True,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None,
+                      max_group_rows: int | None = None) -> DataFrame:
     """Add column ``out``: the aggregate of ``value`` over the key's rows up to this one.
 
     ``order`` lists column names sorted ascending; (keys, order) must be
     unique.  ``sum`` gives 0 and ``collect`` an empty array where no row
     precedes; ``max`` gives null there.
     """
+    if max_group_rows is None:
+        max_group_rows = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(MAX_GROUP_ROWS)))
+    limit = max_group_rows
+    if largest_group(df, keys) <= limit:
+        return _plain(df, keys, order, value, how, out, inclusive)
+    return split_running_aggregate(df, keys, order, value, how, out, inclusive, partitions)
+
+
+def split_running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: Column,
+                            how: str, out: str, inclusive: bool = True,
+                            partitions: int | None = None) -> DataFrame:
+    """:func:`running_aggregate` with every key split over range partitions."""
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     base_cols = df.columns
