@@ -21,13 +21,13 @@ from keyflow.operators.prefix import running_aggregate
 from keyflow.operators.ranking import top_n
 from keyflow.operators.running import capped_count, evicting_count, running_position
 from keyflow.operators.windows import end_millis, window_count
-from keyflow.sources.tables import load
+from keyflow.sources.tables import load, load_spread
 
 ARRIVAL = ["arrived_at", "seq"]
 
 
 def _acts(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "activities")
+    return load_spread(spark, folder, "activities")
 
 
 def timed_records(activities: DataFrame, cols: tuple[str, ...] = (),

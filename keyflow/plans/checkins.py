@@ -21,7 +21,7 @@ from keyflow.operators.ranking import top_n
 from keyflow.operators.running import running_position
 from keyflow.operators.windows import end_millis, window_count
 from keyflow.sources.log import as_text, replay, scan_topics
-from keyflow.sources.tables import load
+from keyflow.sources.tables import load, load_spread
 
 RECORD = ["topic", "partition", "offset"]
 
@@ -122,7 +122,7 @@ def validate_checkins(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "checkin_log")
+    return load_spread(spark, folder, "checkin_log")
 
 
 def decode_json(spark: SparkSession, folder: str) -> DataFrame:

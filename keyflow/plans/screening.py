@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import decode_object, strings_message
 from keyflow.operators.joins import keep_keys, non_blank_keys
 from keyflow.sources.keysets import as_watchlist, upsert
-from keyflow.sources.tables import load
+from keyflow.sources.tables import load, load_spread
 
 SAMPLE_SIZE = 999
 SAMPLE_SEED = 42
@@ -45,7 +45,7 @@ def sample_ids(residents: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SE
 
 
 def exported(spark: SparkSession, folder: str) -> DataFrame:
-    return export_messages(load(spark, folder, "residents"))
+    return export_messages(load_spread(spark, folder, "residents"))
 
 
 def table_export_to_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from keyflow.operators.copies import COPIES, collapse_copies
 from keyflow.operators.ranking import ranked_array, top_n
 from keyflow.operators.running import running_position
 from keyflow.operators.windows import end_millis, window_count
-from keyflow.sources.tables import load
+from keyflow.sources.tables import load, load_spread
 
 # ---------------------------------------------------------------- operators
 
@@ -142,49 +142,49 @@ def running_token_counts(sentences: DataFrame) -> DataFrame:
 
 def hot_words(spark: SparkSession, folder: str) -> DataFrame:
     """Trending words: every 5 s, the top 3 literal tokens of the last 30 s."""
-    return trending_words(load(spark, folder, "sentences"))
+    return trending_words(load_spread(spark, folder, "sentences"))
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per token, the running total of its word so far in arrival order."""
-    return running_token_counts(load(spark, folder, "sentences"))
+    return running_token_counts(load_spread(spark, folder, "sentences"))
 
 
 def sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every token's count per 30 s window sliding by 5 s, labelled by window end."""
-    return sliding_token_counts(load(spark, folder, "sentences"))
+    return sliding_token_counts(load_spread(spark, folder, "sentences"))
 
 
 def tumbling_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Whitespace-token counts per 5 s tumbling window of sent time."""
-    return tumbling_token_counts(load(spark, folder, "sentences"))
+    return tumbling_token_counts(load_spread(spark, folder, "sentences"))
 
 
 def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized word histogram of the sentence corpus."""
-    return word_histogram(load(spark, folder, "sentences"))
+    return word_histogram(load_spread(spark, folder, "sentences"))
 
 
 def tokenize_literal(spark: SparkSession, folder: str) -> DataFrame:
     """One row per literal token of every sentence: msg_id, position, token."""
-    return literal_token_rows(load(spark, folder, "sentences")).select(
+    return literal_token_rows(load_spread(spark, folder, "sentences")).select(
         "msg_id", F.col("position").cast("int"), "token")
 
 
 def tokenize_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """One row per normalized word token of every sentence: msg_id, position, token."""
-    return normalized_token_rows(load(spark, folder, "sentences")).select(
+    return normalized_token_rows(load_spread(spark, folder, "sentences")).select(
         "msg_id", F.col("position").cast("int"), "token")
 
 
 def resumable_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Final per-word totals of the sentence stream (batch form of the resumable job)."""
-    return literal_word_totals(load(spark, folder, "sentences"))
+    return literal_word_totals(load_spread(spark, folder, "sentences"))
 
 
 def stream_stream_join(spark: SparkSession, folder: str) -> DataFrame:
     """Equal-word pairs between the app and web channels per 5 s window."""
-    return channel_word_pairs(load(spark, folder, "sentences"))
+    return channel_word_pairs(load_spread(spark, folder, "sentences"))
 
 
 def leaderboard_decode(spark: SparkSession, folder: str) -> DataFrame:

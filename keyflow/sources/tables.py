@@ -21,6 +21,28 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one unsplittable file is read by one task; exploding
+    or expanding its rows there would leave the other cores idle.  A large
+    table already has at least as many splits as cores, and is returned
+    unchanged, so no shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def load_spread(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """:func:`load` a table, keep ``columns``, and :func:`spread` it over the cores."""
+    df = load(spark, folder, name)
+    if columns:
+        df = df.select(*columns)
+    return spread(df)
+
+
 def schema_of(spark: SparkSession, folder: str, name: str):
     """The stored schema of a table, for streaming reads that need it up front."""
     return load(spark, folder, name).schema
