@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.prefix import running_aggregate
-from keyflow.operators.windows import window_aggregate
 from keyflow.sources.tables import load
 
 SERIES = ["group_id", "topic", "partition"]
@@ -54,11 +53,14 @@ def throughput(metrics: DataFrame, size: str = "60 seconds", slide: str = "5 sec
     The backlog sums, over partitions, the lag of each partition's last metric
     in the window.  Both steps are partial aggregates.
     """
-    per_partition = window_aggregate(
-        metrics, ["group_id", "topic", "partition"], "sampled_at", size, slide,
-        [F.sum("process").alias("_p"), F.max_by("lag", "sample_seq").alias("_l")])
-    return per_partition.groupBy("group_id", "topic", "window_start", "window_end").agg(
+    # The window struct stays the grouping key of both steps: on a stream it carries
+    # the watermark from the first aggregation to the second.
+    per_partition = metrics.groupBy(*SERIES, F.window("sampled_at", size, slide).alias("w")).agg(
+        F.sum("process").alias("_p"), F.max_by("lag", "sample_seq").alias("_l"))
+    per_topic = per_partition.groupBy("group_id", "topic", "w").agg(
         F.sum("_p").cast("long").alias("total"), F.sum("_l").cast("long").alias("lag"))
+    return per_topic.select("group_id", "topic", F.col("w.start").alias("window_start"),
+                            F.col("w.end").alias("window_end"), "total", "lag")
 
 
 def metric_messages(metrics: DataFrame) -> DataFrame:

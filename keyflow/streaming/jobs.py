@@ -177,3 +177,109 @@ def start_idle_flush(activities: DataFrame, out_root: str, checkpoint: str, idle
     return (ordered.writeStream.format("parquet").option("path", out_root)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(processingTime=trigger).start())
+
+
+def start_checkin_matching(log: DataFrame, watchlist: DataFrame, log_root: str, checkpoint: str,
+                           delay: str = "10 minutes", topic: str = "alerts") -> StreamingQuery:
+    """Alerts for check-ins paired with watchlist entries listed before them, both sides streams.
+
+    A stream-stream join: entries are kept for ever, as the pairing rule
+    needs; a check-in is kept until the watchlist's watermark passes its
+    time, after which no later entry can pair with it.
+    """
+    cs = checkin_jobs.checkins(log).where(F.col("entity_id").isNotNull()).withWatermark("timestamp", delay)
+    entries = (watchlist.select(F.col("entity_id").alias("_wid"), "listed_at", "listed_seq")
+               .withWatermark("listed_at", delay))
+    pairs = cs.join(entries, F.expr("entity_id = _wid AND listed_at < timestamp"))
+    alerts = checkin_jobs.alert_message(
+        pairs.select("topic", "partition", "offset", "listed_seq", "entity_id", "event_time", "location"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch, log_root + "/matches", batch_id)
+        write_batch(to_log_records(batch, topic, F.col("entity_id"), F.col("alert")), log_root + "/log", batch_id)
+        batch.unpersist()
+
+    return alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+
+
+def start_capped_running_count(activities: DataFrame, out_root: str, checkpoint: str,
+                               cap: int = 10) -> StreamingQuery:
+    """Capped running counts per entity; per-id state is one number."""
+    from keyflow.streaming.stateful import capped_counts
+    return (capped_counts(activities, cap).writeStream.format("parquet").option("path", out_root)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
+def start_topic_scan(log: DataFrame, out_root: str, checkpoint: str, topics: list[str] | None = None,
+                     pattern: str | None = checkin_jobs.CHECKIN_TOPIC_PATTERN) -> StreamingQuery:
+    """Copy chosen topics as text records; read positions live in the checkpoint."""
+    from keyflow.sources.log import scan_topics
+    return (scan_topics(log, topics, pattern).writeStream.format("parquet").option("path", out_root)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def start_edit_lines(edits: DataFrame, log_root: str, checkpoint: str, delay: str = "5 seconds",
+                     topic: str = "edit-totals") -> StreamingQuery:
+    """Net byte change per user and 5 s window, published as ``(user,n)`` messages."""
+    from keyflow.plans.edits import byte_diff_totals
+    totals = byte_diff_totals(edits.withWatermark("edited_at", delay))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(to_log_records(batch, topic, F.col("user"), F.col("line")), log_root, batch_id)
+
+    return totals.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+
+
+def start_metric_publisher(samples: DataFrame, log_root: str, checkpoint: str,
+                           topic: str = "partition-metrics") -> StreamingQuery:
+    """First monitoring job: per-partition metrics as JSON messages keyed ``topic-partition``."""
+    from keyflow.plans.monitoring import metric_messages
+    from keyflow.streaming.stateful import partition_metrics
+    messages = metric_messages(partition_metrics(samples))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(to_log_records(batch, topic, F.col("key"), F.col("value")), log_root, batch_id)
+
+    return messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+
+
+def start_consumer_monitor(metric_log: DataFrame, log_root: str, checkpoint: str, delay: str = "10 seconds",
+                           topic: str = "consumer-stats") -> StreamingQuery:
+    """Second monitoring job: decode metric messages, publish throughput and backlog per window."""
+    from keyflow.plans.monitoring import decode_metric_messages, throughput
+    metrics = decode_metric_messages(metric_log).withWatermark("sampled_at", delay)
+    stats = throughput(metrics)
+    value = F.to_json(F.struct("group_id", "lag", "topic", "total",
+                               F.unix_millis("window_end").alias("windowEnd"),
+                               F.unix_millis("window_start").alias("windowStart")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(batch, log_root + "/stats", batch_id)
+        write_batch(to_log_records(batch, topic, F.concat_ws("-", "group_id", "topic"), value),
+                    log_root + "/log", batch_id)
+        batch.unpersist()
+
+    return stats.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+
+
+def start_bulk_screening(messages: DataFrame, keyset: DataFrame, log_root: str, checkpoint: str,
+                         topic: str = "screened") -> StreamingQuery:
+    """Screen exported messages against a key set read once, at start; publish kept payloads."""
+    from keyflow.plans.screening import screen
+    keys = keyset.select("key").distinct().cache()
+    keys.count()
+    kept = screen(messages.select(F.col("value").cast("string").alias("value")), keys)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(to_log_records(batch, topic, F.col("entity_id"), F.col("payload")), log_root, batch_id)
+
+    return kept.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+
+
+def export_to_log(residents: DataFrame, path: str, topic: str = "residents") -> None:
+    """Write every resident row as a JSON message of strings to a log folder (append)."""
+    from keyflow.plans.screening import export_messages
+    records = to_log_records(export_messages(residents), topic, F.col("entity_id"), F.col("value"))
+    records.withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(path)

@@ -35,11 +35,13 @@ def test_hot_words_stream_equals_batch(spark):
     frame = pq.read_table(_small("sentences")).to_pandas()
     schema = arrow_schema(_small("sentences"))
     chunks = split_by(frame, ["sent_at", "msg_id"], 5)
-    # A far-future row with no text closes the last windows.
+    # Far-future rows with no text close the last windows; the second lets them be emitted.
     sentinel = frame.iloc[:1].copy()
     sentinel["sent_at"] = pd.Timestamp("2030-01-01", tz="UTC")
     sentinel["text"] = None
-    write_chunks(chunks + [sentinel], src, schema)
+    later = sentinel.copy()
+    later["sent_at"] = pd.Timestamp("2030-01-02", tz="UTC")
+    write_chunks(chunks + [sentinel, later], src, schema)
     stream = read_folder(spark, src, spark.read.parquet(_small("sentences")).schema)
     _run_available(lambda: jobs.start_hot_words(stream, out, ck))
     logged = spark.read.parquet(out)
