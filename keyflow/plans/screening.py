@@ -39,7 +39,8 @@ def sample_ids(residents: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SE
     ranks are kept.  ``orderBy(..).limit(n)`` runs as a top-n in every task,
     so no more than ``n`` rows per task are shuffled.
     """
-    ids = residents.select("entity_id").where(F.col("entity_id").isNotNull()).distinct()
+    # Resident ids are the table's key, so no de-duplication (and no shuffle) is needed.
+    ids = residents.select("entity_id").where(F.col("entity_id").isNotNull())
     rank = F.xxhash64(F.lit(seed), F.col("entity_id"))
     return ids.orderBy(rank, F.col("entity_id")).limit(n)
 

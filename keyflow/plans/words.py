@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.render import word_freq_line
 from keyflow.functions.text import (explode_tokens, literal_tokens, normalized_tokens,
                                     whitespace_tokens)
 from keyflow.operators.copies import COPIES, collapse_copies
@@ -137,6 +138,13 @@ def running_token_counts(sentences: DataFrame) -> DataFrame:
     return numbered.select("msg_id", F.col("position").cast("int"), "word", "running_count")
 
 
+def write_word_count_reports(counts: DataFrame, table_path: str, report_path: str) -> None:
+    """Write ``word count`` lines (one space, no header) and an overwritten ``Word=w freq=n`` report."""
+    lines = counts.select(F.concat_ws(" ", "word", F.col("count").cast("string")).alias("value"))
+    lines.write.mode("errorifexists").text(table_path)
+    counts.select(word_freq_line("word", "count").alias("value")).write.mode("overwrite").text(report_path)
+
+
 # --------------------------------------------------------------------- jobs
 
 

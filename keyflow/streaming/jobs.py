@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.json_codec import activity_json
+from keyflow.functions.times import parse_compact_time
 from keyflow.operators.ranking import top_n
 from keyflow.operators.windows import window_count
 from keyflow.plans import activities as activity_jobs
@@ -115,23 +116,22 @@ def final_word_totals(spark: SparkSession, out_root: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-def start_hot_words(sentences: DataFrame, log_root: str, checkpoint: str, delay: str = "2 seconds",
-                    size: str = "30 seconds", slide: str = "5 seconds", n: int = 3,
-                    topic: str = "hot-words", trigger: str | None = None) -> StreamingQuery:
-    """Trending-word leaderboards published as log records, one per closed window.
+def start_leaderboard(items: DataFrame, time_col: str, item: str, log_root: str, checkpoint: str,
+                      delay: str = "2 seconds", size: str = "30 seconds", slide: str = "5 seconds",
+                      n: int = 3, topic: str = "leaderboard", trigger: str | None = None) -> StreamingQuery:
+    """Top ``n`` items per sliding window, one leaderboard message per closed window.
 
-    Counts are an append-mode windowed aggregate, so all rows of a closed
-    window arrive in one micro-batch; ranking then runs per batch.
+    ``items`` must already carry a watermark on ``time_col`` (taken before any
+    filter or explode, so every input row advances it).  Counts are an
+    append-mode windowed aggregate, so all rows of a closed window arrive in
+    one micro-batch, and ranking runs per batch.
     """
-    # The watermark is taken before tokenizing so rows without tokens still advance it.
-    tokens = (sentences.withWatermark("sent_at", delay)
-              .select("sent_at", F.explode(word_jobs.literal_tokens("text")).alias("word")))
-    counts = window_count(tokens, ["word"], "sent_at", size, slide)
+    counts = window_count(items, [item], time_col, size, slide)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(
-            batch.select(F.unix_millis("window_end").alias("window_end"), "word", "count"),
-            ["window_end"], [F.col("count").desc(), F.col("word")], n)
+        ranked = top_n(batch.select(F.unix_millis("window_end").alias("window_end"),
+                                    F.col(item).alias("word"), "count"),
+                       ["window_end"], [F.col("count").desc(), F.col("word")], n)
         messages = word_jobs.leaderboard_messages(ranked.withColumn("rank", F.col("rank").cast("int")))
         write_batch(to_log_records(messages, topic, F.col("key"), F.col("value")), log_root, batch_id)
 
@@ -141,6 +141,61 @@ def start_hot_words(sentences: DataFrame, log_root: str, checkpoint: str, delay:
     return writer.start()
 
 
+def start_hot_words(sentences: DataFrame, log_root: str, checkpoint: str, delay: str = "2 seconds",
+                    size: str = "30 seconds", slide: str = "5 seconds", n: int = 3,
+                    topic: str = "hot-words", trigger: str | None = None) -> StreamingQuery:
+    """Trending-word leaderboards published as log records, one per closed window."""
+    # The watermark is taken before tokenizing so rows without tokens still advance it.
+    tokens = (sentences.withWatermark("sent_at", delay)
+              .select("sent_at", F.explode(word_jobs.literal_tokens("text")).alias("word")))
+    return start_leaderboard(tokens, "sent_at", "word", log_root, checkpoint, delay, size, slide, n, topic, trigger)
+
+
+def start_hot_locations(activities: DataFrame, log_root: str, checkpoint: str, delay: str = "2 seconds",
+                        topic: str = "hot-locations") -> StreamingQuery:
+    """Every 5 s, the three places with most arrivals in the last 30 s, as leaderboard messages."""
+    places = activities.withWatermark("arrived_at", delay).where(F.col("location").isNotNull())
+    return start_leaderboard(places, "arrived_at", "location", log_root, checkpoint, delay, topic=topic)
+
+
+def start_hot_hotels(log: DataFrame, log_root: str, checkpoint: str, delay: str = "2 seconds",
+                     topic: str = "hot-hotels") -> StreamingQuery:
+    """Every 5 s, the three hotels with most check-ins in the last 30 s, as leaderboard messages."""
+    hotels = (checkin_jobs.checkins(log.withWatermark("timestamp", delay))
+              .where(F.col("location").isNotNull()).withColumnRenamed("location", "hotel"))
+    return start_leaderboard(hotels, "timestamp", "hotel", log_root, checkpoint, delay, topic=topic)
+
+
+def grace_window_counts(activities: DataFrame, size: str = "5 seconds", delay: str = "10 seconds",
+                        grace: str = "5 seconds") -> DataFrame:
+    """Event-time counts per entity that accept rows up to ``grace`` past the watermark.
+
+    Run in update mode: a window's count is emitted when it changes, so a row
+    arriving within the grace period re-emits its window with the new count.
+    """
+    timed = activities.withColumn("t", parse_compact_time("event_time")).where(
+        F.col("t").isNotNull() & F.col("entity_id").isNotNull())
+    total = _add_durations(delay, grace)
+    return window_count(timed.withWatermark("t", total), ["entity_id"], "t", size)
+
+
+def _add_durations(a: str, b: str) -> str:
+    def secs(x: str) -> int:
+        n, unit = x.split()
+        return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60}[unit]
+    return f"{secs(a) + secs(b)} seconds"
+
+
+def start_grace_counts(activities: DataFrame, out_root: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Write every emitted (and re-emitted) window count, per batch."""
+    counts = grace_window_counts(activities, **kw)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_root, batch_id)
+
+    return counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+
+
 def start_checkin_alerts(log: DataFrame, keyset: DataFrame, log_root: str, checkpoint: str,
                          topic: str = "alerts") -> StreamingQuery:
     """Alerts for check-ins of key-set persons; the key set is read once, at start."""
