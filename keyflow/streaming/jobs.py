@@ -172,6 +172,9 @@ def grace_window_counts(activities: DataFrame, size: str = "5 seconds", delay: s
 
     Run in update mode: a window's count is emitted when it changes, so a row
     arriving within the grace period re-emits its window with the new count.
+    Spark drops a row as late against the watermark of the previous micro-batch,
+    so a row in the very batch after a watermark jump is still counted; the
+    batch form ``allowed_lateness`` classifies every row exactly.
     """
     timed = activities.withColumn("t", parse_compact_time("event_time")).where(
         F.col("t").isNotNull() & F.col("entity_id").isNotNull())

@@ -155,13 +155,20 @@ def test_grace_row_re_emits_its_window(spark):
                 "arrived_at": base + dt.timedelta(seconds=seq)}
 
     batches = [pd.DataFrame([row(1, "20260302100001")]), pd.DataFrame([row(2, "20260302100018")]),
-               pd.DataFrame([row(3, "20260302100003")]), pd.DataFrame([row(4, "20260302100100")]),
-               pd.DataFrame([row(5, "20260302100004")])]
+               pd.DataFrame([row(3, "20260302100003")]), pd.DataFrame([row(4, "20260302100100")])]
     src = os.path.join(root, "src")
     write_chunks(batches, src, arrow_schema(_small("activities")))
     out = os.path.join(root, "out")
     stream = read_folder(spark, src, spark.read.parquet(_small("activities")).schema)
-    _drain(jobs.start_grace_counts(stream, out, os.path.join(root, "ck")))
+    query = jobs.start_grace_counts(stream, out, os.path.join(root, "ck"))
+    try:
+        # Spark judges lateness against the watermark of the batch before, so the last row is
+        # delivered once the stream has caught up and the jump to 10:00:45 has taken effect.
+        query.processAllAvailable()
+        write_chunks([pd.DataFrame([row(5, "20260302100004")])], src, arrow_schema(_small("activities")), start=4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     got = spark.read.parquet(out).where(F.col("window_start") == F.lit("2026-03-02 10:00:00").cast("timestamp"))
     counts = sorted(r["count"] for r in got.collect())
     # The first row opens the window; 10:00:03 arrives within the grace and re-emits it with 2;
