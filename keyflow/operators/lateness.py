@@ -33,12 +33,14 @@ def seconds(n: int) -> Column:
 
 
 def with_prior_max(records: DataFrame, order: list[str], time_col: str,
-                   out: str = "prior_max") -> DataFrame:
+                   out: str = "prior_max", bound: DataFrame | int | None = None) -> DataFrame:
     """Add the greatest ``time_col`` of all strictly earlier records (null for the first).
 
-    ``records`` must be unique in ``order``.
+    ``records`` must be unique in ``order``.  ``bound`` is a frame with at
+    least as many rows (typically the scanned table, counted from file
+    metadata) or a known row count; see :func:`running_aggregate`.
     """
-    return running_aggregate(records, [], order, F.col(time_col), "max", out, inclusive=False)
+    return running_aggregate(records, [], order, F.col(time_col), "max", out, inclusive=False, bound=bound)
 
 
 def is_late(end: Column, prior_max: Column, delay_seconds: int) -> Column:

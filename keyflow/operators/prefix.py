@@ -23,7 +23,11 @@ The split costs a sampling pass and a checkpoint write, so it is used only
 when it is needed: the size of the largest key group is measured first, and
 if it is at most ``max_group_rows`` (a group one task sorts comfortably) a
 plain window over the key runs instead.  With no keys the whole table is one
-group.
+group.  Measuring the input itself would run its whole plan an extra time, so
+callers pass a ``bound``: a cheap frame with the same key columns -- usually
+the scanned table with the key expressions and filters only -- whose groups are
+at least as large, or an already measured size.  An over-estimate can only
+choose the split, which is correct for any input.
 
 Supported aggregates: ``sum``, ``max`` (any orderable type, including
 structs -- the max of ``struct(order, value)`` is the last value) and
@@ -64,13 +68,24 @@ def _null_safe_match(keys: list[str], left: str, right: str) -> Column:
 
 
 def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Row count of the largest group of ``keys`` (the whole table with no keys)."""
+    """Row count of the largest group of ``keys`` (the whole table with no keys).
+
+    The per-group counts are combined map-side, so only one row per group and
+    task is shuffled.
+    """
     if not keys:
         return df.count()
     row = df.groupBy(*keys).count().agg(F.max("count")).first()
     return int(row[0] or 0)
 
 
+def group_bound(bound: DataFrame | int | None, df: DataFrame, keys: list[str]) -> int:
+    """An upper bound on the largest group of ``df``: given, measured on ``bound``, or on ``df``."""
+    if isinstance(bound, int):
+        return bound
+    return largest_group(bound if bound is not None else df, keys)
+
+
 def _plain(df: DataFrame, keys: list[str], order: list[str], value: Column, how: str, out: str,
            inclusive: bool) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
@@ -84,17 +99,19 @@ def _plain(df: DataFrame, keys: list[str], order: list[str], value: Column, how:
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], value: Column,
                       how: str, out: str, inclusive: bool = True,
                       partitions: int | None = None,
-                      max_group_rows: int | None = None) -> DataFrame:
+                      max_group_rows: int | None = None,
+                      bound: DataFrame | int | None = None) -> DataFrame:
     """Add column ``out``: the aggregate of ``value`` over the key's rows up to this one.
 
     ``order`` lists column names sorted ascending; (keys, order) must be
     unique.  ``sum`` gives 0 and ``collect`` an empty array where no row
-    precedes; ``max`` gives null there.
+    precedes; ``max`` gives null there.  ``bound`` bounds the largest group
+    (see the module notes); without it ``df`` itself is measured.
     """
     if max_group_rows is None:
         max_group_rows = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(MAX_GROUP_ROWS)))
     limit = max_group_rows
-    if largest_group(df, keys) <= limit:
+    if group_bound(bound, df, keys) <= limit:
         return _plain(df, keys, order, value, how, out, inclusive)
     return split_running_aggregate(df, keys, order, value, how, out, inclusive, partitions)
 

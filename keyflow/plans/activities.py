@@ -17,7 +17,7 @@ from keyflow.functions.times import format_compact_time, parse_compact_time
 from keyflow.operators.copies import COPIES, collapse_copies, expand_copies
 from keyflow.operators.joins import keep_keys
 from keyflow.operators.lateness import is_late, seconds, window_end, window_start, with_prior_max
-from keyflow.operators.prefix import running_aggregate
+from keyflow.operators.prefix import largest_group, running_aggregate
 from keyflow.operators.ranking import top_n
 from keyflow.operators.running import capped_count, evicting_count, running_position
 from keyflow.operators.windows import end_millis, window_count
@@ -40,13 +40,30 @@ def timed_records(activities: DataFrame, cols: tuple[str, ...] = (),
     return collapse_copies(base, ["seq"])
 
 
+def entity_window_bound(activities: DataFrame, size_seconds: int) -> DataFrame:
+    """Raw rows keyed like the per-entity window jobs: a cheap bound on their group sizes.
+
+    Copies are not collapsed and late rows not dropped, so every group is at
+    least as large as the records the job orders; measuring it reads two
+    columns and combines counts map-side.
+    """
+    t = parse_compact_time("event_time")
+    return (activities.where(F.col("entity_id").isNotNull() & t.isNotNull())
+            .select("entity_id", window_start(t, size_seconds).alias("window_start")))
+
+
+def entity_bound(activities: DataFrame) -> DataFrame:
+    """Raw rows with an entity, keyed by it: a cheap bound on per-entity group sizes."""
+    return activities.where(F.col("entity_id").isNotNull()).select("entity_id")
+
+
 # ------------------------------------------------------------- late data
 
 
 def lateness_status(activities: DataFrame, size_seconds: int = 120,
                     delay_seconds: int = 10) -> DataFrame:
     """Per row with a valid time: seq, window_start, status ``kept`` or ``dropped``."""
-    recs = with_prior_max(timed_records(activities), ARRIVAL, "t")
+    recs = with_prior_max(timed_records(activities), ARRIVAL, "t", bound=activities)
     ws = window_start("t", size_seconds)
     late = is_late(window_end(ws, size_seconds), F.col("prior_max"), delay_seconds)
     flagged = recs.select("seq", ws.alias("window_start"),
@@ -57,7 +74,7 @@ def lateness_status(activities: DataFrame, size_seconds: int = 120,
 def grace_status(activities: DataFrame, size_seconds: int = 5, delay_seconds: int = 10,
                  grace_seconds: int = 5) -> DataFrame:
     """Per row: ``on_time``, ``in_grace`` (re-opens its window) or ``dropped``."""
-    recs = with_prior_max(timed_records(activities), ARRIVAL, "t")
+    recs = with_prior_max(timed_records(activities), ARRIVAL, "t", bound=activities)
     ws = window_start("t", size_seconds)
     end = window_end(ws, size_seconds)
     mark = F.col("prior_max") - seconds(delay_seconds)
@@ -80,7 +97,7 @@ def clock_lag_status(activities: DataFrame, size_seconds: int = 120, lag_seconds
 
 def late_summary(activities: DataFrame, size_seconds: int = 120) -> DataFrame:
     """Per window: rows, and rows dropped under 10 s, 10 min and zero watermark delays."""
-    recs = with_prior_max(timed_records(activities), ARRIVAL, "t")
+    recs = with_prior_max(timed_records(activities), ARRIVAL, "t", bound=activities)
     ws = window_start("t", size_seconds)
     end = window_end(ws, size_seconds)
     pm = F.col("prior_max")
@@ -95,7 +112,7 @@ def late_summary(activities: DataFrame, size_seconds: int = 120) -> DataFrame:
 
 def collect_event_times(activities: DataFrame, size_seconds: int = 5, delay_seconds: int = 10) -> DataFrame:
     """Per entity and event-time window, the kept rows' times in arrival order."""
-    recs = with_prior_max(timed_records(activities, ("entity_id",)), ARRIVAL, "t")
+    recs = with_prior_max(timed_records(activities, ("entity_id",)), ARRIVAL, "t", bound=activities)
     ws = window_start("t", size_seconds)
     kept = recs.where(~is_late(window_end(ws, size_seconds), F.col("prior_max"), delay_seconds)
                       & F.col("entity_id").isNotNull())
@@ -115,7 +132,8 @@ def sorted_in_windows(activities: DataFrame, size_seconds: int = 120) -> DataFra
     """Every row with an id and valid time, numbered within its entity and window by time."""
     recs = timed_records(activities, ("entity_id", "event_time", "location"), require_entity=True)
     recs = recs.withColumn("window_start", window_start("t", size_seconds))
-    numbered = running_position(recs, ["entity_id", "window_start"], ["t", "arrived_at", "seq"])
+    numbered = running_position(recs, ["entity_id", "window_start"], ["t", "arrived_at", "seq"],
+                                bound=entity_window_bound(activities, size_seconds))
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), "seq",
                            "event_time", "location")
 
@@ -123,9 +141,11 @@ def sorted_in_windows(activities: DataFrame, size_seconds: int = 120) -> DataFra
 def ordered_alerts(activities: DataFrame, size_seconds: int = 120, delay_seconds: int = 600) -> DataFrame:
     """Rows re-emitted per entity and window in time order, late rows dropped."""
     recs = timed_records(activities, ("entity_id", "event_time", "name", "location"), require_entity=True)
-    recs = with_prior_max(recs, ARRIVAL, "t").withColumn("window_start", window_start("t", size_seconds))
+    recs = with_prior_max(recs, ARRIVAL, "t", bound=activities).withColumn(
+        "window_start", window_start("t", size_seconds))
     kept = recs.where(~is_late(window_end("window_start", size_seconds), F.col("prior_max"), delay_seconds))
-    numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", "seq"])
+    numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", "seq"],
+                                bound=entity_window_bound(activities, size_seconds))
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), "seq",
                            "event_time", "name", "location")
 
@@ -140,7 +160,8 @@ def _entity_records(activities: DataFrame, cols: tuple[str, ...] = ()) -> DataFr
 
 def capped_running(activities: DataFrame, cap: int = 10) -> DataFrame:
     """Per row: the size of its entity's evicting buffer, 1..cap then cap + 1."""
-    numbered = running_position(_entity_records(activities), ["entity_id"], ARRIVAL, out="k")
+    numbered = running_position(_entity_records(activities), ["entity_id"], ARRIVAL, out="k",
+                                bound=entity_bound(activities))
     return numbered.select("seq", "entity_id", capped_count(F.col("k"), cap).cast("long").alias("running_count"))
 
 
@@ -148,7 +169,7 @@ def evicting_running(activities: DataFrame, evicted: Column | None = None) -> Da
     """Running count where rows matching ``evicted`` (default: no location) count once."""
     evicted = evicted if evicted is not None else F.col("location").isNull()
     recs = _entity_records(activities, ("location",)).withColumn("_evicted", evicted)
-    out = evicting_count(recs, ["entity_id"], ARRIVAL, F.col("_evicted"))
+    out = evicting_count(recs, ["entity_id"], ARRIVAL, F.col("_evicted"), bound=entity_bound(activities))
     return out.select("seq", "entity_id", "running_count")
 
 
@@ -156,12 +177,15 @@ def sessions(activities: DataFrame, gap_seconds: int = 10) -> DataFrame:
     """Sessions of arrival times per entity; rows at most ``gap`` apart share one."""
     points = (activities.where(F.col("entity_id").isNotNull())
               .groupBy("entity_id", "arrived_at").agg(F.count(F.lit(1)).alias("_n")))
+    # Both passes below are keyed by entity: bound their groups once, on the raw rows.
+    largest = largest_group(entity_bound(activities), ["entity_id"])
     prev = running_aggregate(points, ["entity_id"], ["arrived_at"], F.col("arrived_at"), "max",
-                             "_prev", inclusive=False)
+                             "_prev", inclusive=False, bound=largest)
     starts = prev.withColumn("_start", F.when(
         F.col("_prev").isNull() | (F.col("arrived_at") > F.col("_prev") + seconds(gap_seconds)), 1
     ).otherwise(0)).drop("_prev")
-    numbered = running_aggregate(starts, ["entity_id"], ["arrived_at"], F.col("_start"), "sum", "_sid")
+    numbered = running_aggregate(starts, ["entity_id"], ["arrived_at"], F.col("_start"), "sum", "_sid",
+                                 bound=largest)
     return (numbered.groupBy("entity_id", "_sid")
             .agg(F.min("arrived_at").alias("session_start"),
                  (F.max("arrived_at") + seconds(gap_seconds)).alias("session_end"),

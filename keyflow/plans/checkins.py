@@ -84,8 +84,11 @@ def snapshots(log: DataFrame, watchlist: DataFrame) -> DataFrame:
                               F.lit(None).cast("int").alias("partition"),
                               F.lit(None).cast("long").alias("offset"), F.lit(1).cast("long").alias(COPIES))
     arrivals = c_side.unionByName(w_side)
+    # Decoded check-ins, copies included, and the watchlist bound the per-id groups without the collapse.
+    bound = checkins(log).where(F.col("entity_id").isNotNull()).select("entity_id").unionByName(
+        watchlist.select("entity_id"))
     listed = running_aggregate(arrivals, ["entity_id"], ["arrival_time", "_rank", "listed_seq", *RECORD],
-                               F.col("listed_seq"), "collect", "watchlist_seqs")
+                               F.col("listed_seq"), "collect", "watchlist_seqs", bound=bound)
     return expand_copies(listed).select(*[c for c in side_cols if c != "_rank"], "watchlist_seqs")
 
 

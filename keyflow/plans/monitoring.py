@@ -25,8 +25,9 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 def progress(samples: DataFrame) -> DataFrame:
     """Per sample: lag = end - current, process = current - previous current (first: poll count)."""
     s = distinct_samples(samples)
+    # Raw samples, copies included, bound the per-series groups without the de-duplication.
     prev = running_aggregate(s, SERIES, ["sample_seq"], F.struct("sample_seq", "current_offset"),
-                             "max", "_prev", inclusive=False)
+                             "max", "_prev", inclusive=False, bound=samples.select(*SERIES))
     process = F.coalesce(F.col("current_offset") - F.col("_prev.current_offset"), F.col("poll_count"))
     return prev.select("sample_seq", *SERIES, "sampled_at", "current_offset", "end_offset",
                        (F.col("end_offset") - F.col("current_offset")).alias("lag"), process.alias("process"))

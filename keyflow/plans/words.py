@@ -134,7 +134,10 @@ def running_token_counts(sentences: DataFrame) -> DataFrame:
     recs = collapse_copies(sentences.select("msg_id", "sent_at", "text"), ["msg_id"])
     tokens = recs.select("msg_id", "sent_at", COPIES,
                          F.posexplode(literal_tokens("text")).alias("position", "word"))
-    numbered = running_position(tokens, ["word"], ["sent_at", "msg_id", "position"], out="running_count")
+    # Tokens of the raw messages, copies included, bound the per-word groups without the collapse.
+    bound = sentences.select(F.explode(literal_tokens("text")).alias("word"))
+    numbered = running_position(tokens, ["word"], ["sent_at", "msg_id", "position"], out="running_count",
+                                bound=bound)
     return numbered.select("msg_id", F.col("position").cast("int"), "word", "running_count")
 
 

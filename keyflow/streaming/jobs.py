@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.json_codec import activity_json
 from keyflow.functions.times import parse_compact_time
+from keyflow.operators.joins import maybe_broadcast
 from keyflow.operators.ranking import top_n
 from keyflow.operators.windows import window_count
 from keyflow.plans import activities as activity_jobs
@@ -204,7 +205,7 @@ def start_checkin_alerts(log: DataFrame, keyset: DataFrame, log_root: str, check
     """Alerts for check-ins of key-set persons; the key set is read once, at start."""
     cs = checkin_jobs.checkins(log)
     keys = keyset.select(F.col("key").alias("_k")).distinct()
-    matched = cs.join(F.broadcast(keys), F.col("entity_id") == F.col("_k"), "left_semi")
+    matched = cs.join(maybe_broadcast(keys), F.col("entity_id") == F.col("_k"), "left_semi")
     alerts = matched.select("entity_id", activity_json(F.col("location"), F.col("event_time"),
                                                        F.col("entity_id")).alias("alert"))
 
