@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,15 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where several branches of a plan must see the very same rows --
     for example partition ids assigned after a sampled range partitioning --
     and to cut long lineages.  Survives executor loss, unlike a local
-    checkpoint or a cache.
+    checkpoint or a cache.  Parquet is compressed and columnar, so a branch
+    that needs a few columns reads only those; each call writes a table of
+    its own, named by a fresh id.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = checkpoint_dir(spark).rstrip("/") + f"/keyflow-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
