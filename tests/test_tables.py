@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.plans import edits, lines, monitoring, screening
 from keyflow.sources.keysets import upsert
-from tests.conftest import check_against_sql
+from keyflow.streaming import jobs
+from tests.conftest import check_against_sql, data_dir
 
 BASE = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
 SAMPLES = ("sample_seq long, sampled_at timestamp, group_id string, topic string, partition int, "
@@ -153,3 +157,36 @@ def test_jdbc_read_pushes_filter(spark, sf001):
     assert "PushedFilters: [*In(ENTITY_ID" in plan
     assert "ReadSchema: struct<ENTITY_ID:string,NAME:string>" in plan
     assert sorted(r.ENTITY_ID for r in got.collect()) == sorted(r.entity_id for r in watch.collect() if r.entity_id in ids)
+
+
+def test_table_export_round_trips(spark):
+    """Every resident comes back from its message: non-null columns as strings, times in UTC."""
+    folder = os.path.join(data_dir(), "odd")
+    got = screening.table_export_to_topic(spark, folder).toPandas()
+    frame = pq.read_table(os.path.join(folder, "residents.parquet")).to_pandas()
+    expected = {}
+    for row in frame.to_dict("records"):
+        msg = {}
+        for k, v in row.items():
+            if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
+                continue
+            msg[k] = v.tz_convert("UTC").strftime("%Y-%m-%d %H:%M:%S") if isinstance(v, pd.Timestamp) else str(v)
+        expected[row["entity_id"]] = msg
+    assert len(got) == len(frame) and got["entity_id"].is_unique
+    for entity_id, value in zip(got["entity_id"], got["value"]):
+        assert json.loads(value) == expected[entity_id]
+
+
+def test_ingestion_stamps_every_row_with_the_clock(spark):
+    """Same rows as the input, each stamped with one clock reading taken while the query ran."""
+    folder = os.path.join(data_dir(), "odd")
+    got = jobs.ingestion_time(spark, folder)
+    before = pd.Timestamp.now(tz="UTC").floor("s")
+    rows = got.toPandas()
+    after = pd.Timestamp.now(tz="UTC").ceil("s")
+    source = spark.read.parquet(os.path.join(folder, "sentences.parquet"))
+    assert sorted(got.columns) == sorted(source.columns + ["ingested_at"])
+    assert len(rows) == source.count()
+    stamps = pd.to_datetime(rows["ingested_at"], utc=True)
+    assert stamps.notna().all() and stamps.nunique() == 1
+    assert before <= stamps.iloc[0] <= after
