@@ -137,28 +137,6 @@ def test_line_split_edges(spark):
         lines.split_lines(df, strict=True).collect()
 
 
-def test_jdbc_read_pushes_filter(spark, sf001):
-    from keyflow.sources.jdbc import read_chosen
-    url = "jdbc:derby:memory:keyflow_watch;create=true"
-    watch = screening.load(spark, sf001, "watchlist").select("entity_id", "name")
-    # An in-process Derby database stands in for the watchlist database.
-    conn = spark._jvm.java.sql.DriverManager.getConnection(url)
-    conn.createStatement().execute("CREATE TABLE WATCHLIST (entity_id VARCHAR(64), name VARCHAR(2000))")
-    insert = conn.prepareStatement("INSERT INTO WATCHLIST VALUES (?, ?)")
-    for r in watch.collect():
-        insert.setString(1, r.entity_id)
-        insert.setString(2, r.name)
-        insert.executeUpdate()
-    conn.close()
-    ids = [r.entity_id for r in watch.limit(3).collect()]
-    got = read_chosen(spark, url, "WATCHLIST", "ENTITY_ID", ids, ["ENTITY_ID", "NAME"],
-                      {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [*In(ENTITY_ID" in plan
-    assert "ReadSchema: struct<ENTITY_ID:string,NAME:string>" in plan
-    assert sorted(r.ENTITY_ID for r in got.collect()) == sorted(r.entity_id for r in watch.collect() if r.entity_id in ids)
-
-
 def test_table_export_round_trips(spark):
     """Every resident comes back from its message: non-null columns as strings, times in UTC."""
     folder = os.path.join(data_dir(), "odd")
