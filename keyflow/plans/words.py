@@ -142,10 +142,14 @@ def running_token_counts(sentences: DataFrame) -> DataFrame:
 
 
 def write_word_count_reports(counts: DataFrame, table_path: str, report_path: str) -> None:
-    """Write ``word count`` lines (one space, no header) and an overwritten ``Word=w freq=n`` report."""
+    """Write ``word count`` lines (one space, no header) and a ``Word=w freq=n`` report.
+
+    Both paths must be new: a report is never written over an existing
+    folder, because that would delete it; each run writes to a path of its own.
+    """
     lines = counts.select(F.concat_ws(" ", "word", F.col("count").cast("string")).alias("value"))
     lines.write.mode("errorifexists").text(table_path)
-    counts.select(word_freq_line("word", "count").alias("value")).write.mode("overwrite").text(report_path)
+    counts.select(word_freq_line("word", "count").alias("value")).write.mode("errorifexists").text(report_path)
 
 
 # --------------------------------------------------------------------- jobs

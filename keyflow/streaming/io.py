@@ -1,10 +1,13 @@
 """Stream readers and idempotent sinks.
 
 Files added to a folder are read as a stream (``maxFilesPerTrigger`` bounds
-a micro-batch).  Sinks written from ``foreachBatch`` overwrite a folder named
-after the batch id, so a batch replayed after a failure replaces its own
-output instead of duplicating it: with the checkpointed offsets this makes the
-output exactly once.
+a micro-batch).  Sinks written from ``foreachBatch`` write a folder named
+after the batch id, and nothing is ever deleted: a batch replayed after a
+failure is skipped when an earlier attempt committed it (its folder holds
+Spark's ``_SUCCESS`` marker), since the checkpointed offsets give the replay
+the very same rows; an attempt that failed before committing left only
+Spark's hidden temporary files, which readers skip, and the replay writes the
+batch.  With the checkpointed offsets this makes the output exactly once.
 """
 
 from __future__ import annotations
@@ -36,9 +39,19 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` completed: Spark left its ``_SUCCESS`` marker there."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(root, batch_id))
+    """Write one micro-batch's rows to its own folder, once; a committed batch is not written again."""
+    path = batch_path(root, batch_id)
+    if is_committed(df.sparkSession, path):
+        return
+    df.write.mode("append").format(fmt).save(path)
 
 
 def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

@@ -5,7 +5,7 @@ files, a log table or Kafka) plus output and checkpoint locations, and
 returns the running ``StreamingQuery``.  Checkpoints hold offsets and state;
 a stopped job resumes from its checkpoint with nothing lost or counted twice,
 because every sink here is either Spark's exactly-once file sink or a
-``foreachBatch`` writer that replaces a replayed batch's output.
+``foreachBatch`` writer that skips a replayed batch it already committed.
 """
 
 from __future__ import annotations

@@ -37,7 +37,9 @@ def test_word_count_reports(spark):
     counts = words.word_histogram(spark.read.parquet(_small("sentences")))
     table, report = os.path.join(root, "table"), os.path.join(root, "report")
     words.write_word_count_reports(counts, table, report)
-    words.write_word_count_reports(counts, os.path.join(root, "table2"), report)
+    # An existing report is left alone: writing over it would delete it.
+    with pytest.raises(Exception):
+        words.write_word_count_reports(counts, os.path.join(root, "table2"), report)
     lines = [r.value for r in spark.read.text(table).collect()]
     expected = {(r.word, r["count"]) for r in counts.collect()}
     assert {(a, int(b)) for a, b in (x.split(" ") for x in lines)} == expected
@@ -174,3 +176,14 @@ def test_grace_row_re_emits_its_window(spark):
     # The first row opens the window; 10:00:03 arrives within the grace and re-emits it with 2;
     # 10:00:04 arrives after the watermark has passed end + grace and is dropped.
     assert counts == [1, 2]
+
+
+def test_committed_batch_is_not_written_again(spark):
+    from keyflow.streaming.io import write_batch
+    root = os.path.join(tempfile.mkdtemp(prefix="once-"), "out")
+    write_batch(spark.createDataFrame([(1,), (2,)], "x int"), root, 0)
+    # A replay of batch 0 finds it committed and leaves it as it was; batch 1 is new.
+    write_batch(spark.createDataFrame([(1,), (2,)], "x int"), root, 0)
+    write_batch(spark.createDataFrame([(3,)], "x int"), root, 1)
+    got = sorted((r.batch_id, r.x) for r in spark.read.parquet(root).collect())
+    assert got == [(0, 1), (0, 2), (1, 3)]
