@@ -10,16 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COPIES = "_copies"
 COPY_INDEX = "_copy"
 
 
 def collapse_copies(df: DataFrame, key: list[str], copies: str = COPIES) -> DataFrame:
-    """One row per ``key`` with the other columns (equal across copies) and a count."""
-    others = [c for c in df.columns if c not in key]
-    return df.groupBy(*key).agg(*[F.any_value(c).alias(c) for c in others],
-                                F.count(F.lit(1)).alias(copies)).select(*df.columns, copies)
+    """One row per ``key`` with the other columns (equal across copies) and a count.
+
+    Copies repeat the whole row, so the rows are grouped by every column and
+    the aggregate keeps only a count: Spark's hash aggregate combines it
+    map-side, without the sorts that carrying string columns through
+    ``any_value`` would need.  Columns that cannot be grouped (maps) are
+    carried with ``any_value``.
+    """
+    grouped = [c for c in df.columns if c in key or not isinstance(df.schema[c].dataType, T.MapType)]
+    carried = [c for c in df.columns if c not in grouped]
+    return df.groupBy(*grouped).agg(*[F.any_value(c).alias(c) for c in carried],
+                                    F.count(F.lit(1)).alias(copies)).select(*df.columns, copies)
 
 
 def expand_copies(df: DataFrame, copies: str = COPIES, index: str = COPY_INDEX,
