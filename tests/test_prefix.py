@@ -45,3 +45,24 @@ def test_size_check_chooses_split(spark, skewed):
     forced = running_aggregate(skewed, ["k"], ["o"], F.col("v"), "sum", "r", max_group_rows=10, partitions=6)
     plain = running_aggregate(skewed, ["k"], ["o"], F.col("v"), "sum", "r")
     assert sorted(map(str, forced.collect())) == sorted(map(str, plain.collect()))
+
+
+def _reads_pinned_ranges(df) -> bool:
+    return any("/keyflow-" in f for f in df.inputFiles())
+
+
+def test_bound_decides_the_path(spark, skewed):
+    plain = running_aggregate(skewed, ["k"], ["o"], F.col("v"), "sum", "r")
+    # A bound over the limit, given as a size or as a frame with larger groups, takes the split path.
+    over = running_aggregate(skewed, ["k"], ["o"], F.col("v"), "sum", "r", max_group_rows=2000,
+                             bound=10_000, partitions=6)
+    doubled = skewed.select("k").unionAll(skewed.select("k")).unionAll(skewed.select("k"))
+    via_frame = running_aggregate(skewed, ["k"], ["o"], F.col("v"), "sum", "r", max_group_rows=2000,
+                                  bound=doubled, partitions=6)
+    under = running_aggregate(skewed, ["k"], ["o"], F.col("v"), "sum", "r", max_group_rows=2000,
+                              bound=skewed.select("k"))
+    assert not _reads_pinned_ranges(plain) and not _reads_pinned_ranges(under)
+    assert _reads_pinned_ranges(over) and _reads_pinned_ranges(via_frame)
+    expected = sorted(map(str, plain.collect()))
+    for df in (over, via_frame, under):
+        assert sorted(map(str, df.collect())) == expected
