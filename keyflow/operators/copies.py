@@ -31,16 +31,30 @@ def collapse_copies(df: DataFrame, key: list[str], copies: str = COPIES) -> Data
                                     F.count(F.lit(1)).alias(copies)).select(*df.columns, copies)
 
 
+def most_copies(df: DataFrame, key: list[str]) -> int:
+    """The largest number of rows sharing ``key``: a bound on any record's copy count.
+
+    Reads the key columns only; counts are combined map-side.
+    """
+    row = df.groupBy(*key).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
 def expand_copies(df: DataFrame, copies: str = COPIES, index: str = COPY_INDEX,
-                  chunk: int = 4096) -> DataFrame:
+                  chunk: int = 4096, most: int | None = None) -> DataFrame:
     """One row per copy, with ``index`` running 0 .. copies-1.
 
     Records with more than ``chunk`` copies are first cut into chunks that
     are spread over tasks by a round-robin shuffle, so one heavily repeated
-    record does not make one task emit all of its copies.
+    record does not make one task emit all of its copies.  That takes a
+    second branch over ``df``, which computes its plan a second time; when
+    ``most`` (see :func:`most_copies`) shows that no record has more than
+    ``chunk`` copies, every record is expanded in place in one pass.
     """
-    small = (df.where(F.col(copies) <= chunk)
-               .withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1))))
+    in_place = F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1))
+    if most is not None and most <= chunk:
+        return df.withColumn(index, in_place)
+    small = df.where(F.col(copies) <= chunk).withColumn(index, in_place)
     chunk_lit = F.lit(chunk).cast("long")
     big = (df.where(F.col(copies) > chunk)
              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),

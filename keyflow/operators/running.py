@@ -17,16 +17,17 @@ from keyflow.operators.prefix import running_aggregate
 
 def running_position(records: DataFrame, keys: list[str], order: list[str],
                      out: str = "position", weight: Column | None = None,
-                     bound: DataFrame | int | None = None) -> DataFrame:
+                     bound: DataFrame | int | None = None, most: int | None = None) -> DataFrame:
     """One row per copy with its 1-based place among the key's rows in ``order``.
 
     ``weight`` (default: the copy count) is what each record adds to the
     places before later records.  ``bound`` bounds the largest key group
-    (see :func:`running_aggregate`).
+    (see :func:`running_aggregate`) and ``most`` the copies of any record
+    (see :func:`~keyflow.operators.copies.expand_copies`).
     """
     weight = weight if weight is not None else F.col(COPIES)
     before = running_aggregate(records, keys, order, weight, "sum", "_before", inclusive=False, bound=bound)
-    return (expand_copies(before)
+    return (expand_copies(before, most=most)
             .withColumn(out, F.col("_before") + F.col(COPY_INDEX) + 1)
             .drop("_before"))
 
@@ -37,7 +38,8 @@ def capped_count(position: Column, cap: int = 10) -> Column:
 
 
 def evicting_count(records: DataFrame, keys: list[str], order: list[str], evicted: Column,
-                   out: str = "running_count", bound: DataFrame | int | None = None) -> DataFrame:
+                   out: str = "running_count", bound: DataFrame | int | None = None,
+                   most: int | None = None) -> DataFrame:
     """Running count in which rows matching ``evicted`` count once, then leave the buffer.
 
     Each row's value is 1 + the number of earlier rows of its key that stay.
@@ -46,6 +48,6 @@ def evicting_count(records: DataFrame, keys: list[str], order: list[str], evicte
     kept_before = running_aggregate(records.withColumn("_stays", stays), keys, order,
                                     F.col(COPIES) * F.col("_stays"), "sum", "_kept", inclusive=False,
                                     bound=bound)
-    return (expand_copies(kept_before)
+    return (expand_copies(kept_before, most=most)
             .withColumn(out, (1 + F.col("_kept") + F.col(COPY_INDEX) * F.col("_stays")).cast("long"))
             .drop("_kept", "_stays"))

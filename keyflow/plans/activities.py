@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import activity_json
 from keyflow.functions.render import key_count_line
 from keyflow.functions.times import format_compact_time, parse_compact_time
-from keyflow.operators.copies import COPIES, collapse_copies, expand_copies
+from keyflow.operators.copies import COPIES, collapse_copies, expand_copies, most_copies
 from keyflow.operators.joins import keep_keys
 from keyflow.operators.lateness import is_late, seconds, window_end, window_start, with_prior_max
 from keyflow.operators.prefix import largest_group, running_aggregate
@@ -68,7 +68,7 @@ def lateness_status(activities: DataFrame, size_seconds: int = 120,
     late = is_late(window_end(ws, size_seconds), F.col("prior_max"), delay_seconds)
     flagged = recs.select("seq", ws.alias("window_start"),
                           F.when(late, "dropped").otherwise("kept").alias("status"), COPIES)
-    return expand_copies(flagged).select("seq", "window_start", "status")
+    return expand_copies(flagged, most=most_copies(activities, ["seq"])).select("seq", "window_start", "status")
 
 
 def grace_status(activities: DataFrame, size_seconds: int = 5, delay_seconds: int = 10,
@@ -82,7 +82,7 @@ def grace_status(activities: DataFrame, size_seconds: int = 5, delay_seconds: in
                .when(end + seconds(grace_seconds) > mark, "in_grace")
                .otherwise("dropped"))
     flagged = recs.select("seq", ws.alias("window_start"), status.alias("status"), COPIES)
-    return expand_copies(flagged).select("seq", "window_start", "status")
+    return expand_copies(flagged, most=most_copies(activities, ["seq"])).select("seq", "window_start", "status")
 
 
 def clock_lag_status(activities: DataFrame, size_seconds: int = 120, lag_seconds: int = 0) -> DataFrame:
@@ -133,7 +133,8 @@ def sorted_in_windows(activities: DataFrame, size_seconds: int = 120) -> DataFra
     recs = timed_records(activities, ("entity_id", "event_time", "location"), require_entity=True)
     recs = recs.withColumn("window_start", window_start("t", size_seconds))
     numbered = running_position(recs, ["entity_id", "window_start"], ["t", "arrived_at", "seq"],
-                                bound=entity_window_bound(activities, size_seconds))
+                                bound=entity_window_bound(activities, size_seconds),
+                                most=most_copies(activities, ["seq"]))
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), "seq",
                            "event_time", "location")
 
@@ -145,7 +146,8 @@ def ordered_alerts(activities: DataFrame, size_seconds: int = 120, delay_seconds
         "window_start", window_start("t", size_seconds))
     kept = recs.where(~is_late(window_end("window_start", size_seconds), F.col("prior_max"), delay_seconds))
     numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", "seq"],
-                                bound=entity_window_bound(activities, size_seconds))
+                                bound=entity_window_bound(activities, size_seconds),
+                                most=most_copies(activities, ["seq"]))
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), "seq",
                            "event_time", "name", "location")
 
@@ -161,7 +163,7 @@ def _entity_records(activities: DataFrame, cols: tuple[str, ...] = ()) -> DataFr
 def capped_running(activities: DataFrame, cap: int = 10) -> DataFrame:
     """Per row: the size of its entity's evicting buffer, 1..cap then cap + 1."""
     numbered = running_position(_entity_records(activities), ["entity_id"], ARRIVAL, out="k",
-                                bound=entity_bound(activities))
+                                bound=entity_bound(activities), most=most_copies(activities, ["seq"]))
     return numbered.select("seq", "entity_id", capped_count(F.col("k"), cap).cast("long").alias("running_count"))
 
 
@@ -169,7 +171,8 @@ def evicting_running(activities: DataFrame, evicted: Column | None = None) -> Da
     """Running count where rows matching ``evicted`` (default: no location) count once."""
     evicted = evicted if evicted is not None else F.col("location").isNull()
     recs = _entity_records(activities, ("location",)).withColumn("_evicted", evicted)
-    out = evicting_count(recs, ["entity_id"], ARRIVAL, F.col("_evicted"), bound=entity_bound(activities))
+    out = evicting_count(recs, ["entity_id"], ARRIVAL, F.col("_evicted"), bound=entity_bound(activities),
+                         most=most_copies(activities, ["seq"]))
     return out.select("seq", "entity_id", "running_count")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.json_codec import CHECKIN_FIELDS, activity_json, decode_object
 from keyflow.functions.times import parse_compact_time
-from keyflow.operators.copies import COPIES, collapse_copies, expand_copies
+from keyflow.operators.copies import COPIES, collapse_copies, expand_copies, most_copies
 from keyflow.operators.joins import keep_keys, maybe_broadcast
 from keyflow.operators.lateness import is_late, window_end, window_start, with_prior_max
 from keyflow.operators.prefix import running_aggregate
@@ -89,17 +89,23 @@ def snapshots(log: DataFrame, watchlist: DataFrame) -> DataFrame:
         watchlist.select("entity_id"))
     listed = running_aggregate(arrivals, ["entity_id"], ["arrival_time", "_rank", "listed_seq", *RECORD],
                                F.col("listed_seq"), "collect", "watchlist_seqs", bound=bound)
-    return expand_copies(listed).select(*[c for c in side_cols if c != "_rank"], "watchlist_seqs")
+    most = most_copies(log, RECORD)
+    return expand_copies(listed, most=most).select(*[c for c in side_cols if c != "_rank"], "watchlist_seqs")
 
 
-def ordered_matches(matches: DataFrame, size_seconds: int = 120, delay_seconds: int = 600) -> DataFrame:
-    """Matches re-emitted per id and 2 min window of check-in time, late ones dropped."""
+def ordered_matches(matches: DataFrame, size_seconds: int = 120, delay_seconds: int = 600,
+                    most: int | None = None) -> DataFrame:
+    """Matches re-emitted per id and 2 min window of check-in time, late ones dropped.
+
+    ``most`` bounds the copies of any match (the copies of its check-in in the log).
+    """
     arrival = ["timestamp", *RECORD, "listed_seq"]
     timed = matches.withColumn("t", parse_compact_time("event_time")).where(F.col("t").isNotNull())
     recs = collapse_copies(timed, arrival)
     recs = with_prior_max(recs, arrival, "t").withColumn("window_start", window_start("t", size_seconds))
     kept = recs.where(~is_late(window_end("window_start", size_seconds), F.col("prior_max"), delay_seconds))
-    numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", *arrival])
+    numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", *arrival],
+                                most=most)
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), *RECORD,
                            "listed_seq", "event_time", "location")
 
@@ -191,8 +197,9 @@ def hot_hotels(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_and_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Watchlist matches, then each person's matches per 2 min window in time order."""
-    matches = match_watchlist(_log(spark, folder), load(spark, folder, "watchlist"))
-    return ordered_matches(matches)
+    log = _log(spark, folder)
+    matches = match_watchlist(log, load(spark, folder, "watchlist"))
+    return ordered_matches(matches, most=most_copies(log, RECORD))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.render import word_freq_line
 from keyflow.functions.text import (explode_tokens, literal_tokens, normalized_tokens,
                                     whitespace_tokens)
-from keyflow.operators.copies import COPIES, collapse_copies
+from keyflow.operators.copies import COPIES, collapse_copies, most_copies
 from keyflow.operators.ranking import ranked_array, top_n
 from keyflow.operators.running import running_position
 from keyflow.operators.windows import end_millis, window_count
@@ -137,7 +137,7 @@ def running_token_counts(sentences: DataFrame) -> DataFrame:
     # Tokens of the raw messages, copies included, bound the per-word groups without the collapse.
     bound = sentences.select(F.explode(literal_tokens("text")).alias("word"))
     numbered = running_position(tokens, ["word"], ["sent_at", "msg_id", "position"], out="running_count",
-                                bound=bound)
+                                bound=bound, most=most_copies(sentences, ["msg_id"]))
     return numbered.select("msg_id", F.col("position").cast("int"), "word", "running_count")
 
 
