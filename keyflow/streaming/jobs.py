@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.json_codec import activity_json
+from keyflow.functions.render import key_count_line
+from keyflow.functions.text import literal_tokens
 from keyflow.functions.times import parse_compact_time
-from keyflow.operators.joins import maybe_broadcast
+from keyflow.operators.joins import keep_keys, maybe_broadcast
 from keyflow.operators.ranking import top_n
-from keyflow.operators.windows import window_count
+from keyflow.operators.windows import window_aggregate, window_count
 from keyflow.plans import activities as activity_jobs
 from keyflow.plans import checkins as checkin_jobs
 from keyflow.plans import words as word_jobs
@@ -342,3 +344,105 @@ def export_to_log(residents: DataFrame, path: str, topic: str = "residents") ->
     from keyflow.plans.screening import export_messages
     records = to_log_records(export_messages(residents), topic, F.col("entity_id"), F.col("value"))
     records.withColumn("timestamp", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+# ------------------------------------------------- windowed activity streams
+
+
+def _append_to(df: DataFrame, out_root: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
+    """Spark's exactly-once file sink: each finished window is written once, in append mode."""
+    return (df.writeStream.format(fmt).option("path", out_root).option("checkpointLocation", checkpoint)
+            .outputMode("append").start())
+
+
+def _entity_arrivals(activities: DataFrame, delay: str) -> DataFrame:
+    return activities.where(F.col("entity_id").isNotNull()).withWatermark("arrived_at", delay)
+
+
+def start_tumbling_count(activities: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
+                         delay: str = "0 seconds") -> StreamingQuery:
+    """Activities per entity in tumbling windows of arrival time."""
+    return _append_to(window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size),
+                      out_root, checkpoint)
+
+
+def start_sliding_count(activities: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
+                        slide: str = "3 seconds", delay: str = "0 seconds") -> StreamingQuery:
+    """Activities per entity in sliding windows of arrival time; a row lands in every window holding it."""
+    counts = window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size, slide)
+    return _append_to(counts, out_root, checkpoint)
+
+
+def start_session_count(activities: DataFrame, out_root: str, checkpoint: str, gap: str = "10 seconds",
+                        delay: str = "0 seconds") -> StreamingQuery:
+    """Activities per entity and session of arrival times; a session is written once it has ended."""
+    from keyflow.operators.windows import session_aggregate
+    sessions = session_aggregate(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", gap)
+    return _append_to(sessions, out_root, checkpoint)
+
+
+def start_activity_report(activities: DataFrame, out_root: str, checkpoint: str, size: str = "10 seconds",
+                          delay: str = "0 seconds") -> StreamingQuery:
+    """One ``(id):n`` text line per entity and window of arrival time."""
+    counts = window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size)
+    return _append_to(counts.select(key_count_line("entity_id", "count").alias("value")), out_root, checkpoint,
+                      fmt="text")
+
+
+def start_watched_activities(activities: DataFrame, keyset: DataFrame, out_root: str,
+                             checkpoint: str) -> StreamingQuery:
+    """Activities of persons in the key set; the key set is read once, when the job starts."""
+    rows = activities.select("seq", "entity_id", "event_time", "location", "arrived_at")
+    return _append_to(keep_keys(rows, F.col("entity_id"), keyset, "key"), out_root, checkpoint)
+
+
+def start_event_time_collect(activities: DataFrame, out_root: str, set_aside_root: str, checkpoint: str,
+                             size: str = "5 seconds", delay: str = "10 seconds") -> list[StreamingQuery]:
+    """Per entity and event-time window, the event times in arrival order; late rows dropped.
+
+    Rows without an entity or a valid time are set aside by a second query.
+    Returns both queries: ``[collected, set_aside]``.
+    """
+    timed = activities.withColumn("t", parse_compact_time("event_time"))
+    usable = F.col("t").isNotNull() & F.col("entity_id").isNotNull()
+    ordered = F.array_sort(F.collect_list(F.struct("arrived_at", "seq", "t")))
+    collected = window_aggregate(timed.where(usable).withWatermark("t", delay), ["entity_id"], "t", size,
+                                 aggs=[ordered.alias("_e"), F.count(F.lit(1)).alias("count")])
+    collected = collected.select("entity_id", "window_start", "window_end",
+                                 F.transform("_e", lambda e: e["t"]).alias("times"), "count")
+    set_aside = timed.where(~usable).drop("t")
+    return [_append_to(collected, out_root, checkpoint + "/collected"),
+            _append_to(set_aside, set_aside_root, checkpoint + "/set_aside")]
+
+
+# ------------------------------------------------------------ word streams
+
+
+def start_tumbling_word_count(sentences: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
+                              delay: str = "0 seconds") -> StreamingQuery:
+    """Whitespace-token counts per tumbling window of ``sent_at``."""
+    counts = word_jobs.tumbling_token_counts(sentences.withWatermark("sent_at", delay), size)
+    return _append_to(counts, out_root, checkpoint)
+
+
+def start_channel_word_pairs(left: DataFrame, right: DataFrame, out_root: str, checkpoint: str,
+                             size: str = "5 seconds", delay: str = "0 seconds") -> StreamingQuery:
+    """Pairs of equal literal tokens from two sentence streams within the same window.
+
+    Both streams are tagged and unioned into one windowed aggregate that
+    counts each side's tokens; a window's pairs are the product of the two
+    counts, so no pair is ever materialised and the state is one row per
+    window and word.
+    """
+    def side(stream: DataFrame, tag: str) -> DataFrame:
+        tokens = stream.withWatermark("sent_at", delay).select(
+            "sent_at", F.explode(literal_tokens("text")).alias("word"))
+        return tokens.where(F.col("word") != "").withColumn("_side", F.lit(tag))
+
+    both = side(left, "l").unionByName(side(right, "r"))
+    per_side = window_aggregate(both, ["word"], "sent_at", size, aggs=[
+        F.sum(F.when(F.col("_side") == "l", 1).otherwise(0)).alias("l"),
+        F.sum(F.when(F.col("_side") == "r", 1).otherwise(0)).alias("r")])
+    pairs = per_side.where((F.col("l") > 0) & (F.col("r") > 0)).select(
+        "window_start", "word", (F.col("l") * F.col("r")).alias("pairs"))
+    return _append_to(pairs, out_root, checkpoint)
