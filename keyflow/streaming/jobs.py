@@ -446,3 +446,20 @@ def start_channel_word_pairs(left: DataFrame, right: DataFrame, out_root: str, c
     pairs = per_side.where((F.col("l") > 0) & (F.col("r") > 0)).select(
         "window_start", "word", (F.col("l") * F.col("r")).alias("pairs"))
     return _append_to(pairs, out_root, checkpoint)
+
+
+# ------------------------------------------------------------ typed lines
+
+
+def start_running_history(lines: DataFrame, out_root: str, set_aside_root: str,
+                          checkpoint: str) -> list[StreamingQuery]:
+    """Per typed line, the person's count and times so far; short lines are set aside.
+
+    Returns both queries: ``[histories, set_aside]``.
+    """
+    from keyflow.plans.lines import split_lines
+    from keyflow.streaming.stateful import running_histories
+    split = split_lines(lines)
+    short = split.where(~F.col("valid")).select("line_no", "received_at")
+    return [_append_to(running_histories(split), out_root, checkpoint + "/histories"),
+            _append_to(short, set_aside_root, checkpoint + "/set_aside")]

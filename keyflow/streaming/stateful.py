@@ -73,3 +73,32 @@ def partition_metrics(samples: DataFrame) -> DataFrame:
     """Streaming per-sample metrics; state is the last sample of each partition."""
     return samples.groupBy("group_id", "topic", "partition").applyInPandasWithState(
         _progress, PROGRESS_OUTPUT, PROGRESS_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+HISTORY_OUTPUT = "line_no bigint, entity_id string, name string, count bigint, times array<string>"
+HISTORY_STATE = "times array<string>"
+
+
+def _history(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    times = list(state.get[0]) if state.exists else []
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "line_no"], kind="stable")
+    counts, lists = [], []
+    for t in rows["event_time"]:
+        times.append(t)
+        counts.append(len(times))
+        lists.append(list(times))
+    state.update((times,))
+    yield pd.DataFrame({"line_no": rows["line_no"].astype("int64"), "entity_id": key[0], "name": rows["name"],
+                        "count": pd.Series(counts, index=rows.index, dtype="int64"),
+                        "times": pd.Series(lists, index=rows.index, dtype=object)})
+
+
+def running_histories(lines: DataFrame) -> DataFrame:
+    """Streaming per-person line count and times so far, from split lines with a ``valid`` flag.
+
+    The state of a person is the list of their times, which every output row
+    reports in full; it grows with that person's history and nothing else.
+    """
+    valid = lines.where("valid").select("line_no", "received_at", "entity_id", "name", "event_time")
+    return valid.groupBy("entity_id").applyInPandasWithState(
+        _history, HISTORY_OUTPUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)

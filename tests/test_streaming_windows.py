@@ -155,3 +155,19 @@ def test_channel_pairs_from_two_streams_equal_batch(spark):
     out = os.path.join(root, "out")
     _drain(jobs.start_channel_word_pairs(streams[0], streams[1], out, os.path.join(root, "ck")))
     assert_same_rows(spark.read.parquet(out).toPandas(), words.stream_stream_join(spark, _folder()).toPandas())
+
+
+def test_running_history_stream_equals_batch(spark):
+    from keyflow.plans import lines
+    root = tempfile.mkdtemp(prefix="hist-")
+    frame = pq.read_table(_small("activity_lines")).to_pandas()
+    src = os.path.join(root, "src")
+    write_chunks(split_by(frame, ["received_at", "line_no"], 4), src, arrow_schema(_small("activity_lines")))
+    stream = read_folder(spark, src, spark.read.parquet(_small("activity_lines")).schema)
+    out, aside = os.path.join(root, "out"), os.path.join(root, "aside")
+    for q in jobs.start_running_history(stream, out, aside, os.path.join(root, "ck")):
+        _drain(q)
+    assert_same_rows(spark.read.parquet(out).toPandas(), lines.running_history(spark, _folder()).toPandas())
+    split = lines.split_lines(load(spark, _folder(), "activity_lines"))
+    expected_short = sorted(r.line_no for r in split.where(~F.col("valid")).collect())
+    assert sorted(r.line_no for r in spark.read.parquet(aside).collect()) == expected_short
