@@ -16,6 +16,9 @@ from keyflow.functions.times import format_utc
 # Fields of a check-in message: id number, check-in time, hotel code.
 CHECKIN_FIELDS = ("sfzhm", "rzsj", "lgbh")
 
+# Fields of an activity (alert) message: place, event time, id number, name.
+ACTIVITY_FIELDS = ("hddd", "hdfssj", "sfzhm", "xm")
+
 _CORRUPT = "_corrupt_record"
 
 

@@ -463,3 +463,36 @@ def start_running_history(lines: DataFrame, out_root: str, set_aside_root: str,
     short = split.where(~F.col("valid")).select("line_no", "received_at")
     return [_append_to(running_histories(split), out_root, checkpoint + "/histories"),
             _append_to(short, set_aside_root, checkpoint + "/set_aside")]
+
+
+# ------------------------------------------------------- ordered alert streams
+
+
+def alert_activities(alert_log: DataFrame) -> DataFrame:
+    """Activity rows decoded from alert messages on a log: the log offset is the arrival order.
+
+    Undecodable messages keep their position with every field null, so they
+    are set aside downstream like any row without an id or a valid time.
+    """
+    from keyflow.functions.json_codec import ACTIVITY_FIELDS, decode_object
+    from keyflow.sources.log import as_text
+    d = decode_object(as_text("value"), ACTIVITY_FIELDS)
+    return alert_log.select(F.col("offset").alias("seq"), d["sfzhm"].alias("entity_id"), d["xm"].alias("name"),
+                            d["hdfssj"].alias("event_time"), d["hddd"].alias("location"),
+                            F.col("timestamp").alias("arrived_at"))
+
+
+def start_alert_ordering(activities: DataFrame, out_root: str, set_aside_root: str, checkpoint: str,
+                         idle_ms: int = 180_000, delay: str = "10 minutes",
+                         trigger: str = "5 seconds") -> list[StreamingQuery]:
+    """Ordered per-entity windows flushed when idle, and a second query setting aside rows
+    without an id or a valid time.  Returns ``[ordered, set_aside]``."""
+    usable = parse_compact_time("event_time").isNotNull() & F.col("entity_id").isNotNull()
+    ordered = start_idle_flush(activities, out_root, checkpoint + "/ordered", idle_ms, delay, trigger)
+    return [ordered, _append_to(activities.where(~usable), set_aside_root, checkpoint + "/set_aside")]
+
+
+def start_alert_log_ordering(alert_log: DataFrame, out_root: str, set_aside_root: str, checkpoint: str,
+                             **kw) -> list[StreamingQuery]:
+    """Second job of match-then-alert: read the alert topic as a stream and order it per person."""
+    return start_alert_ordering(alert_activities(alert_log), out_root, set_aside_root, checkpoint, **kw)

@@ -124,3 +124,50 @@ def test_idle_flush_closes_quiet_windows(spark):
     expected = acts.ordered_alerts(batch_input).toPandas()
     assert_same_rows(got, expected)
     assert 5 not in set(got.seq)
+
+
+def test_alert_log_is_ordered_per_person_and_bad_rows_set_aside(spark):
+    import json
+
+    import pyarrow as pa
+    root = tempfile.mkdtemp(prefix="alerts-")
+    src, out, aside, ck = (os.path.join(root, d) for d in ("src", "out", "aside", "ck"))
+    base = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+
+    def record(offset, ent, et, text=None):
+        # Made-up alert messages for the test; one is deliberately cut short.
+        value = text if text is not None else json.dumps({"hddd": "L", "hdfssj": et, "sfzhm": ent, "xm": "n"},
+                                                         sort_keys=True, separators=(",", ":"))
+        return {"key": (ent or "").encode(), "value": value.encode(), "topic": "alerts", "partition": 0,
+                "offset": offset, "timestamp": base + dt.timedelta(seconds=offset)}
+
+    first = [record(1, "a", "20260302100030"), record(2, "a", "20260302100010"),
+             record(3, "b", "20260302101500"), record(4, "a", "20260302101501")]
+    second = [record(5, "a", "20260302100230"), record(6, "a", "2026030210"),
+              record(7, "b", "20260302101510"), record(8, None, None, text='{"sfzhm":"a","hdf')]
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+    write_chunks([pd.DataFrame(first), pd.DataFrame(second)], src, schema)
+    log_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    ordered, set_aside = jobs.start_alert_log_ordering(read_folder(spark, src, log_schema), out, aside, ck,
+                                                       idle_ms=1500, trigger="500 milliseconds")
+    set_aside.processAllAvailable()
+    set_aside.stop()
+    deadline = time.time() + 60
+    try:
+        while time.time() < deadline and ordered.exception() is None:
+            try:
+                done = spark.read.parquet(out).count() >= 5
+            except Exception:
+                done = False
+            if done and not ordered.status["isDataAvailable"]:
+                break
+            time.sleep(1)
+        assert ordered.exception() is None
+    finally:
+        ordered.stop()
+    got = spark.read.parquet(out).toPandas()
+    decoded = jobs.alert_activities(spark.read.parquet(src))
+    assert_same_rows(got, acts.ordered_alerts(decoded).toPandas())
+    assert 5 not in set(got.seq) and len(got) == 5
+    assert sorted(r.seq for r in spark.read.parquet(aside).collect()) == [6, 8]
