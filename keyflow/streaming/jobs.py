@@ -383,7 +383,12 @@ def start_session_count(activities: DataFrame, out_root: str, checkpoint: str, g
 
 def start_activity_report(activities: DataFrame, out_root: str, checkpoint: str, size: str = "10 seconds",
                           delay: str = "0 seconds") -> StreamingQuery:
-    """One ``(id):n`` text line per entity and window of arrival time."""
+    """One ``(id):n`` text line per entity and window of arrival time.
+
+    ``activities`` may come from JSON-line files added to a folder
+    (``read_folder(..., fmt="json")``) or from activity messages on a log
+    (:func:`alert_activities`, whose broker time is the arrival time).
+    """
     counts = window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size)
     return _append_to(counts.select(key_count_line("entity_id", "count").alias("value")), out_root, checkpoint,
                       fmt="text")
@@ -496,3 +501,16 @@ def start_alert_log_ordering(alert_log: DataFrame, out_root: str, set_aside_root
                              **kw) -> list[StreamingQuery]:
     """Second job of match-then-alert: read the alert topic as a stream and order it per person."""
     return start_alert_ordering(alert_activities(alert_log), out_root, set_aside_root, checkpoint, **kw)
+
+
+def start_set_aside_checkins(log: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+    """Log records that do not decode as check-in objects, with their position and raw value.
+
+    Runs beside :func:`start_checkin_matching` on the same log; together they
+    account for every record.
+    """
+    from keyflow.functions.json_codec import CHECKIN_FIELDS, decode_object
+    from keyflow.sources.log import as_text
+    valid = decode_object(as_text("value"), CHECKIN_FIELDS)["valid"]
+    bad = log.where(~valid).select(*checkin_jobs.RECORD, "timestamp", as_text("value").alias("value"))
+    return _append_to(bad, out_root, checkpoint)

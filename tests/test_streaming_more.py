@@ -130,3 +130,15 @@ def test_consumer_monitor_two_jobs_equal_batch(spark):
         F.col("group_id") != "zz-sentinel")
     expected = monitoring.throughput(monitoring.progress(batch_samples))
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_undecodable_checkins_are_set_aside(spark):
+    root = tempfile.mkdtemp(prefix="aside-")
+    log = _replayed(spark, "checkin_log", ["timestamp", "topic", "partition", "offset"], 3, root)
+    out = os.path.join(root, "aside")
+    _drain(jobs.start_set_aside_checkins(log, out, os.path.join(root, "ck")))
+    table = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "checkin_log.parquet"))
+    expected = ck.decode_checkins(table).where(~F.col("valid")).select(*ck.RECORD)
+    got = spark.read.parquet(out)
+    assert got.count() == expected.count() > 0
+    assert got.select(*ck.RECORD).exceptAll(expected).count() == 0
