@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 COPIES = "_copies"
 COPY_INDEX = "_copy"
 
+# Copies of one record expanded by one task; more are spread in chunks of this size.
+CHUNK = 4096
+
 
 def collapse_copies(df: DataFrame, key: list[str], copies: str = COPIES) -> DataFrame:
     """One row per ``key`` with the other columns (equal across copies) and a count.
@@ -40,8 +43,21 @@ def most_copies(df: DataFrame, key: list[str]) -> int:
     return int(row[0] or 0)
 
 
+def copies_bound(df: DataFrame, key: list[str], group_rows: int | None = None, chunk: int = CHUNK) -> int:
+    """An upper bound on any record's copies.
+
+    ``group_rows`` is an already measured largest size of groups that hold
+    every copy of a record together (the key groups of a running value, say);
+    when it is within ``chunk`` it already settles the question, else the
+    copies are counted on ``key``.
+    """
+    if group_rows is not None and group_rows <= chunk:
+        return group_rows
+    return most_copies(df, key)
+
+
 def expand_copies(df: DataFrame, copies: str = COPIES, index: str = COPY_INDEX,
-                  chunk: int = 4096, most: int | None = None) -> DataFrame:
+                  chunk: int = CHUNK, most: int | None = None) -> DataFrame:
     """One row per copy, with ``index`` running 0 .. copies-1.
 
     Records with more than ``chunk`` copies are first cut into chunks that

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import activity_json
 from keyflow.functions.render import key_count_line
 from keyflow.functions.times import format_compact_time, parse_compact_time
-from keyflow.operators.copies import COPIES, collapse_copies, expand_copies, most_copies
+from keyflow.operators.copies import COPIES, collapse_copies, copies_bound, expand_copies, most_copies
 from keyflow.operators.joins import keep_keys
 from keyflow.operators.lateness import is_late, seconds, window_end, window_start, with_prior_max
 from keyflow.operators.prefix import largest_group, running_aggregate
@@ -132,9 +132,10 @@ def sorted_in_windows(activities: DataFrame, size_seconds: int = 120) -> DataFra
     """Every row with an id and valid time, numbered within its entity and window by time."""
     recs = timed_records(activities, ("entity_id", "event_time", "location"), require_entity=True)
     recs = recs.withColumn("window_start", window_start("t", size_seconds))
+    # Copies of a record share its entity and window, so the group bound may settle their count too.
+    largest = largest_group(entity_window_bound(activities, size_seconds), ["entity_id", "window_start"])
     numbered = running_position(recs, ["entity_id", "window_start"], ["t", "arrived_at", "seq"],
-                                bound=entity_window_bound(activities, size_seconds),
-                                most=most_copies(activities, ["seq"]))
+                                bound=largest, most=copies_bound(activities, ["seq"], largest))
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), "seq",
                            "event_time", "location")
 
@@ -145,9 +146,9 @@ def ordered_alerts(activities: DataFrame, size_seconds: int = 120, delay_seconds
     recs = with_prior_max(recs, ARRIVAL, "t", bound=activities).withColumn(
         "window_start", window_start("t", size_seconds))
     kept = recs.where(~is_late(window_end("window_start", size_seconds), F.col("prior_max"), delay_seconds))
+    largest = largest_group(entity_window_bound(activities, size_seconds), ["entity_id", "window_start"])
     numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", "seq"],
-                                bound=entity_window_bound(activities, size_seconds),
-                                most=most_copies(activities, ["seq"]))
+                                bound=largest, most=copies_bound(activities, ["seq"], largest))
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), "seq",
                            "event_time", "name", "location")
 
@@ -162,8 +163,9 @@ def _entity_records(activities: DataFrame, cols: tuple[str, ...] = ()) -> DataFr
 
 def capped_running(activities: DataFrame, cap: int = 10) -> DataFrame:
     """Per row: the size of its entity's evicting buffer, 1..cap then cap + 1."""
+    largest = largest_group(entity_bound(activities), ["entity_id"])
     numbered = running_position(_entity_records(activities), ["entity_id"], ARRIVAL, out="k",
-                                bound=entity_bound(activities), most=most_copies(activities, ["seq"]))
+                                bound=largest, most=copies_bound(activities, ["seq"], largest))
     return numbered.select("seq", "entity_id", capped_count(F.col("k"), cap).cast("long").alias("running_count"))
 
 
@@ -171,8 +173,9 @@ def evicting_running(activities: DataFrame, evicted: Column | None = None) -> Da
     """Running count where rows matching ``evicted`` (default: no location) count once."""
     evicted = evicted if evicted is not None else F.col("location").isNull()
     recs = _entity_records(activities, ("location",)).withColumn("_evicted", evicted)
-    out = evicting_count(recs, ["entity_id"], ARRIVAL, F.col("_evicted"), bound=entity_bound(activities),
-                         most=most_copies(activities, ["seq"]))
+    largest = largest_group(entity_bound(activities), ["entity_id"])
+    out = evicting_count(recs, ["entity_id"], ARRIVAL, F.col("_evicted"), bound=largest,
+                         most=copies_bound(activities, ["seq"], largest))
     return out.select("seq", "entity_id", "running_count")
 
 

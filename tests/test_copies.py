@@ -38,3 +38,13 @@ def test_expand_spreads_big_records_and_keeps_every_copy(spark):
     # A bound over the chunk keeps the spreading branch.
     assert _expanded(expand_copies(recs, chunk=4, most=10)) == expected
     assert expand_copies(recs, chunk=4).where(F.col(COPY_INDEX) >= 4).count() == 6
+
+
+def test_copies_bound_uses_a_small_group_size_or_counts(spark):
+    from keyflow.operators.copies import copies_bound
+    rows = _rows(spark)
+    # A measured group size within the chunk already bounds the copies.
+    assert copies_bound(rows, ["seq"], group_rows=12, chunk=16) == 12
+    # A larger one does not; the copies are counted on the key.
+    assert copies_bound(rows, ["seq"], group_rows=5000, chunk=16) == 10
+    assert copies_bound(rows, ["seq"]) == 10
