@@ -164,7 +164,7 @@ def test_grace_row_re_emits_its_window(spark):
     stream = read_folder(spark, src, spark.read.parquet(_small("activities")).schema)
     query = jobs.start_grace_counts(stream, out, os.path.join(root, "ck"))
     try:
-        # Spark judges lateness against the watermark of the batch before, so the last row is
+        # Spark checks lateness against the watermark of the batch before, so the last row is
         # delivered once the stream has caught up and the jump to 10:00:45 has taken effect.
         query.processAllAvailable()
         write_chunks([pd.DataFrame([row(5, "20260302100004")])], src, arrow_schema(_small("activities")), start=4)
