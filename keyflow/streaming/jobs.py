@@ -349,6 +349,11 @@ def export_to_log(residents: DataFrame, path: str, topic: str = "residents") ->
 # ------------------------------------------------- windowed activity streams
 
 
+# Default watermark delay on arrival times: rows from several partitions or files interleave a
+# little out of order, and a window stays open this long after its end to count them.
+ARRIVAL_DISORDER = "10 seconds"
+
+
 def _append_to(df: DataFrame, out_root: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
     """Spark's exactly-once file sink: each finished window is written once, in append mode."""
     return (df.writeStream.format(fmt).option("path", out_root).option("checkpointLocation", checkpoint)
@@ -360,21 +365,21 @@ def _entity_arrivals(activities: DataFrame, delay: str) -> DataFrame:
 
 
 def start_tumbling_count(activities: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
-                         delay: str = "0 seconds") -> StreamingQuery:
+                         delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """Activities per entity in tumbling windows of arrival time."""
     return _append_to(window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size),
                       out_root, checkpoint)
 
 
 def start_sliding_count(activities: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
-                        slide: str = "3 seconds", delay: str = "0 seconds") -> StreamingQuery:
+                        slide: str = "3 seconds", delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """Activities per entity in sliding windows of arrival time; a row lands in every window holding it."""
     counts = window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size, slide)
     return _append_to(counts, out_root, checkpoint)
 
 
 def start_session_count(activities: DataFrame, out_root: str, checkpoint: str, gap: str = "10 seconds",
-                        delay: str = "0 seconds") -> StreamingQuery:
+                        delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """Activities per entity and session of arrival times; a session is written once it has ended."""
     from keyflow.operators.windows import session_aggregate
     sessions = session_aggregate(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", gap)
@@ -382,7 +387,7 @@ def start_session_count(activities: DataFrame, out_root: str, checkpoint: str, g
 
 
 def start_activity_report(activities: DataFrame, out_root: str, checkpoint: str, size: str = "10 seconds",
-                          delay: str = "0 seconds") -> StreamingQuery:
+                          delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """One ``(id):n`` text line per entity and window of arrival time.
 
     ``activities`` may come from JSON-line files added to a folder
@@ -424,14 +429,14 @@ def start_event_time_collect(activities: DataFrame, out_root: str, set_aside_roo
 
 
 def start_tumbling_word_count(sentences: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
-                              delay: str = "0 seconds") -> StreamingQuery:
+                              delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """Whitespace-token counts per tumbling window of ``sent_at``."""
     counts = word_jobs.tumbling_token_counts(sentences.withWatermark("sent_at", delay), size)
     return _append_to(counts, out_root, checkpoint)
 
 
 def start_channel_word_pairs(left: DataFrame, right: DataFrame, out_root: str, checkpoint: str,
-                             size: str = "5 seconds", delay: str = "0 seconds") -> StreamingQuery:
+                             size: str = "5 seconds", delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
     """Pairs of equal literal tokens from two sentence streams within the same window.
 
     Both streams are tagged and unioned into one windowed aggregate that
