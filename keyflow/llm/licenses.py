@@ -104,7 +104,7 @@ def _scan(texts: pa.Array, rare: dict[str, list[tuple[int, int]]], phrases, noti
         if share >= 0.6:
             found[d].add(label)
             score[d] = max(score[d], share)
-    text_of = lambda labels: ",".join(sorted(labels))
+    text_of = lambda labels: ",".join(sorted(labels))
     return {"n_words": counts, "n_base": n_base,
             "first_word": pa.array(first, mask=first < 0), "last_word": pa.array(last, mask=last < 0),
             "base_labels": [text_of(b) for b in base],

@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     plan = plan_frame(parts)
     frame = sum(parts.values())
     blocks = {k: -(-n // block_bytes) for k, n in sizes.items()}
-    place = lambda k, b: b // parts[k] * frame + plan[k][b % parts[k]]
+    place = lambda k, b: b // parts[k] * frame + plan[k][b % parts[k]]
     end = min(place(k, n) for k, n in blocks.items())
     table = docs.sparkSession.createDataFrame([(k, blocks[k], parts[k], plan[k]) for k in sizes],
                                               "_source string, _blocks long, _parts int, _plan array<int>")

@@ -149,8 +149,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")))
     posts = materialize(posted_nodes(nodes))
     texts = own.join(posts.select("node").distinct().join(nodes.select("node", "doc_id"), "node"), "doc_id").select("node", "text")
-    near = lambda x, y: (F.size(F.filter(F.zip_with(x, y, lambda a, b: a == b), lambda s: s)) >= MATCHES)
-    sized = lambda x, y: (4 * F.least(x, y) >= 3 * F.greatest(x, y))
+    near = lambda x, y: (F.size(F.filter(F.zip_with(x, y, lambda a, b: a == b), lambda s: s)) >= MATCHES)
+    sized = lambda x, y: (4 * F.least(x, y) >= 3 * F.greatest(x, y))
     links = None
     roots = nodes.select("node", F.col("node").alias("root")).limit(0)
     for turn in range(HUB_ROUNDS + 1):

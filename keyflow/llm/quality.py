@@ -47,7 +47,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     placed = counted.withColumn("_sorted", F.when(repeats, F.sort_array(
         F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    same = lambda h, i: F.get("_sorted", i)["h"] == h
+    same = lambda h, i: F.get("_sorted", i)["h"] == h
     starts = placed.withColumn("_starts", F.sort_array(F.transform(
         F.filter("_sorted", lambda x, i: F.coalesce(same(x["h"], i - 1), F.lit(False))
                  | F.coalesce(same(x["h"], i + 1), F.lit(False))), lambda x: x["i"])))
@@ -60,7 +60,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     """Transformed statistics: roughly normal among ordinary texts, and steady for short ones."""
     n = F.col("n_words")
-    share = lambda part, whole: F.asin(F.sqrt(F.least(part / F.greatest(whole, F.lit(1)), F.lit(1.0))))
+    share = lambda part, whole: F.asin(F.sqrt(F.least(part / F.greatest(whole, F.lit(1)), F.lit(1.0))))
     return {"f_length": F.log((F.col("word_chars") + 250) / (n + 50)),
             "f_symbols": share(F.col("n_symbols"), F.col("word_chars") + 50),
             "f_lines": share(F.col("n_dup_lines"), F.col("n_dup_lines") + 10),

@@ -119,40 +119,38 @@ def _keys_met_elsewhere(docs: DataFrame, keys_of: Callable, groups: int, earlier
     and greatest document of a key are sent on.  So however many documents
     share a key, its group gets two entries from each piece at most.
     """
-    def local(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        keys, row = keys_of(piece)
-        return _first_of(keys, np.asarray(piece.column("doc_id"))[row])
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", PIECE):
-            keys, doc, least, greatest = local(piece)
-            told = doc > least if earlier else (doc > least) & (doc < greatest)
-            yield _by_document(doc[told], keys[told])
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", PIECE):
-            keys, doc, least, greatest = local(piece)
-            sent = doc == least if earlier else (doc == least) | (doc == greatest)
-            keys, doc = keys[sent], doc[sent]
-            group = (keys >> np.uint64(20)) % np.uint64(groups)
+            keys, row = keys_of(piece)
+            keys, doc, least, greatest = _first_of(keys, np.asarray(piece.column("doc_id"))[row])
+            told = doc > least if earlier else (doc > least) & (doc < greatest)
+            # Answers go to groups of their own, dealt by document.
+            group = np.where(told, np.uint64(groups) + doc.view(np.uint64) % np.uint64(groups),
+                             (keys >> np.uint64(20)) % np.uint64(groups))
             order = np.lexsort((doc, group))
-            cuts = np.searchsorted(group[order], np.arange(groups + 1, dtype=np.uint64))
+            cuts = np.searchsorted(group[order], np.arange(2 * groups + 1, dtype=np.uint64))
             some = np.flatnonzero(np.diff(cuts))
             yield pa.record_batch({
                 "g": pa.array(some, pa.int64()),
                 "keys": pa.array([keys[order[cuts[i]:cuts[i + 1]]].tobytes() for i in some], pa.binary()),
                 "docs": pa.array([doc[order[cuts[i]:cuts[i + 1]]].tobytes() for i in some], pa.binary())})
 
-    def answer(table: pa.Table) -> pa.Table:
-        keys, doc = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("docs", np.int64)))
+    def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = lambda b: [np.frombuffer(b"".join(b.column(c).to_pylist()), t)
+                          for c, t in (("keys", np.uint64), ("docs", np.int64))]
+        if group[0].as_py() >= groups:
+            for batch in batches:
+                keys, doc = rows(batch)
+                yield _by_document(doc, keys)
+            return
+        keys, doc = (np.concatenate(x) for x in zip(*map(rows, batches), strict=True))
         keys, doc, least, greatest = _first_of(keys, doc)
         met = doc > least if earlier else least < greatest
-        return pa.Table.from_batches([_by_document(doc[met], keys[met])])
+        yield _by_document(doc[met], keys[met])
 
-    schema = "doc_id long, keys array<long>"
-    asked = docs.mapInArrow(ask, "g long, keys binary, docs binary").groupBy("g").applyInArrow(answer, schema)
-    both = asked.unionByName(docs.mapInArrow(known, schema))
-    return both.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    asked = docs.mapInArrow(ask, "g long, keys binary, docs binary")
+    answers = asked.groupBy("g").applyInArrow(answer, "doc_id long, keys array<long>")
+    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,29 +177,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in a text with a smaller ``doc_id`` is removed; overlaps count, and strings
     are judged on the input.  Returns ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (removed runs) and ``kept`` (the bytes left).  Null counts as
-    empty; texts under 50 bytes lose nothing; rows with the same id don't
-    affect each other.
+    empty; texts under 50 bytes and rows without an id lose nothing; rows with
+    the same id don't affect each other.
     """
     own = docs.select("doc_id", "text")
     total = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # Of equal texts, all but the first go whole, and only the first can be the earlier document of others.
-    first = materialize(own.groupBy(F.md5("text").alias("h")).agg(F.min("doc_id").alias("doc_id")).where("h is not null"))
-    leading = own.where(F.octet_length("text") >= LENGTH).withColumn("h", F.md5("text")).join(
-        first, ["h", "doc_id"], "left_semi").select("doc_id", "text")
-    leading = materialize(leading)
     groups = max(1, -(-total // GROUP_BYTES))
-    seeds = _keys_met_elsewhere(leading, _seeds, groups, earlier=False)
-    likely = materialize(leading.join(seeds, "doc_id"))
-    found = _keys_met_elsewhere(likely, _refined, groups, earlier=True)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    whole = (size >= LENGTH) & F.col("doc_id").isNotNull()
+    # Of equal texts, all but the first go whole, and only the first can be the earlier document of others.
+    hashed = own.where(whole).select("doc_id", F.md5("text").alias("h"), size.alias("n_bytes"))
+    first = hashed.groupBy("h").agg(F.min("doc_id").alias("first"))
+    copies = materialize(hashed.join(first, "h").where("doc_id > first").select("doc_id", "h", "n_bytes"))
+    known = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("h").alias("_h"))
+    # Texts are dealt by document once; every later step reads that exchange.
+    leading = own.where(whole).join(known, (F.col("doc_id") == F.col("_id")) & F.array_contains("_h", F.md5("text")), "left_anti")
+    seeds = materialize(_keys_met_elsewhere(leading, _seeds, groups, earlier=False))
+    found = _keys_met_elsewhere(leading.join(seeds, "doc_id"), _refined, groups, earlier=True)
     cut = leading.join(found, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    rest = own.withColumn("h", F.md5("text")).join(first.withColumnRenamed("doc_id", "_first"), "h", "left").where(
-        (F.coalesce(F.octet_length("text"), F.lit(0)) < LENGTH) | (F.col("doc_id") > F.col("_first")))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    gone = size >= LENGTH
-    return cut.unionByName(rest.select(
-        "doc_id", size.alias("n_bytes"), F.when(gone, size).otherwise(0).alias("n_removed"), gone.cast("long").alias("n_spans"),
-        F.when(gone, F.lit("")).otherwise(F.coalesce("text", F.lit(""))).cast("binary").alias("kept")))
+    none = F.lit(0).cast("long")
+    short = own.where(~whole).select("doc_id", size.alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
+                                     F.coalesce("text", F.lit("")).cast("binary").alias("kept"))
+    return cut.unionByName(short).unionByName(copies.select(
+        "doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+        F.lit("").cast("binary").alias("kept")))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
