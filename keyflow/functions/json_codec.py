@@ -28,13 +28,17 @@ def decode_object(text: Column | str, fields: tuple[str, ...]) -> Column:
     Fields are matched by exact, case-sensitive name; numbers and nested
     values come back as their JSON text, missing fields as null.  ``valid``
     is false -- and every field null -- when the text is null, empty,
-    truncated or a JSON value other than an object.
+    truncated, followed by anything but white space, or a JSON value other
+    than an object.
     """
     text = F.col(text) if isinstance(text, str) else text
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
                           + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    valid = text.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **strict})
+    # Between brackets, text after the object makes the whole invalid or a second element.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)) == 1
+    valid = text.isNotNull() & alone & parsed.isNotNull() & parsed[_CORRUPT].isNull()
     return F.struct(*[F.when(valid, parsed[f]).alias(f) for f in fields],
                     F.coalesce(valid, F.lit(False)).alias("valid"))
 

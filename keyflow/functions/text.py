@@ -28,13 +28,12 @@ ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 NON_WORD = "[^A-Za-z0-9_]+"
 
 
-
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
 def _split_keeping_inner(text: Column, separator: str) -> Column:
-    stripped = F.regexp_replace(text, f"{separator}+$", "")
+    stripped = F.regexp_replace(text, f"{separator}+\\z", "")
     return (F.when(text.isNull(), _empty())
             .when((stripped == "") & (text != ""), _empty())
             .otherwise(F.split(stripped, separator, -1)))

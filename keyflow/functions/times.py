@@ -27,7 +27,7 @@ def parse_compact_time(text: Column | str, strict: bool = False) -> Column:
         return F.substring(text, start, length).cast("int")
 
     parsed = F.when(
-        is_compact_digits(text),
+        is_compact_digits(text) & (F.substring(text, 13, 2) < "60"),
         F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
                              part(13, 2), F.lit("UTC")))
     if strict:

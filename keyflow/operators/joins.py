@@ -1,53 +1,19 @@
-"""Key-set screening and keyed joins.
+"""Key-set screening.
 
-Small sides are broadcast only after their size has been checked; above the
-limit the join is left to the planner (sort-merge, with adaptive execution
-free to switch strategy or split skewed partitions at run time).
+The planner chooses the join: it broadcasts a side by its measured size and
+splits skewed partitions at run time.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest side, in rows and in estimated bytes, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
-
-def _row_bytes(df: DataFrame) -> Column:
-    """Estimated in-memory size of a row: text and binary by their length, other values 8 bytes."""
-    parts = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8))
-        else:
-            parts.append(F.lit(8))
-    return reduce(lambda a, b: a + b, parts, F.lit(16))
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                    max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows and ``max_bytes`` estimated bytes.
-
-    Both are measured in one aggregation over at most ``max_rows + 1`` rows;
-    a larger side is returned unchanged and joined by the planner's shuffle
-    join.
-    """
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
-    if row["n"] <= max_rows and (row["b"] or 0) <= max_bytes:
-        return F.broadcast(df)
-    return df
 
 
 def keep_keys(df: DataFrame, key: Column, keys: DataFrame, key_col: str = "key") -> DataFrame:
     """Rows of ``df`` whose ``key`` equals a value of ``keys[key_col]`` (a semi join)."""
     distinct_keys = keys.select(F.col(key_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    return df.join(maybe_broadcast(distinct_keys), key == F.col("_k"), "left_semi")
+    return df.join(distinct_keys, key == F.col("_k"), "left_semi")
 
 
 def non_blank_keys(keyset: DataFrame) -> DataFrame:

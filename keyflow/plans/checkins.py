@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import CHECKIN_FIELDS, activity_json, decode_object
 from keyflow.functions.times import parse_compact_time
 from keyflow.operators.copies import COPIES, collapse_copies, expand_copies, most_copies
-from keyflow.operators.joins import keep_keys, maybe_broadcast
+from keyflow.operators.joins import keep_keys
 from keyflow.operators.lateness import is_late, window_end, window_start, with_prior_max
 from keyflow.operators.prefix import running_aggregate
 from keyflow.operators.ranking import top_n
@@ -53,7 +53,7 @@ def match_watchlist(log: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each check-in paired with every entry of its id listed strictly before it."""
     entries = watchlist.select(F.col("entity_id").alias("_wid"), "listed_at", "listed_seq")
     cs = checkins(log).where(F.col("entity_id").isNotNull())
-    pairs = cs.join(maybe_broadcast(entries), (F.col("entity_id") == F.col("_wid"))
+    pairs = cs.join(entries, (F.col("entity_id") == F.col("_wid"))
                     & (F.col("listed_at") < F.col("timestamp")))
     return pairs.select(*RECORD, "timestamp", "listed_seq", "entity_id", "event_time", "location")
 
@@ -62,7 +62,7 @@ def enrich(log: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each check-in paired with every entry of its id, whatever the times, with the name."""
     entries = watchlist.select(F.col("entity_id").alias("_wid"), "listed_seq", "name")
     cs = checkins(log).where(F.col("entity_id").isNotNull())
-    pairs = cs.join(maybe_broadcast(entries), F.col("entity_id") == F.col("_wid"))
+    pairs = cs.join(entries, F.col("entity_id") == F.col("_wid"))
     return pairs.select(*RECORD, "listed_seq", "entity_id", "name", "event_time", "location")
 
 

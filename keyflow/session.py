@@ -40,14 +40,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write there; a
     machine-local temporary folder would not survive the loss of an executor.
-    When the session names none, a ``_checkpoints`` folder under the
-    warehouse directory is registered and used.
+    In local mode, when the session names none, a ``_checkpoints`` folder under
+    the warehouse directory is registered and used; elsewhere that is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             path = warehouse.rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(path)

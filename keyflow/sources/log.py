@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.joins import maybe_broadcast
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
@@ -72,7 +71,7 @@ def start_offsets(log: DataFrame, mode: str, value=None) -> DataFrame:
 
 def replay(log: DataFrame, mode: str = "earliest", value=None) -> DataFrame:
     """Log rows at or after each partition's start offset, value as text."""
-    starts = maybe_broadcast(start_offsets(log, mode, value))
+    starts = start_offsets(log, mode, value)
     return (log.join(starts, ["topic", "partition"])
             .where(F.col("offset") >= F.col("start"))
             .select("topic", "partition", "offset", "timestamp", as_text("value").alias("value")))

@@ -22,16 +22,14 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer splits than the cluster has cores.
+    """Deal out a scan that yields a single split.
 
-    A table stored as one unsplittable file is read by one task; exploding
-    or expanding its rows there would leave the other cores idle.  A large
-    table already has at least as many splits as cores, and is returned
-    unchanged, so no shuffle is added where it is not needed.
+    A table stored as one small file is read by one task; exploding or
+    expanding its rows there would leave the other cores idle.  Any other
+    table is returned unchanged, so no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1,
@@ -46,12 +48,32 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its own folder, once; a committed batch is not written again."""
     path = batch_path(root, batch_id)
     if is_committed(df.sparkSession, path):
         return
-    df.write.mode("append").format(fmt).save(path)
+    df.write.mode("append").format(fmt).partitionBy(*partition_by or []).save(path)
+
+
+def not_yet_written(batch: DataFrame, keys: list[str], roots: list[str], batch_id: int) -> DataFrame:
+    """Rows of ``batch`` whose ``keys`` no earlier batch has written under ``roots`` for the same ``day``."""
+    spark = batch.sparkSession
+    days = [r["day"] for r in batch.select("day").distinct().collect()]
+    schema = T.StructType([batch.schema[k] for k in keys] + [
+        T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
+    for root in roots if batch_id else []:
+        if is_committed(spark, batch_path(root, 0)):
+            written = spark.read.schema(schema).parquet(root).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            batch = batch.join(written.select(*keys), keys, "left_anti")
+    return batch
+
+
+def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
+    """Publish ``key`` and ``value`` of every row to a topic (needs the Kafka connector on the classpath)."""
+    (df.select(F.col("key").cast("binary"), F.col("value").cast("binary")).write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
 def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

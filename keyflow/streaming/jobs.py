@@ -18,7 +18,7 @@ from keyflow.functions.json_codec import activity_json
 from keyflow.functions.render import key_count_line
 from keyflow.functions.text import literal_tokens
 from keyflow.functions.times import parse_compact_time
-from keyflow.operators.joins import keep_keys, maybe_broadcast
+from keyflow.operators.joins import keep_keys
 from keyflow.operators.ranking import top_n
 from keyflow.operators.windows import window_aggregate, window_count
 from keyflow.plans import activities as activity_jobs
@@ -27,7 +27,7 @@ from keyflow.plans import words as word_jobs
 from keyflow.sources.log import to_log_records
 from keyflow.sources.tables import load
 from keyflow.streaming.idle import ordered_with_idle_flush
-from keyflow.streaming.io import write_batch
+from keyflow.streaming.io import not_yet_written, write_batch
 
 # ------------------------------------------------------------ batch forms
 
@@ -61,43 +61,37 @@ def windowed_counts(stream: DataFrame, keys: list[str], time_col: str, size: str
     return window_count(stream.withWatermark(time_col, delay), keys, time_col, size, slide)
 
 
-def start_activity_ingest(activities: DataFrame, out_root: str, quarantine_root: str,
-                          checkpoint: str, horizon: str = "6 hours",
-                          trigger: str = "5 seconds") -> StreamingQuery:
-    """Clean activities to ``out_root`` once per ``seq``; invalid rows to ``quarantine_root``.
+def _start_ingest(stream: DataFrame, keys: list[str], received: str, validate, out_root: str, quarantine_root: str,
+                  checkpoint: str, trigger: str) -> StreamingQuery:
+    """Write each record once, however late it is first delivered and however often it comes again.
 
-    Redeliveries repeat whole rows, ``arrived_at`` included, so deduplicating
-    on ``(seq, arrived_at)`` under a watermark keeps the state bounded to
-    ``horizon``.
+    A redelivery repeats the whole row, so only what was written for the same
+    dates is compared; both tables are partitioned by that date (``day``).
     """
-    deduped = activities.withWatermark("arrived_at", horizon).dropDuplicates(["seq", "arrived_at"])
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        valid, invalid = activity_jobs.validate_activities(batch)
-        write_batch(valid, out_root, batch_id)
-        write_batch(invalid, quarantine_root, batch_id)
-        batch.unpersist()
-
-    return (deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        dated = batch.dropDuplicates(keys).withColumn("day", F.to_date(received))
+        new = not_yet_written(dated, keys, [out_root, quarantine_root], batch_id).persist()
+        days = new.select(*keys, "day")
+        for rows, root in zip(validate(new.drop("day")), (out_root, quarantine_root), strict=True):
+            write_batch(rows.join(days, keys), root, batch_id, partition_by=["day"])
+        new.unpersist()
+
+    return (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(processingTime=trigger).start())
 
 
-def start_checkin_ingest(log: DataFrame, out_root: str, quarantine_root: str, checkpoint: str,
-                         horizon: str = "6 hours", trigger: str = "5 seconds") -> StreamingQuery:
-    """Clean check-ins once per (topic, partition, offset); undecodable ones quarantined."""
-    deduped = (log.withWatermark("timestamp", horizon)
-               .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+def start_activity_ingest(activities: DataFrame, out_root: str, quarantine_root: str,
+                          checkpoint: str, trigger: str = "5 seconds") -> StreamingQuery:
+    """Clean activities to ``out_root`` once per ``seq``; invalid rows to ``quarantine_root``."""
+    return _start_ingest(activities, ["seq"], "arrived_at", activity_jobs.validate_activities,
+                         out_root, quarantine_root, checkpoint, trigger)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        valid, invalid = checkin_jobs.validate_checkins(batch)
-        write_batch(valid, out_root, batch_id)
-        write_batch(invalid, quarantine_root, batch_id)
-        batch.unpersist()
 
-    return (deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=trigger).start())
+def start_checkin_ingest(log: DataFrame, out_root: str, quarantine_root: str, checkpoint: str,
+                         trigger: str = "5 seconds") -> StreamingQuery:
+    """Clean check-ins once per (topic, partition, offset); undecodable ones quarantined."""
+    return _start_ingest(log, ["topic", "partition", "offset"], "timestamp", checkin_jobs.validate_checkins,
+                         out_root, quarantine_root, checkpoint, trigger)
 
 
 def start_resumable_word_count(sentences: DataFrame, out_root: str, checkpoint: str,
@@ -207,7 +201,7 @@ def start_checkin_alerts(log: DataFrame, keyset: DataFrame, log_root: str, check
     """Alerts for check-ins of key-set persons; the key set is read once, at start."""
     cs = checkin_jobs.checkins(log)
     keys = keyset.select(F.col("key").alias("_k")).distinct()
-    matched = cs.join(maybe_broadcast(keys), F.col("entity_id") == F.col("_k"), "left_semi")
+    matched = cs.join(keys, F.col("entity_id") == F.col("_k"), "left_semi")
     alerts = matched.select("entity_id", activity_json(F.col("location"), F.col("event_time"),
                                                        F.col("entity_id")).alias("alert"))
 

@@ -1,38 +1,10 @@
-"""Small sides are broadcast only when both their row count and their size are within bounds."""
+"""Key screening is a semi join that the planner is free to carry out."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators.joins import keep_keys, maybe_broadcast
-
-
-@pytest.fixture()
-def no_automatic_broadcast(spark):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
-def _strategy(df) -> str:
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return "broadcast" if "BroadcastHashJoin" in plan else "shuffle"
-
-
-def test_broadcast_needs_rows_and_bytes_within_bounds(spark, no_automatic_broadcast):
-    big = spark.range(200).selectExpr("cast(id as string) as k", "repeat('x', 1000) as v")
-    facts = spark.range(1000).selectExpr("cast(id % 300 as string) as k")
-
-    def joined(side):
-        return facts.join(side, "k")
-
-    assert _strategy(joined(maybe_broadcast(big))) == "broadcast"
-    # About 200 KB: over a 100 KB byte bound, under the row bound.
-    assert _strategy(joined(maybe_broadcast(big, max_bytes=100_000))) == "shuffle"
-    assert _strategy(joined(maybe_broadcast(big, max_rows=199))) == "shuffle"
-    assert joined(maybe_broadcast(big)).count() == joined(maybe_broadcast(big, max_bytes=100_000)).count() == 700
+from keyflow.operators.joins import keep_keys
 
 
 def test_keep_keys_is_a_semi_join(spark):

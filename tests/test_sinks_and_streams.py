@@ -79,7 +79,7 @@ def test_checkin_ingest_stream_once_across_restarts(spark):
     _drain(jobs.start_checkin_ingest(read_folder(spark, src, sch), out, bad, ckp, trigger="1 second"))
     write_chunks(chunks[2:], src, schema, start=2)
     _drain(jobs.start_checkin_ingest(read_folder(spark, src, sch), out, bad, ckp, trigger="1 second"))
-    got = spark.read.parquet(out).drop("batch_id").toPandas()
+    got = spark.read.parquet(out).drop("batch_id", "day").toPandas()
     expected = ck.checkin_ingest(spark, os.path.join(data_dir(), "sf0.001")).toPandas()
     assert_same_rows(got, expected)
     assert set(spark.read.parquet(bad).toPandas().reason) <= {"not a JSON object", "missing sfzhm", "invalid rzsj"}

@@ -81,7 +81,7 @@ def test_activity_ingest_once_across_restarts(spark):
     _run_available(lambda: jobs.start_activity_ingest(read_folder(spark, src, sch), out, bad, ck, trigger="1 second"))
     write_chunks(chunks[2:], src, schema, start=2)
     _run_available(lambda: jobs.start_activity_ingest(read_folder(spark, src, sch), out, bad, ck, trigger="1 second"))
-    got = spark.read.parquet(out).drop("batch_id").toPandas()
+    got = spark.read.parquet(out).drop("batch_id", "day").toPandas()
     expected = acts.activity_ingest(spark, os.path.join(data_dir(), "sf0.001")).toPandas()
     assert_same_rows(got, expected)
     quarantined = spark.read.parquet(bad)
