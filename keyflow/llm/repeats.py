@@ -26,9 +26,9 @@ from keyflow.sources.tables import load
 
 LENGTH = 50
 SEED = 20
-PIECE = 4 << 20
+PIECE = 2 << 20
 # Text whose buckets are resolved in one group.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 16 << 20
 NAMES = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 
