@@ -7,7 +7,9 @@ million; a node therefore skips its 31 most frequent postings, and one with
 fewer than 32 shared values has no partner.  Large groups are
 never paired off: each posting first proposes its members to one hub; confirmed
 links join nodes into components; only members of different components are
-compared further.
+compared further.  What is left of large postings, such as many copies of one
+text that each differ from it too much, is compared through rare shingles: a
+text that has too many shingles to itself needs no partner to be ruled out.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SHINGLE = 5
 COORDINATES = 64
 MATCHES = 32
 HUB_ROUNDS = 2
+# Members of a posting that may be paired directly.
+FEW = 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -63,13 +67,18 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def _name(grams: np.ndarray) -> int | None:
+    """The node of a shingle set; an empty one has none."""
+    return int.from_bytes(md5(grams.tobytes()).digest()[:8], "little", signed=True) if len(grams) else None
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     odd = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for piece in pieces(batches, "text", 4 << 20):
         sizes, nodes, signatures = [], [], []
         for grams in shingle_sets(piece.column("text")):
             sizes.append(len(grams))
-            nodes.append(int.from_bytes(md5(grams.tobytes()).digest()[:8], "little", signed=True) if len(grams) else None)
+            nodes.append(_name(grams))
             signatures.append([int(((grams * a) >> np.uint64(33)).min()) for a in odd] if len(grams) else None)
         yield pa.record_batch({"doc_id": piece.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                                "node": pa.array(nodes, pa.int64()),
@@ -77,9 +86,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each ``node``; other texts with the same document id are passed over."""
     for piece in pieces(batches, "text", 4 << 20):
-        yield pa.record_batch({"node": piece.column("node"),
-                               "grams": pa.array([g.tobytes() for g in shingle_sets(piece.column("text"))], pa.binary())})
+        named = zip(piece.column("node").to_pylist(), shingle_sets(piece.column("text")), strict=True)
+        sets = [(node, grams) for node, grams in named if node == _name(grams)]
+        ends = np.cumsum([0, *(len(grams) for _, grams in sets)], dtype=np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint64), *(grams for _, grams in sets)]).view(np.int64)
+        yield pa.record_batch({"node": pa.array([node for node, _ in sets], pa.int64()),
+                               "grams": pa.ListArray.from_arrays(ends, pa.array(flat))})
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +101,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch.column("x"), batch.column("y"), strict=True):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            a, b = np.asarray(a.values), np.asarray(b.values)
             both = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(100 * both >= 75 * (len(a) + len(b) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -128,12 +142,41 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of nodes whose whole shingle sets are similar enough."""
     pairs = materialize(pairs)
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = materialize(texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, grams binary"))
+    sets = materialize(texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, grams array<long>"))
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
     joined = joined.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
     return materialize(joined.select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
 
 
+def rare_shingle_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``node`` with different ``root`` whose ``grams`` may be similar enough.
+
+    Shingles are put in one order for all: first those within one component,
+    then from rare to frequent.  If the first common shingle of sets of sizes
+    ``n`` and ``m`` has ``i`` others before it in the first set, they have
+    ``n - i`` in common at most, so ``m <= (4 n - 7 i) / 3``, and likewise the
+    other way round.  Postings are split by size class, so that sets which
+    these bounds keep apart never meet.
+    """
+    rows = sets.select("node", "root", F.size("grams").alias("n"), F.explode("grams").alias("g"))
+    shared = rows.groupBy("g").agg(F.count(F.lit(1)).alias("f"), F.min("root").alias("r"), F.max("root").alias("s"))
+    own = rows.join(shared.where("r != s").select("g", "f"), "g").groupBy("node", "root", "n").agg(
+        F.sort_array(F.collect_list(F.struct("f", "g"))).alias("p"))
+    placed = materialize(own.select("node", "root", "n", (F.col("n") - F.size("p")).alias("alone"), F.posexplode("p").alias("i", "p")).select(
+        "node", "root", "n", (F.col("alone") + F.col("i")).alias("i"), "p.g").where("4 * i <= n"))
+    size_class = lambda n: F.floor(25 * F.log(n)).cast("int")
+    # The smaller set of a pair is posted, the larger one asks.
+    posted = placed.where("7 * i <= n").select(
+        F.col("node").alias("b"), F.col("root").alias("other"), F.col("n").alias("m"), "g", size_class("n").alias("k"))
+    most = F.least(F.col("n"), (4 * F.col("n") - 7 * F.col("i")) / 3)
+    asking = placed.select(F.col("node").alias("a"), "root", "n", most.alias("most"), "g", F.explode(
+        F.sequence(size_class(0.75 * F.col("n")), size_class(most))).alias("k"))
+    held = posted.groupBy("g", "k").agg(F.min("other").alias("r"), F.max("other").alias("s"))
+    asking = asking.join(held, ["g", "k"]).where("r != root or s != root").drop("r", "s")
+    met = asking.join(posted, ["g", "k"]).where("root != other and m <= most and 4 * m >= 3 * n")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``n_shingles``, ``component_id`` and ``kept`` in every row of ``docs``.
 
@@ -164,14 +207,19 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         total = placed.agg(F.sum("n"), F.count(F.lit(1))).first()
         if not total[1]:
             break
-        last = total[0] <= 20 * total[1] or turn == HUB_ROUNDS
+        last = total[0] <= FEW * total[1] or turn == HUB_ROUNDS
         if last:
+            crowd = materialize(placed.where(F.col("n") > FEW).select("node", "root").distinct())
+            placed = placed.where(F.col("n") <= FEW)
             other = placed.select("c", "v", F.struct("node", "root", "signature", "n_shingles").alias("hub"))
             placed = placed.drop("hub").join(other, ["c", "v"]).where(F.col("node") < F.col("hub.node"))
         pairs = placed.where((F.col("root") != F.col("hub.root")) & sized(F.col("n_shingles"), F.col("hub.n_shingles"))
                              & near(F.col("signature"), F.col("hub.signature")))
-        found = _confirmed(pairs.select(F.least("node", "hub.node").alias("a"),
-                                        F.greatest("node", "hub.node").alias("b")).distinct(), texts)
+        pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+        if last:
+            sets = texts.join(crowd.select("node"), "node", "left_semi").mapInArrow(_sets, "node long, grams array<long>")
+            pairs = pairs.unionByName(rare_shingle_pairs(materialize(sets.join(crowd, "node").dropDuplicates(["node"]))))
+        found = _confirmed(pairs.distinct(), texts)
         links = found if links is None else links.unionByName(found)
         roots = connect(links)
         if last:

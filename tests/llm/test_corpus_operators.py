@@ -203,3 +203,20 @@ def test_mixing_stays_within_one_block_of_the_target(docs, rows):
         for t in range(1001):
             assert abs(sum(s < t for s in slots) - t * parts[k] / 1000) < 1
     assert mixing.mix_sources(docs, block_bytes=500).count() == len(rows)
+
+
+def test_crowded_shingle_sets_lose_no_pair(spark):
+    """Variants of one set, some with shingles of their own or left out, against all pairs."""
+    rng = random.Random(4)
+    base = list(range(1000, 1060))
+    sets = []
+    for i in range(120):
+        own = [x if rng.random() > rng.choice([0.02, 0.1, 0.3]) else 5000 + 100 * (i % 50) + j for j, x in enumerate(base)]
+        sets.append(sorted(set(own[:rng.choice([60, 60, 50, 44])])))
+    rows = [(i, i % 7, s) for i, s in enumerate(sets)]
+    pairs = near_duplicates.rare_shingle_pairs(spark.createDataFrame(rows, "node long, root long, grams array<long>"))
+    found = {(r["a"], r["b"]) for r in pairs.collect()}
+    similar = {(i, j) for i, r, s in rows for j, q, t in rows
+               if i < j and r != q and 100 * len({*s} & {*t}) >= 75 * len({*s} | {*t})}
+    apart = sum(r != q for i, r, _ in rows for j, q, _ in rows if i < j)
+    assert similar and similar <= found and len(found) < apart / 2
