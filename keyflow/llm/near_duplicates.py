@@ -30,7 +30,6 @@ from keyflow.sources.tables import load
 SHINGLE = 5
 COORDINATES = 64
 MATCHES = 32
-HUB_ROUNDS = 2
 # Members of a posting that may be paired directly.
 FEW = 20
 
@@ -96,17 +95,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "grams": pa.ListArray.from_arrays(ends, pa.array(flat))})
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs with 100 * intersection >= 75 * union of their whole sets."""
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("x"), batch.column("y"), strict=True):
-            a, b = np.asarray(a.values), np.asarray(b.values)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * both >= 75 * (len(a) + len(b) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def posted_nodes(nodes: DataFrame) -> DataFrame:
     """Post nodes under the coordinate values that they share, without each one's most frequent postings.
 
@@ -118,7 +106,9 @@ def posted_nodes(nodes: DataFrame) -> DataFrame:
     prefix = own.where(F.size("p") >= MATCHES).select(
         "node", F.aggregate("p", F.lit(0).cast("long"), lambda s, x: s + x["n"]).alias("weight"),
         F.explode(F.slice("p", F.lit(1), F.size("p") - (MATCHES - 1))).alias("p"))
-    return prefix.select("node", "weight", "p.c", "p.v").join(nodes.select("node", "signature", "n_shingles"), "node")
+    # Seven bits of each coordinate are enough to rule out most partners.
+    short = F.transform("signature", lambda v: (v % 128).cast("tinyint")).alias("signature")
+    return prefix.select("node", "weight", "p.c", "p.v").join(nodes.select("node", short, "n_shingles"), "node")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -145,7 +135,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     sets = materialize(texts.join(wanted, "node", "left_semi").mapInArrow(_sets, "node long, grams array<long>"))
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
     joined = joined.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-    return materialize(joined.select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
+    both = F.size(F.array_intersect("x", "y"))
+    return materialize(joined.withColumn("both", both).where(
+        100 * F.col("both") >= 75 * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b"))
 
 
 def rare_shingle_pairs(sets: DataFrame) -> DataFrame:
@@ -196,18 +188,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sized = lambda x, y: (4 * F.least(x, y) >= 3 * F.greatest(x, y))
     links = None
     roots = nodes.select("node", F.col("node").alias("root")).limit(0)
-    for turn in range(HUB_ROUNDS + 1):
+    for last in (False, True):
         placed = posts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         # Postings within one component have nothing left to tell.
         open_ = placed.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("r"), F.max("root").alias("s"),
                                              F.max_by(F.struct("node", "root", "signature", "n_shingles"),
-                                                      F.struct("weight", "node") if turn == 0 else
-                                                      F.xxhash64("node", F.lit(turn))).alias("hub")).where("r != s")
+                                                      F.struct("weight", "node")).alias("hub")).where("r != s")
         placed = materialize(placed.join(open_.select("c", "v", "n", "hub"), ["c", "v"]))
-        total = placed.agg(F.sum("n"), F.count(F.lit(1))).first()
-        if not total[1]:
-            break
-        last = total[0] <= FEW * total[1] or turn == HUB_ROUNDS
         if last:
             crowd = materialize(placed.where(F.col("n") > FEW).select("node", "root").distinct())
             placed = placed.where(F.col("n") <= FEW)
@@ -222,8 +209,6 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         found = _confirmed(pairs.distinct(), texts)
         links = found if links is None else links.unionByName(found)
         roots = connect(links)
-        if last:
-            break
     whole = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = whole.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = whole.join(names, "root").select("node", "component_id")
