@@ -220,3 +220,14 @@ def test_crowded_shingle_sets_lose_no_pair(spark):
                if i < j and r != q and 100 * len({*s} & {*t}) >= 75 * len({*s} | {*t})}
     apart = sum(r != q for i, r, _ in rows for j, q, _ in rows if i < j)
     assert similar and similar <= found and len(found) < apart / 2
+
+
+def test_model_prefers_words_in_their_context(spark):
+    """Made-up texts where ``x`` follows words in ``a`` and ``y`` words in ``b``."""
+    rows = [(i, " ".join(rng.choice(["ka x", "la x", "kb y", "lb y"]) for _ in range(30)), True) for i in range(40)]
+    rows += [(100, "ka x lb y", False), (101, "ka y lb x", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r["doc_id"]: r for r in scoring.score_texts(docs, F.col("learn")).collect()}
+    assert math.isclose(found[100]["base_score"], found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 2
+    assert found[100]["score"] > found[100]["base_score"]
