@@ -132,6 +132,18 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert {r["doc_id"]: r["text"] for r in found} == expected
 
 
+def test_long_footers_go_beside_a_large_group_of_copies(spark):
+    """A three-line footer stands in unrelated texts and in many near copies of one text."""
+    footer = "\nall rights reserved\nwrite to us\nback to top"
+    made = [(i, prose(40), f"s{i}") for i in range(12)]
+    story = [prose(30) for _ in range(8)]
+    made += [(100 + i, "\n".join([*story, f"copy {i}"]), f"s{i % 12}") for i in range(200)]
+    found = boilerplate.remove_boilerplate(spark.createDataFrame(
+        [(i, t + footer, s) for i, t, s in made], "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {i: t for i, t, _ in made}
+    assert {r["n_removed_lines"] for r in found} == {3}
+
+
 def test_licences(spark):
     texts = ["Licensed under CC BY-NC 4.0. x", "This is LICENSED, under the Apache License version 2.0!", "cc, by cc by", None, "the license",
              "GNU General Public License"]
