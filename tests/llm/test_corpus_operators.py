@@ -208,12 +208,16 @@ def test_quality_statistics_and_outliers(spark):
 
 
 def test_mixing_stays_within_one_block_of_the_target(docs, rows):
-    parts = mixing.frame_parts({"a": 5.0, "b": 3.0, "c": 0.1}, 1000)
-    plan = mixing.plan_frame(parts)
-    assert sorted(s for slots in plan.values() for s in slots) == list(range(1000))
-    for k, slots in plan.items():
-        for t in range(1001):
-            assert abs(sum(s < t for s in slots) - t * parts[k] / 1000) < 1
+    for weights in ({"a": 5.0, "b": 3.0, "c": 0.1}, {"a": 9.5, "rare": 0.0019} | {f"s{i}": 0.25 for i in range(19)}):
+        total = sum(weights.values())
+        plan = mixing.plan_blocks(mixing.slots_per_block(weights), {k: int(20_000 * w / total) + 2 for k, w in weights.items()})
+        order = sorted((s, k) for k, slots in plan.items() for s in slots)[:20_000]
+        assert [s for s, _ in order] == list(range(20_000))
+        seen = Counter()
+        for s, k in order:
+            seen[k] += 1
+            assert s % 97 or all(abs(seen[k] - (s + 1) * w / total) < 1 + 1e-9 for k, w in weights.items())
+    assert mixing.plan_blocks(mixing.slots_per_block({"a": 1, "b": 0}), {"a": 2, "b": 2}) == {"a": [0, 1], "b": [2, 3]}
     assert mixing.mix_sources(docs, block_bytes=500).count() == len(rows)
 
 
