@@ -115,7 +115,7 @@ def _robust_moments(features: DataFrame, keys: list[str], share: float, steps: i
     return moments
 
 
-def judge_quality(docs: DataFrame, share: float = 0.75, steps: int = 2, cutoff: float = 30.0,
+def judge_quality(docs: DataFrame, share: float = 0.5, steps: int = 2, cutoff: float = 30.0,
                   min_group: int = 200) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``distance`` and ``kept`` to every row of ``docs``.
 

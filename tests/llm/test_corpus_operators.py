@@ -207,6 +207,15 @@ def test_quality_statistics_and_outliers(spark):
     assert found[902]["n_words"] == 0 and found[903]["n_symbols"] == 1
 
 
+def test_junk_does_not_hide_itself(spark):
+    """Two in five texts of a source have a symbol in every five characters; they are made up for the test."""
+    made = [(i, prose(60), "en", "s") for i in range(300)]
+    made += [(1000 + i, re.sub("(....)", r"\1#", prose(60)), "en", "s") for i in range(200)]
+    found = quality.judge_quality(spark.createDataFrame(made, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r["kept"] for r in found if r["doc_id"] >= 1000)
+    assert sum(r["kept"] for r in found if r["doc_id"] < 1000) >= 298
+
+
 def test_mixing_stays_within_one_block_of_the_target(docs, rows):
     for weights in ({"a": 5.0, "b": 3.0, "c": 0.1}, {"a": 9.5, "rare": 0.0019} | {f"s{i}": 0.25 for i in range(19)}):
         total = sum(weights.values())
