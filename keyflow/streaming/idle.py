@@ -4,8 +4,9 @@ Rows are buffered per key.  A window is emitted, its rows numbered by time,
 once the watermark has passed its end.  Because a watermark only moves with
 data, the last windows of a quiet key would stay open; a processing-time
 timeout flushes every buffered window of a key after it has been idle for
-``idle_ms``.  The end of the last flushed window is remembered so that
-stragglers for a window already emitted are dropped rather than emitted twice.
+``idle_ms``.  Only the watermark makes a row late: rows that reach a flushed
+window before the watermark has passed it are emitted too, numbered after those
+already out.  For that, the number of rows flushed is kept for each open window.
 Spark's watermark is already the minimum over all input partitions, so no
 cross-task exchange of clocks is needed.
 """
@@ -30,13 +31,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OUTPUT_SCHEMA = ("entity_id string, window_start timestamp, position int, seq bigint, "
                  "event_time string, name string, location string")
 STATE_SCHEMA = ("buffer array<struct<seq:bigint,t_ms:bigint,event_time:string,name:string,location:string>>, "
-                "flushed_end_ms bigint")
+                "flushed array<struct<start_ms:bigint,n:bigint>>")
 _FIELDS = ["seq", "t_ms", "event_time", "name", "location"]
 
 
-def _emit(entity: str, rows: pd.DataFrame, size_ms: int) -> pd.DataFrame:
+def _emit(entity: str, rows: pd.DataFrame, flushed: dict[int, int]) -> pd.DataFrame:
     rows = rows.sort_values(["_start", "t_ms", "seq"], kind="stable")
-    rows = rows.assign(position=rows.groupby("_start").cumcount() + 1)
+    rows = rows.assign(position=rows.groupby("_start").cumcount() + 1 + rows["_start"].map(lambda s: flushed.get(s, 0)))
     return pd.DataFrame({
         "entity_id": entity,
         "window_start": pd.to_datetime(rows["_start"], unit="ms", utc=True),
@@ -53,32 +54,33 @@ def make_processor(size_ms: int, idle_ms: int):
             buffer = pd.DataFrame([dict(zip(_FIELDS, r)) for r in (buffer_list or [])], columns=_FIELDS)
         else:
             buffer, flushed = pd.DataFrame(columns=_FIELDS), None
-        flushed = -(2 ** 62) if flushed is None else int(flushed)
+        flushed = {int(start): int(n) for start, n in flushed or []}
         if state.hasTimedOut:
             out = buffer
             if len(out):
                 out = out.assign(_start=out["t_ms"] - out["t_ms"] % size_ms)
-                flushed = max(flushed, int(out["_start"].max()) + size_ms)
-                yield _emit(entity, out, size_ms)
-            state.update(([], flushed))
+                yield _emit(entity, out, flushed)
+                for start, n in out["_start"].value_counts().items():
+                    flushed[int(start)] = flushed.get(int(start), 0) + int(n)
+            state.update(([], list(flushed.items())))
             return
         incoming = pd.concat(list(batches), ignore_index=True)[_FIELDS]
         watermark = state.getCurrentWatermarkMs()
         rows = pd.concat([buffer, incoming], ignore_index=True) if len(buffer) else incoming
         starts = rows["t_ms"] - rows["t_ms"] % size_ms
         ends = starts + size_ms
-        # New rows for windows already closed (by the watermark or a flush) are late.
+        # New rows for windows that the watermark has closed are late.
         is_new = pd.Series([False] * len(buffer) + [True] * len(incoming), index=rows.index)
-        late = is_new & ((ends <= watermark) | (ends <= flushed))
+        late = is_new & (ends <= watermark)
         rows, starts, ends = rows[~late], starts[~late], ends[~late]
         ready = ends <= watermark
         if ready.any():
             done = rows[ready].assign(_start=starts[ready])
-            flushed = max(flushed, int(ends[ready].max()))
-            yield _emit(entity, done, size_ms)
+            yield _emit(entity, done, flushed)
         keep = rows[~ready]
         state.update(([tuple(None if pd.isna(v) else v for v in r) for r in
-                       keep[_FIELDS].itertuples(index=False, name=None)], flushed))
+                       keep[_FIELDS].itertuples(index=False, name=None)],
+                      [(start, n) for start, n in flushed.items() if start + size_ms > watermark]))
         state.setTimeoutDuration(idle_ms)
 
     return process

@@ -126,6 +126,36 @@ def test_idle_flush_closes_quiet_windows(spark):
     assert 5 not in set(got.seq)
 
 
+def test_rows_after_an_idle_flush_are_late_by_the_watermark_only(spark):
+    root = tempfile.mkdtemp(prefix="idle-")
+    src, out, ck = (os.path.join(root, d) for d in ("src", "out", "ck"))
+    base = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+    schema = arrow_schema(_small("activities"))
+    rows = [{"seq": i, "entity_id": "a", "name": "n", "event_time": t, "location": "L", "arrived_at": base}
+            for i, t in enumerate(["20260302100430", "20260302100010", "20260302100440", "20260302100420"])]
+    write_chunks([pd.DataFrame(rows[:1])], src, schema)
+    q = jobs.start_idle_flush(read_folder(spark, src, spark.read.parquet(_small("activities")).schema), out, ck,
+                              idle_ms=1000, trigger="500 milliseconds")
+
+    def wait_for(n: int) -> list[tuple]:
+        deadline, got = time.time() + 40, []
+        while time.time() < deadline and len(got) < n and q.exception() is None:
+            time.sleep(0.5)
+            if os.path.isdir(os.path.join(out, "_spark_metadata")):
+                got = sorted((r.seq, r.position) for r in spark.read.schema("seq long, position int").parquet(out).collect())
+        return got
+
+    try:
+        assert wait_for(1) == [(0, 1)]
+        more = os.path.join(root, "more")
+        write_chunks([pd.DataFrame(rows[1:])], more, schema)
+        for name in os.listdir(more):
+            os.rename(os.path.join(more, name), os.path.join(src, "more-" + name))
+        assert wait_for(4) == [(0, 1), (1, 1), (2, 3), (3, 2)]
+    finally:
+        q.stop()
+
+
 def test_alert_log_is_ordered_per_person_and_bad_rows_set_aside(spark):
     import json
 
