@@ -1,9 +1,8 @@
 """Removal of repeated passages: every 50-byte string that an earlier document holds.
 
-Strings are put into buckets as in suffix-array construction by bucket-pointer
-refinement: the buckets of short strings are named first, and those of longer
-ones by the names of the buckets at a start and at a later offset (1, 2, 4, ...
-32, 50 bytes).  Names are hashes, so every task gives the same ones.
+Equal strings share a bucket, named by a polynomial hash of their bytes.  The
+hash of a longer string is put together from those of its parts (1, 2, 4, ...
+bytes), so nothing is sorted and every task gives the same names.
 
 Naming all strings of 50 bytes would move many times the text.  So each string
 is first represented by the least of the 20-byte buckets within it, of which
