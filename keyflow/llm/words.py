@@ -38,6 +38,8 @@ def _byte_table(separator) -> np.ndarray:
 
 
 LOWERED = _byte_table(lambda b: b == 32 or 9 <= b <= 13)
+# White space becomes a space and everything else stays.
+SPACED = np.where(LOWERED == 32, np.uint8(32), np.arange(256, dtype=np.uint8))
 ALPHANUMERIC = _byte_table(lambda b: not (48 <= b <= 57 or 97 <= b <= 122))
 
 
