@@ -19,7 +19,7 @@ CHECKIN_FIELDS = ("sfzhm", "rzsj", "lgbh")
 # Fields of an activity (alert) message: place, event time, id number, name.
 ACTIVITY_FIELDS = ("hddd", "hdfssj", "sfzhm", "xm")
 
-_CORRUPT = "_corrupt_record"
+_MARK = "_after"
 
 
 def decode_object(text: Column | str, fields: tuple[str, ...]) -> Column:
@@ -32,14 +32,15 @@ def decode_object(text: Column | str, fields: tuple[str, ...]) -> Column:
     than an object.
     """
     text = F.col(text) if isinstance(text, str) else text
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **strict})
-    # Between brackets, text after the object makes the whole invalid or a second element.
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)) == 1
-    valid = text.isNotNull() & alone & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.struct(*[F.when(valid, parsed[f]).alias(f) for f in fields],
+    # The object is parsed as an array's first element.  A second one holds a hash of the text, so that
+    # nothing in the text can close the array or stand beside the object unnoticed.
+    mark = F.xxhash64(text).cast("string")
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, _MARK)]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":"'), mark, F.lit('"}]')), schema,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    first = F.get(parsed, F.lit(0))
+    valid = (F.size(parsed) == 2) & first.isNotNull() & (F.get(parsed, F.lit(1))[_MARK] == mark)
+    return F.struct(*[F.when(valid, first[f]).alias(f) for f in fields],
                     F.coalesce(valid, F.lit(False)).alias("valid"))
 
 

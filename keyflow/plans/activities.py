@@ -141,11 +141,14 @@ def sorted_in_windows(activities: DataFrame, size_seconds: int = 120) -> DataFra
 
 
 def ordered_alerts(activities: DataFrame, size_seconds: int = 120, delay_seconds: int = 600) -> DataFrame:
-    """Rows re-emitted per entity and window in time order, late rows dropped."""
-    recs = timed_records(activities, ("entity_id", "event_time", "name", "location"), require_entity=True)
+    """Rows re-emitted per entity and window in time order, late rows dropped.
+
+    Rows without an entity move the watermark like all others, and are left out then.
+    """
+    recs = timed_records(activities, ("entity_id", "event_time", "name", "location"))
     recs = with_prior_max(recs, ARRIVAL, "t", bound=activities).withColumn(
         "window_start", window_start("t", size_seconds))
-    kept = recs.where(~is_late(window_end("window_start", size_seconds), F.col("prior_max"), delay_seconds))
+    kept = recs.where(F.col("entity_id").isNotNull() & ~is_late(window_end("window_start", size_seconds), F.col("prior_max"), delay_seconds))
     largest = largest_group(entity_window_bound(activities, size_seconds), ["entity_id", "window_start"])
     numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", "seq"],
                                 bound=largest, most=copies_bound(activities, ["seq"], largest))
@@ -413,10 +416,10 @@ ORDERED_ALERTS_SQL = f"""
 WITH timed AS (SELECT *, {_t('event_time')} AS t FROM activities),
 valid AS (
   SELECT *, max(t) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
-  FROM timed WHERE t IS NOT NULL AND entity_id IS NOT NULL),
+  FROM timed WHERE t IS NOT NULL),
 kept AS (
   SELECT *, {_ws('t', 120)} AS window_start FROM valid
-  WHERE NOT coalesce({_ws('t', 120)} + INTERVAL 120 SECOND <= pm - INTERVAL 600 SECOND, false))
+  WHERE entity_id IS NOT NULL AND NOT coalesce({_ws('t', 120)} + INTERVAL 120 SECOND <= pm - INTERVAL 600 SECOND, false))
 SELECT entity_id, window_start,
        row_number() OVER (PARTITION BY entity_id, window_start ORDER BY t, seq)::INTEGER AS position,
        seq, event_time, name, location

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.json_codec import CHECKIN_FIELDS, activity_json, decode_object
@@ -32,12 +32,12 @@ CHECKIN_TOPIC_PATTERN = "checkins-[0-9]+"
 DEFAULT_REPLAY_FROM = dt.datetime(2026, 3, 2, 11, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def decode_checkins(log: DataFrame) -> DataFrame:
-    """Every log row with its decoded fields and a ``valid`` flag."""
+def decode_checkins(log: DataFrame, *more: Column) -> DataFrame:
+    """Every log row with its decoded fields, a ``valid`` flag and what ``more`` adds."""
     d = decode_object(as_text("value"), CHECKIN_FIELDS)
     return log.select(*RECORD, "timestamp", d["sfzhm"].alias("entity_id"),
                       d["rzsj"].alias("event_time"), d["lgbh"].alias("location"),
-                      d["valid"].alias("valid"))
+                      d["valid"].alias("valid"), *more)
 
 
 def checkins(log: DataFrame) -> DataFrame:
@@ -112,10 +112,12 @@ def ordered_matches(matches: DataFrame, size_seconds: int = 120, delay_seconds:
 
 def validate_checkins(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split records into clean typed check-ins and quarantined rows with a reason."""
-    d = decode_checkins(log)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(as_text("value")), "$.sfzhm", "variant"))
+    d = decode_checkins(log, kind.alias("kind"))
     t = parse_compact_time("event_time")
     reason = (F.when(~F.col("valid"), "not a JSON object")
                .when(F.col("entity_id").isNull(), "missing sfzhm")
+               .when(F.col("kind") != "STRING", "sfzhm is not text")
                .when(t.isNull(), "invalid rzsj"))
     tagged = d.withColumn("checkin_time", t).withColumn("reason", reason)
     valid = tagged.where(F.col("reason").isNull()).select(
@@ -210,7 +212,7 @@ decoded AS (
   SELECT *, CASE WHEN json_valid(v) THEN v END AS jv FROM raw),
 cs AS (
   SELECT topic, "partition", "offset", "timestamp",
-         coalesce(json_type(jv) = 'OBJECT', false) AS valid,
+         coalesce(json_type(jv) = 'OBJECT', false) AS valid, json_type(jv, '$.sfzhm') AS id_type,
          CASE WHEN json_type(jv) = 'OBJECT' THEN json_extract_string(jv, '$.sfzhm') END AS entity_id,
          CASE WHEN json_type(jv) = 'OBJECT' THEN json_extract_string(jv, '$.rzsj') END AS event_time,
          CASE WHEN json_type(jv) = 'OBJECT' THEN json_extract_string(jv, '$.lgbh') END AS location
@@ -251,7 +253,7 @@ CHECKIN_INGEST_SQL = f"""
 WITH {_DECODED}
 SELECT DISTINCT topic, "partition", "offset", entity_id, {_T} AS checkin_time, location AS hotel,
        "timestamp" AS received_at
-FROM cs WHERE valid AND entity_id IS NOT NULL AND {_T} IS NOT NULL
+FROM cs WHERE valid AND id_type = 'VARCHAR' AND {_T} IS NOT NULL
 """
 
 _ALERT = """CASE WHEN location IS NULL AND event_time IS NULL THEN '{"sfzhm":' || to_json(entity_id) || '}'

@@ -10,13 +10,14 @@ from keyflow.operators.prefix import running_aggregate
 from keyflow.sources.tables import load
 
 
-def split_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+def split_lines(lines: DataFrame, strict: bool = False, empty_end: bool = True) -> DataFrame:
     """Fields of each line split at single spaces: name, entity_id, event_time, event_ts, valid.
 
     A line with fewer than three fields is not valid and its fields are null.
+    Without ``empty_end``, empty fields at the end of a line don't count.
     In strict mode the job fails at the first short line or bad time instead.
     """
-    fields = F.split("line", " ", -1)
+    fields = F.split(F.col("line") if empty_end else F.rtrim("line"), " ", -1)
     valid = F.size(fields) >= 3
     out = lines.select("line_no", "received_at", fields.alias("_f"), valid.alias("valid"))
     out = out.select("line_no", "received_at", "valid",
@@ -41,7 +42,7 @@ def histories(lines: DataFrame) -> DataFrame:
 
 def decode_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed lines split into fields, with a strictly parsed time and a validity flag."""
-    return split_lines(load(spark, folder, "activity_lines")).select(
+    return split_lines(load(spark, folder, "activity_lines"), empty_end=False).select(
         "line_no", "name", "entity_id", "event_time", "event_ts", "valid")
 
 
@@ -55,7 +56,7 @@ _T = ("CASE WHEN regexp_full_match(event_time, '[0-9]{14}') AND "
       "THEN timezone('UTC', try_strptime(event_time, '%Y%m%d%H%M%S')) END")
 
 SPLIT_LINES_SQL = f"""
-WITH s AS (SELECT line_no, string_split(line, ' ') AS f FROM activity_lines),
+WITH s AS (SELECT line_no, string_split(rtrim(line, ' '), ' ') AS f FROM activity_lines),
 v AS (
   SELECT line_no, len(f) >= 3 AS valid,
          CASE WHEN len(f) >= 3 THEN f[1] END AS name, CASE WHEN len(f) >= 3 THEN f[2] END AS entity_id,
