@@ -15,11 +15,12 @@ from keyflow.functions.json_codec import CHECKIN_FIELDS, activity_json, decode_o
 from keyflow.functions.times import parse_compact_time
 from keyflow.operators.copies import COPIES, collapse_copies, expand_copies, most_copies
 from keyflow.operators.joins import keep_keys
-from keyflow.operators.lateness import is_late, window_end, window_start, with_prior_max
+from keyflow.operators.lateness import is_late, seconds, window_end, window_start, with_prior_max
 from keyflow.operators.prefix import running_aggregate
 from keyflow.operators.ranking import top_n
 from keyflow.operators.running import running_position
-from keyflow.operators.windows import end_millis, window_count
+from keyflow.operators.windows import end_millis, window_aggregate, window_count
+from keyflow.session import materialize
 from keyflow.sources.log import as_text, replay, scan_topics
 from keyflow.sources.tables import load, load_spread
 
@@ -110,6 +111,65 @@ def ordered_matches(matches: DataFrame, size_seconds: int = 120, delay_seconds:
                            "listed_seq", "event_time", "location")
 
 
+def window_releases(alerts: DataFrame, size_seconds: int = 120, delay_seconds: int = 600, idle_seconds: int = 180) -> DataFrame:
+    """Per event-time window, when a live run would have released its alerts, and why.
+
+    One clock serves all persons.  It trails the greatest event time by ``delay_seconds``, and jumps to the end of the
+    latest window once no alert has come for ``idle_seconds``; it never goes back.  Alerts whose window it
+    had reached before they came are late.
+    """
+    order = ["timestamp", *RECORD, "listed_seq"]
+    timed = alerts.withColumn("t", parse_compact_time("event_time")).where("t is not null")
+    recs = materialize(collapse_copies(timed.select(*order, "t"), order))
+    n = recs.count()
+    recs = with_prior_max(recs, order, "t", bound=n)
+    recs = running_aggregate(recs, [], order, F.col("timestamp"), "max", "prior_at", inclusive=False, bound=n)
+    end_of = lambda t: window_end(window_start(t, size_seconds), size_seconds)
+    silent = F.col("timestamp") > F.col("prior_at") + seconds(idle_seconds)
+    recs = recs.withColumn("jump", F.when(silent, end_of(F.col("prior_max"))))
+    recs = materialize(running_aggregate(recs, [], order, F.col("jump"), "max", "jumped", bound=n))
+    late = F.coalesce(end_of(F.col("t")) <= F.greatest(F.col("prior_max") - seconds(delay_seconds), F.col("jumped")), F.lit(False))
+    windows = recs.groupBy(window_start("t", size_seconds).alias("window_start")).agg(
+        F.sum(F.when(late, 0).otherwise(F.col(COPIES))).alias("alerts"), F.sum(F.when(late, F.col(COPIES)).otherwise(0)).alias("late"))
+    # Every move of the clock, as the number of the last window that it closed.
+    closed = lambda mark: F.floor(F.unix_micros(mark) / (size_seconds * 1_000_000))
+    moves = recs.select("timestamp", closed(F.greatest("prior_max", "t") - seconds(delay_seconds)), F.lit("progress")).union(
+        recs.where("jump is not null").select(F.col("prior_at") + seconds(idle_seconds), closed(F.col("jump")), F.lit("idle"))).union(
+        recs.agg(F.max("timestamp").alias("at"), F.max("t").alias("t")).where("t is not null").select(
+            F.col("at") + seconds(idle_seconds), closed(end_of(F.col("t"))), F.lit("idle")))
+    moves = moves.toDF("at", "closed", "cause").groupBy("closed").agg(F.min(F.struct("at", "cause")).alias("m"))
+    # From the latest window back, the earliest move so far is the one that closed a window.
+    events = moves.select((-F.col("closed")).alias("place"), F.lit(0).alias("side"),
+                          F.struct((-F.unix_micros("m.at")).alias("at"), "m.cause").alias("m"), F.lit(None).cast("timestamp").alias("window_start"),
+                          F.lit(None).cast("long").alias("alerts"), F.lit(None).cast("long").alias("late"))
+    asked = windows.select((-closed(window_end("window_start", size_seconds))).alias("place"), F.lit(1).alias("side"),
+                           F.lit(None).cast("struct<at: bigint, cause: string>").alias("m"), "window_start", "alerts", "late")
+    found = running_aggregate(events.unionByName(asked), [], ["place", "side"], F.col("m"), "max", "first", bound=4 * n + 1).where("side = 1")
+    released = F.col("alerts") > 0
+    return found.select("window_start", "alerts", "late", F.when(released, F.timestamp_micros(-F.col("first.at"))).alias("released_at"),
+                        F.when(released, F.col("first.cause")).alias("cause"))
+
+
+def timed_pairs(cs: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Check-ins with every entry of their person, at the time by which both had come: ``paired_at``."""
+    entries = watchlist.select(F.col("entity_id").alias("_wid"), "listed_at", "listed_seq", "name")
+    pairs = cs.join(entries, F.col("entity_id") == F.col("_wid")).drop("_wid")
+    return pairs.withColumn("paired_at", F.greatest("listed_at", "timestamp"))
+
+
+def match_report(pairs: DataFrame, size: str = "5 seconds") -> DataFrame:
+    """Per person and window: the pairs, the name on the latest entry among them, and what orders that entry."""
+    return window_aggregate(pairs, ["entity_id"], "paired_at", size, None, [
+        F.max(F.struct("listed_at", "listed_seq", "name")).alias("entry"), F.count(F.lit(1)).alias("count")])
+
+
+def named_report(report: DataFrame) -> DataFrame:
+    """Reports added up, so that parts of a window count together, with ``id:count`` lines."""
+    whole = report.groupBy("entity_id", "window_start", "window_end").agg(F.max("entry").alias("entry"), F.sum("count").alias("count"))
+    return whole.select("entity_id", "window_start", "window_end", F.col("entry.name").alias("name"), "count",
+                        F.concat("entity_id", F.lit(":"), F.col("count").cast("string")).alias("line"))
+
+
 def validate_checkins(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split records into clean typed check-ins and quarantined rows with a reason."""
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(as_text("value")), "$.sfzhm", "variant"))
@@ -187,6 +247,16 @@ def cogroup_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots(_log(spark, folder), load(spark, folder, "watchlist"))
 
 
+def alert_release(spark: SparkSession, folder: str) -> DataFrame:
+    """When each window of watchlist alerts is released, and whether time moved on or the input fell silent."""
+    return window_releases(match_watchlist(_log(spark, folder), load(spark, folder, "watchlist")))
+
+
+def watched_checkin_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of each listed person per 5 s window, with the person's name."""
+    return named_report(match_report(timed_pairs(checkins(_log(spark, folder)), load(spark, folder, "watchlist"))))
+
+
 def hot_hotels(spark: SparkSession, folder: str) -> DataFrame:
     """Every 5 s, the three hotels with most check-ins in the last 30 s."""
     cs = checkins(_log(spark, folder)).where(F.col("location").isNotNull())
@@ -326,3 +396,41 @@ SELECT entity_id, window_start,
        topic, "partition", "offset", listed_seq, event_time, location
 FROM kept
 """
+
+WATCHED_REPORT_SQL = f"""
+WITH {_DECODED},
+p AS (
+  SELECT c.entity_id, w.name, w.listed_at, w.listed_seq, epoch_us(greatest(w.listed_at, c."timestamp")) // 5000000 * 5 AS ws
+  FROM cs c JOIN watchlist w ON w.entity_id = c.entity_id WHERE c.valid),
+g AS (
+  SELECT entity_id, ws, first(name ORDER BY listed_at DESC, listed_seq DESC) AS name, count(*)::BIGINT AS count
+  FROM p GROUP BY entity_id, ws)
+SELECT entity_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 5) AS window_end, name, count,
+       entity_id || ':' || count AS line
+FROM g
+"""
+
+WINDOW_RELEASES_SQL = f"""
+WITH {_DECODED},
+m AS (
+  SELECT c."timestamp" AS came, {_T.replace('event_time', 'c.event_time')} AS t, c.topic, c."partition", c."offset", w.listed_seq
+  FROM cs c JOIN watchlist w ON w.entity_id = c.entity_id AND w.listed_at < c."timestamp" WHERE c.valid),
+a AS (
+  SELECT epoch_us(came) AS came, epoch_us(t) AS t, (epoch_us(t) // 120000000 + 1) * 120000000 AS e,
+         row_number() OVER (ORDER BY came, topic, "partition", "offset", listed_seq) AS i
+  FROM m WHERE t IS NOT NULL),
+b AS (
+  SELECT *, max(t) OVER (ORDER BY i) AS top, lead(came) OVER (ORDER BY i) AS next_at FROM a),
+moves AS (
+  SELECT i, came, top - 600000000 AS mark, 'progress' AS cause FROM b
+  UNION ALL
+  SELECT i, came + 180000000, (top // 120000000 + 1) * 120000000, 'idle' FROM b WHERE next_at IS NULL OR next_at - came > 180000000),
+w AS (
+  SELECT b.*, coalesce(e <= max(mark) OVER (ORDER BY i RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
+  FROM b LEFT JOIN (SELECT i, max(mark) AS mark FROM moves GROUP BY i) USING (i)),
+g AS (SELECT e, count(*) FILTER (WHERE NOT late) AS alerts, count(*) FILTER (WHERE late) AS late FROM w GROUP BY e),
+r AS (SELECT g.e, min(came) AS came, arg_min(cause, came) AS cause FROM g JOIN moves ON mark >= g.e GROUP BY g.e)
+SELECT to_timestamp(e // 1000000 - 120) AS window_start, alerts, late,
+       CASE WHEN alerts > 0 THEN make_timestamptz(came) END AS released_at, CASE WHEN alerts > 0 THEN cause END AS cause
+FROM g JOIN r USING (e)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.prefix import running_aggregate
+from keyflow.operators.runs import label_runs
 from keyflow.sources.tables import load
 
 SERIES = ["group_id", "topic", "partition"]
@@ -64,6 +65,57 @@ def throughput(metrics: DataFrame, size: str = "60 seconds", slide: str = "5 sec
                             F.col("w.end").alias("window_end"), "total", "lag")
 
 
+def delays(samples: DataFrame, size_seconds: int = 60, slide_seconds: int = 5) -> DataFrame:
+    """Per group, topic and sliding window: the greatest age of a consumer's oldest unread record.
+
+    A record is known to exist since the earliest sample, of any group, whose end offset lies
+    behind it.  Samples and end offsets of a partition are put in one falling order of offsets, where a running
+    minimum of times answers all of them at once, without pairing samples.
+    """
+    s = distinct_samples(samples)
+    late = s.where("current_offset < end_offset")
+    ends = s.groupBy("topic", "partition", "end_offset").agg(F.min(F.unix_micros("sampled_at")).alias("us"))
+    # At equal offsets the samples come first: a record they wait for lies beyond their position.
+    events = late.select("topic", "partition", (-F.col("current_offset")).alias("place"), "sample_seq", "group_id", "sampled_at",
+                         F.lit(None).cast("long").alias("us")).unionByName(
+        ends.select("topic", "partition", (-F.col("end_offset")).alias("place"), F.lit(2**63 - 1).alias("sample_seq"),
+                    F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("timestamp").alias("sampled_at"), "us"))
+    twice = samples.select("topic", "partition").unionByName(samples.select("topic", "partition"))
+    known = running_aggregate(events, ["topic", "partition"], ["place", "sample_seq"], -F.col("us"), "max", "since", bound=twice)
+    unread = known.where("us is null").select("sample_seq", (F.unix_micros("sampled_at") + F.col("since")).alias("age"))
+    aged = s.select("sample_seq", *SERIES, "sampled_at").join(unread, "sample_seq", "left")
+    # The greatest delay of each slice of time first, then of the windows that hold it.
+    worst = F.struct(F.floor(F.coalesce("age", F.lit(0)) / 1000).alias("delay_ms"), (-F.col("partition")).alias("partition"))
+    slices = aged.groupBy("group_id", "topic", F.floor(F.unix_micros("sampled_at") / (slide_seconds * 1_000_000)).alias("slice")).agg(
+        F.max(worst).alias("worst"))
+    starts = F.sequence(F.col("slice") - (size_seconds // slide_seconds - 1), F.col("slice"))
+    windows = slices.withColumn("start", F.explode(F.transform(starts, lambda k: k * slide_seconds))).groupBy(
+        "group_id", "topic", "start").agg(F.max("worst").alias("worst"))
+    return windows.select("group_id", "topic", F.timestamp_seconds("start").alias("window_start"),
+                          F.timestamp_seconds(F.col("start") + size_seconds).alias("window_end"),
+                          "worst.delay_ms", (-F.col("worst.partition")).alias("partition"))
+
+
+def incidents(samples: DataFrame) -> DataFrame:
+    """Stalls (same position over several samples, with records left to read) and rewinds (position fell) of each series."""
+    s = distinct_samples(samples).select(*SERIES, "sample_seq", "sampled_at", "current_offset", "end_offset")
+    unread = lambda end, current: F.col(end) > F.col(current)
+    stands = (F.col("current_offset") == F.col("previous.current_offset")) & unread("end_offset", "current_offset") & unread(
+        "previous.end_offset", "previous.current_offset")
+    rows = label_runs(s, SERIES, ["sample_seq"], ["sampled_at", "current_offset", "end_offset"], stands, bound=samples.select(*SERIES))
+    last = F.max(F.struct("sample_seq", "sampled_at", (F.col("end_offset") - F.col("current_offset")).alias("records")))
+    stalls = rows.groupBy(*SERIES, "run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("sample_seq", "sampled_at")).alias("first"),
+                                              last.alias("last")).where("n > 1")
+    rewinds = rows.where("current_offset < previous.current_offset")
+    return stalls.select(
+        *SERIES, F.lit("stall").alias("kind"), F.col("first.sample_seq").alias("first_seq"), F.col("last.sample_seq").alias("last_seq"),
+        F.col("first.sampled_at").alias("started_at"), F.col("last.sampled_at").alias("ended_at"), "last.records").unionByName(
+        rewinds.select(*SERIES, F.lit("rewind").alias("kind"), F.col("previous.sample_seq").alias("first_seq"),
+                       F.col("sample_seq").alias("last_seq"), F.col("previous.sampled_at").alias("started_at"),
+                       F.col("sampled_at").alias("ended_at"),
+                       (F.col("previous.current_offset") - F.col("current_offset")).alias("records")))
+
+
 def metric_messages(metrics: DataFrame) -> DataFrame:
     """Per-partition metrics as JSON messages keyed ``topic-partition``."""
     value = F.to_json(F.struct(
@@ -110,6 +162,16 @@ def total_lag(spark: SparkSession, folder: str) -> DataFrame:
     return backlog(_samples(spark, folder))
 
 
+def consumer_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How far behind in time each group runs per topic, 60 s windows every 5 s."""
+    return delays(_samples(spark, folder))
+
+
+def consumer_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """When a consumer stood still with records left to read, or jumped back."""
+    return incidents(_samples(spark, folder))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 _PROGRESS = """d AS (
@@ -148,3 +210,33 @@ WITH l AS (
   FROM offset_samples GROUP BY ALL)
 SELECT group_id, topic, count(*)::BIGINT AS partitions, sum(lag)::BIGINT AS lag FROM l GROUP BY ALL
 """
+
+OLDEST_UNREAD_SQL = """
+WITH d AS (SELECT DISTINCT ON (sample_seq) * FROM offset_samples ORDER BY sample_seq),
+a AS (
+  SELECT group_id, topic, "partition", sampled_at,
+         CASE WHEN current_offset >= end_offset THEN 0 ELSE (epoch_us(sampled_at) - (
+           SELECT min(epoch_us(e.sampled_at)) FROM d e
+           WHERE e.topic = d.topic AND e."partition" = d."partition" AND e.end_offset > d.current_offset)) // 1000 END AS ms
+  FROM d),
+w AS (SELECT *, (epoch_us(sampled_at) // 5000000 - k) * 5 AS ws FROM a, range(0, 12) r(k))
+SELECT group_id, topic, to_timestamp(ws) AS window_start, to_timestamp(ws + 60) AS window_end,
+       max(ms)::BIGINT AS delay_ms, arg_max("partition", (ms, -"partition"))::INTEGER AS "partition"
+FROM w GROUP BY group_id, topic, ws
+"""
+
+STALLS_AND_REWINDS_SQL = """
+WITH d AS (SELECT DISTINCT ON (sample_seq) * FROM offset_samples ORDER BY sample_seq),
+p AS (
+  SELECT *, lag(current_offset) OVER s AS pc, lag(end_offset) OVER s AS pe, lag(sample_seq) OVER s AS ps, lag(sampled_at) OVER s AS pt
+  FROM d WINDOW s AS (PARTITION BY group_id, topic, "partition" ORDER BY sample_seq)),
+r AS (
+  SELECT *, count(*) FILTER (WHERE NOT coalesce(pc = current_offset AND pe > pc AND end_offset > current_offset, false)) OVER (
+    PARTITION BY group_id, topic, "partition" ORDER BY sample_seq) AS run FROM p)
+SELECT group_id, topic, "partition", 'stall' AS kind, min(sample_seq) AS first_seq, max(sample_seq) AS last_seq,
+       arg_min(sampled_at, sample_seq) AS started_at, arg_max(sampled_at, sample_seq) AS ended_at,
+       arg_max(end_offset - current_offset, sample_seq) AS records
+FROM r GROUP BY group_id, topic, "partition", run HAVING count(*) > 1
+UNION ALL
+SELECT group_id, topic, "partition", 'rewind', ps, sample_seq, pt, sampled_at, pc - current_offset FROM p WHERE current_offset < pc
+"""

@@ -18,7 +18,9 @@ from keyflow.functions.text import (explode_tokens, literal_tokens, normalized_t
 from keyflow.operators.copies import COPIES, collapse_copies, most_copies
 from keyflow.operators.ranking import ranked_array, top_n
 from keyflow.operators.running import running_position
+from keyflow.operators.runs import label_runs
 from keyflow.operators.windows import end_millis, window_count
+from keyflow.session import materialize
 from keyflow.sources.tables import load, load_spread
 
 # ---------------------------------------------------------------- operators
@@ -53,6 +55,21 @@ def trending_words(sentences: DataFrame, size: str = "30 seconds", slide: str =
     return ranked.select("window_end", F.col("rank").cast("int"), "word", "count")
 
 
+def episodes(ranked: DataFrame, slide_ms: int = 5000) -> DataFrame:
+    """Unbroken stays of a word on consecutive leaderboards, with its best rank and first peak.
+
+    ``ranked`` is read more than once, so pass a stored table.
+    """
+    stays = F.col("window_end") - F.col("previous.window_end") == slide_ms
+    rows = label_runs(ranked, ["word"], ["window_end"], [], stays)
+    peak = F.max(F.struct("count", (-F.col("window_end")).alias("at")))
+    return rows.groupBy("word", "run").agg(
+        F.min("window_end").alias("first_end"), F.max("window_end").alias("last_end"), F.count(F.lit(1)).alias("windows"),
+        F.min("rank").alias("best_rank"), peak.alias("peak")).select(
+        "word", "first_end", "last_end", "windows", "best_rank", F.col("peak.count").alias("peak_count"),
+        (-F.col("peak.at")).alias("peak_end"))
+
+
 def leaderboard_messages(ranked: DataFrame) -> DataFrame:
     """One message per window: key = window end (ms) as text, value = JSON array.
 
@@ -160,6 +177,11 @@ def hot_words(spark: SparkSession, folder: str) -> DataFrame:
     return trending_words(load_spread(spark, folder, "sentences"))
 
 
+def trending_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """What trended and for how long: each unbroken stay of a word among the top 3."""
+    return episodes(materialize(hot_words(spark, folder)))
+
+
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per token, the running total of its word so far in arrival order."""
     return running_token_counts(load_spread(spark, folder, "sentences"))
@@ -233,6 +255,14 @@ ranked AS (
 SELECT window_end, rank::INTEGER AS rank, word, count FROM ranked WHERE rank <= 3
 """
 
+TRENDING_EPISODES_SQL = f"""
+WITH top AS ({TOP_WORDS_PER_WINDOW_SQL}),
+r AS (SELECT *, window_end - 5000 * row_number() OVER (PARTITION BY word ORDER BY window_end) AS run FROM top)
+SELECT word, min(window_end) AS first_end, max(window_end) AS last_end, count(*)::BIGINT AS windows, min(rank) AS best_rank,
+       max(count) AS peak_count, arg_min(window_end, (-count, window_end)) AS peak_end
+FROM r GROUP BY word, run
+"""
+
 LITERAL_TOKENS_SQL = f"""
 WITH t AS (SELECT msg_id, {_LITERAL_TOKENS} AS toks FROM sentences)
 SELECT msg_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS token FROM t
