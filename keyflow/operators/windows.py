@@ -23,6 +23,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.prefix import running_aggregate
+
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
@@ -110,6 +112,21 @@ def session_aggregate(df: DataFrame, keys: list, time_col: str, gap: str,
                           F.col("s.end").alias("session_end"), *names[len(keys):])
 
 
+def merge_sessions(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Sessions with ``count`` that were found in separate parts of the input, put together where they touch.
+
+    A part may also bridge two sessions.  The running end of a key's sessions tells where a new one
+    begins; keys with very many sessions are split.
+    """
+    starts = parts.groupBy(*keys, "session_start").agg(F.max("session_end").alias("session_end"), F.sum("count").alias("count"))
+    bound = parts.select(*keys)
+    reached = running_aggregate(starts, keys, ["session_start"], F.col("session_end"), "max", "_reached", inclusive=False, bound=bound)
+    first = F.when(F.coalesce(F.col("session_start") > F.col("_reached"), F.lit(True)), F.col("session_start"))
+    labelled = running_aggregate(reached, keys, ["session_start"], first, "max", "_session", bound=bound)
+    return labelled.groupBy(*keys, "_session").agg(F.max("session_end").alias("session_end"), F.sum("count").alias("count")).select(
+        *keys, F.col("_session").alias("session_start"), "session_end", "count")
+
+
 def end_millis(col: Column | str) -> Column:
     """A window end as epoch milliseconds."""
     return F.unix_millis(F.col(col) if isinstance(col, str) else col)

@@ -50,15 +50,19 @@ def alert_message(df: DataFrame) -> DataFrame:
     return df.withColumn("alert", activity_json(F.col("location"), F.col("event_time"), F.col("entity_id")))
 
 
-def match_watchlist(log: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Each check-in paired with every entry of its id listed strictly before it."""
+def pair_listed_before(cs: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each decoded check-in paired with every entry of its id listed strictly before it."""
     entries = watchlist.select(F.col("entity_id").alias("_wid"), "listed_at", "listed_seq")
-    cs = checkins(log).where(F.col("entity_id").isNotNull())
     pairs = cs.join(entries, (F.col("entity_id") == F.col("_wid"))
                     & (F.col("listed_at") < F.col("timestamp")))
     return pairs.select(*RECORD, "timestamp", "listed_seq", "entity_id", "event_time", "location")
 
 
+def match_watchlist(log: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """:func:`pair_listed_before` on the log's check-ins."""
+    return pair_listed_before(checkins(log).where(F.col("entity_id").isNotNull()), watchlist)
+
+
 def enrich(log: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each check-in paired with every entry of its id, whatever the times, with the name."""
     entries = watchlist.select(F.col("entity_id").alias("_wid"), "listed_seq", "name")

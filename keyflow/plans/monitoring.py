@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.prefix import running_aggregate
 from keyflow.operators.runs import label_runs
+from keyflow.operators.windows import window_aggregate
 from keyflow.sources.tables import load
 
 SERIES = ["group_id", "topic", "partition"]
@@ -49,20 +50,27 @@ def backlog(samples: DataFrame) -> DataFrame:
         F.sum((F.col("end_offset") - F.col("current_offset")).cast("long")).alias("lag"))
 
 
+def partition_throughput(metrics: DataFrame, size: str = "60 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Per series and sliding window: records processed and the last metric's backlog; parts of a window can be added up."""
+    return window_aggregate(metrics, SERIES, "sampled_at", size, slide, [
+        F.sum("process").alias("total"), F.max(F.struct("sample_seq", "lag")).alias("last")])
+
+
+def topic_throughput(parts: DataFrame) -> DataFrame:
+    """Per group, topic and window: processed records, and the backlog summed over partitions."""
+    window = ["window_start", "window_end"]
+    whole = parts.groupBy(*SERIES, *window).agg(F.sum("total").alias("total"), F.max("last").alias("last"))
+    return whole.groupBy("group_id", "topic", *window).agg(
+        F.sum("total").cast("long").alias("total"), F.sum("last.lag").cast("long").alias("lag"))
+
+
 def throughput(metrics: DataFrame, size: str = "60 seconds", slide: str = "5 seconds") -> DataFrame:
     """Per group, topic and sliding window: processed records and backlog.
 
     The backlog sums, over partitions, the lag of each partition's last metric
     in the window.  Both steps are partial aggregates.
     """
-    # The window struct stays the grouping key of both steps: on a stream it carries
-    # the watermark from the first aggregation to the second.
-    per_partition = metrics.groupBy(*SERIES, F.window("sampled_at", size, slide).alias("w")).agg(
-        F.sum("process").alias("_p"), F.max_by("lag", "sample_seq").alias("_l"))
-    per_topic = per_partition.groupBy("group_id", "topic", "w").agg(
-        F.sum("_p").cast("long").alias("total"), F.sum("_l").cast("long").alias("lag"))
-    return per_topic.select("group_id", "topic", F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "total", "lag")
+    return topic_throughput(partition_throughput(metrics, size, slide))
 
 
 def delays(samples: DataFrame, size_seconds: int = 60, slide_seconds: int = 5) -> DataFrame:

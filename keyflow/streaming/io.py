@@ -76,6 +76,6 @@ def write_kafka(df: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
-def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Everything a batch-id sink has written, with a ``batch_id`` column."""
-    return spark.read.format(fmt).load(root)
+def kafka_publisher(servers: str, topic: str):
+    """Publish the ``key`` and ``value`` of each batch to a topic; a batch that runs again after a failure is sent again."""
+    return lambda rows, batch_id: write_kafka(rows, servers, topic)

@@ -20,14 +20,16 @@ from keyflow.functions.text import literal_tokens
 from keyflow.functions.times import parse_compact_time
 from keyflow.operators.joins import keep_keys
 from keyflow.operators.ranking import top_n
-from keyflow.operators.windows import window_aggregate, window_count
+from keyflow.operators.windows import merge_sessions, session_aggregate, window_aggregate, window_count
 from keyflow.plans import activities as activity_jobs
 from keyflow.plans import checkins as checkin_jobs
 from keyflow.plans import words as word_jobs
-from keyflow.sources.log import to_log_records
+from keyflow.sources.log import as_text, to_log_records
 from keyflow.sources.tables import load
 from keyflow.streaming.idle import ordered_with_idle_flush
 from keyflow.streaming.io import not_yet_written, write_batch
+from keyflow.streaming.stored import (Publisher, message_key, start_corrected, start_matching, start_parts, stored_before,
+                                      to_log)
 
 # ------------------------------------------------------------ batch forms
 
@@ -55,12 +57,6 @@ def idle_flush(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def windowed_counts(stream: DataFrame, keys: list[str], time_col: str, size: str,
-                    slide: str | None = None, delay: str = "0 seconds") -> DataFrame:
-    """Append-mode windowed counts: a window is emitted once the watermark passes its end."""
-    return window_count(stream.withWatermark(time_col, delay), keys, time_col, size, slide)
-
-
 def _start_ingest(stream: DataFrame, keys: list[str], received: str, validate, out_root: str, quarantine_root: str,
                   checkpoint: str, trigger: str) -> StreamingQuery:
     """Write each record once, however late it is first delivered and however often it comes again.
@@ -114,53 +110,45 @@ def final_word_totals(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_leaderboard(items: DataFrame, time_col: str, item: str, log_root: str, checkpoint: str,
-                      delay: str = "2 seconds", size: str = "30 seconds", slide: str = "5 seconds",
+                      size: str = "30 seconds", slide: str = "5 seconds",
                       n: int = 3, topic: str = "leaderboard", trigger: str | None = None) -> StreamingQuery:
-    """Top ``n`` items per sliding window, one leaderboard message per closed window.
+    """Top ``n`` items per sliding window, as leaderboard messages keyed by window end.
 
-    ``items`` must already carry a watermark on ``time_col`` (taken before any
-    filter or explode, so every input row advances it).  Counts are an
-    append-mode windowed aggregate, so all rows of a closed window arrive in
-    one micro-batch, and ranking runs per batch.
+    Each batch publishes the windows that it changed; the last message of a
+    window (:func:`~keyflow.streaming.stored.latest_messages`) counts every row, however late.
     """
-    counts = window_count(items, [item], time_col, size, slide)
+    def board(parts: DataFrame) -> DataFrame:
+        counts = parts.groupBy(F.unix_millis("window_end").alias("window_end"), F.col(item).alias("word")).agg(F.sum("count").alias("count"))
+        ranked = top_n(counts, ["window_end"], [F.col("count").desc(), F.col("word")], n)
+        return word_jobs.leaderboard_messages(ranked.withColumn("rank", F.col("rank").cast("int")))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch.select(F.unix_millis("window_end").alias("window_end"),
-                                    F.col(item).alias("word"), "count"),
-                       ["window_end"], [F.col("count").desc(), F.col("word")], n)
-        messages = word_jobs.leaderboard_messages(ranked.withColumn("rank", F.col("rank").cast("int")))
-        write_batch(to_log_records(messages, topic, F.col("key"), F.col("value")), log_root, batch_id)
+    return start_corrected(items, lambda batch: window_count(batch, [item], time_col, size, slide), board,
+                           to_log(log_root + "/log", topic), log_root + "/parts", checkpoint, trigger)
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
 
-
-def start_hot_words(sentences: DataFrame, log_root: str, checkpoint: str, delay: str = "2 seconds",
-                    size: str = "30 seconds", slide: str = "5 seconds", n: int = 3,
+def start_hot_words(sentences: DataFrame, log_root: str, checkpoint: str, size: str = "30 seconds", slide: str = "5 seconds", n: int = 3,
                     topic: str = "hot-words", trigger: str | None = None) -> StreamingQuery:
-    """Trending-word leaderboards published as log records, one per closed window."""
-    # The watermark is taken before tokenizing so rows without tokens still advance it.
-    tokens = (sentences.withWatermark("sent_at", delay)
-              .select("sent_at", F.explode(word_jobs.literal_tokens("text")).alias("word")))
-    return start_leaderboard(tokens, "sent_at", "word", log_root, checkpoint, delay, size, slide, n, topic, trigger)
+    """Trending-word leaderboards published as log records."""
+    tokens = sentences.select("sent_at", F.explode(word_jobs.literal_tokens("text")).alias("word"))
+    return start_leaderboard(tokens, "sent_at", "word", log_root, checkpoint, size, slide, n, topic, trigger)
+
 
+def start_hot_words_by_ingestion(sentences: DataFrame, log_root: str, checkpoint: str, topic: str = "hot-words",
+                                 trigger: str | None = None) -> StreamingQuery:
+    """Trending words on the clock of reading: each batch counts at the time it is read."""
+    return start_hot_words(sentences.withColumn("sent_at", F.current_timestamp()), log_root, checkpoint, topic=topic, trigger=trigger)
 
-def start_hot_locations(activities: DataFrame, log_root: str, checkpoint: str, delay: str = "2 seconds",
-                        topic: str = "hot-locations") -> StreamingQuery:
+
+def start_hot_locations(activities: DataFrame, log_root: str, checkpoint: str, topic: str = "hot-locations") -> StreamingQuery:
     """Every 5 s, the three places with most arrivals in the last 30 s, as leaderboard messages."""
-    places = activities.withWatermark("arrived_at", delay).where(F.col("location").isNotNull())
-    return start_leaderboard(places, "arrived_at", "location", log_root, checkpoint, delay, topic=topic)
+    places = activities.where(F.col("location").isNotNull())
+    return start_leaderboard(places, "arrived_at", "location", log_root, checkpoint, topic=topic)
 
 
-def start_hot_hotels(log: DataFrame, log_root: str, checkpoint: str, delay: str = "2 seconds",
-                     topic: str = "hot-hotels") -> StreamingQuery:
+def start_hot_hotels(log: DataFrame, log_root: str, checkpoint: str, topic: str = "hot-hotels") -> StreamingQuery:
     """Every 5 s, the three hotels with most check-ins in the last 30 s, as leaderboard messages."""
-    hotels = (checkin_jobs.checkins(log.withWatermark("timestamp", delay))
-              .where(F.col("location").isNotNull()).withColumnRenamed("location", "hotel"))
-    return start_leaderboard(hotels, "timestamp", "hotel", log_root, checkpoint, delay, topic=topic)
+    hotels = checkin_jobs.checkins(log).where(F.col("location").isNotNull()).withColumnRenamed("location", "hotel")
+    return start_leaderboard(hotels, "timestamp", "hotel", log_root, checkpoint, topic=topic)
 
 
 def grace_window_counts(activities: DataFrame, size: str = "5 seconds", delay: str = "10 seconds",
@@ -234,28 +222,58 @@ def start_idle_flush(activities: DataFrame, out_root: str, checkpoint: str, idle
             .trigger(processingTime=trigger).start())
 
 
-def start_checkin_matching(log: DataFrame, watchlist: DataFrame, log_root: str, checkpoint: str,
-                           delay: str = "10 minutes", topic: str = "alerts") -> StreamingQuery:
+def _decodable(root: str):
+    """Keep check-ins that decode; store the other records, with their raw value, under ``root``."""
+    def prepare(log: DataFrame, batch_id: int) -> DataFrame:
+        decoded = checkin_jobs.decode_checkins(log, as_text("value").alias("value"))
+        write_batch(decoded.where(~F.col("valid")).select(*checkin_jobs.RECORD, "timestamp", "value"), root, batch_id)
+        return decoded.where("valid").drop("valid", "value")
+
+    return prepare
+
+
+def start_checkin_matching(log: DataFrame, watchlist: DataFrame, root: str, checkpoint: str, publish: Publisher | None = None,
+                           topic: str = "alerts", trigger: str | None = None) -> StreamingQuery:
     """Alerts for check-ins paired with watchlist entries listed before them, both sides streams.
 
-    A stream-stream join: entries are kept for ever, as the pairing rule
-    needs; a check-in is kept until the watchlist's watermark passes its
-    time, after which no later entry can pair with it.
+    Only the times of the rows decide, not which side is read first or how late a row comes.  Pairs go to ``matches``
+    under ``root``, records that don't decode to ``set_aside``, and alerts to ``publish``: a log folder (``log``) by default,
+    or :func:`~keyflow.streaming.io.kafka_publisher`.
     """
-    cs = checkin_jobs.checkins(log).where(F.col("entity_id").isNotNull()).withWatermark("timestamp", delay)
-    entries = (watchlist.select(F.col("entity_id").alias("_wid"), "listed_at", "listed_seq")
-               .withWatermark("listed_at", delay))
-    pairs = cs.join(entries, F.expr("entity_id = _wid AND listed_at < timestamp"))
-    alerts = checkin_jobs.alert_message(
-        pairs.select("topic", "partition", "offset", "listed_seq", "entity_id", "event_time", "location"))
+    publish = publish or to_log(f"{root}/log", topic)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, log_root + "/matches", batch_id)
-        write_batch(to_log_records(batch, topic, F.col("entity_id"), F.col("alert")), log_root + "/log", batch_id)
-        batch.unpersist()
+    def alert(pairs: DataFrame, batch_id: int) -> None:
+        write_batch(checkin_jobs.alert_message(pairs.drop("timestamp")), f"{root}/matches", batch_id)
+        own = stored_before(pairs.sparkSession, f"{root}/matches", batch_id).where(F.col("batch_id") == batch_id)
+        publish(own.select(F.col("entity_id").alias("key"), F.col("alert").alias("value")), batch_id)
 
-    return alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+    return start_matching(log, watchlist, checkin_jobs.pair_listed_before, f"{root}/sides", checkpoint, alert,
+                          _decodable(f"{root}/set_aside"), trigger)
+
+
+def start_watched_report(log: DataFrame, watchlist: DataFrame, root: str, checkpoint: str, publish: Publisher | None = None,
+                         topic: str = "named-checkins", trigger: str | None = None) -> StreamingQuery:
+    """Pairs of check-ins and watchlist entries, whichever came first, and their number per person and 5 s window.
+
+    Each pair is published with the name on its entry, keyed by person.  The report's parts go to ``report``;
+    :func:`watched_report` adds them up, late pairs included.
+    """
+    publish = publish or to_log(f"{root}/log", topic)
+
+    def report(pairs: DataFrame, batch_id: int) -> None:
+        write_batch(pairs, f"{root}/pairs", batch_id)
+        own = stored_before(pairs.sparkSession, f"{root}/pairs", batch_id).where(F.col("batch_id") == batch_id)
+        write_batch(checkin_jobs.match_report(own), f"{root}/report", batch_id)
+        publish(own.select(F.col("entity_id").alias("key"), F.to_json(F.struct(
+            "entity_id", "event_time", "listed_seq", "location", "name")).alias("value")), batch_id)
+
+    return start_matching(log, watchlist, checkin_jobs.timed_pairs, f"{root}/sides", checkpoint, report,
+                          _decodable(f"{root}/set_aside"), trigger)
+
+
+def watched_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report that :func:`start_watched_report` has made so far."""
+    return checkin_jobs.named_report(spark.read.parquet(f"{root}/report"))
 
 
 def start_capped_running_count(activities: DataFrame, out_root: str, checkpoint: str,
@@ -274,16 +292,18 @@ def start_topic_scan(log: DataFrame, out_root: str, checkpoint: str, topics: lis
             .option("checkpointLocation", checkpoint).start())
 
 
-def start_edit_lines(edits: DataFrame, log_root: str, checkpoint: str, delay: str = "5 seconds",
-                     topic: str = "edit-totals") -> StreamingQuery:
-    """Net byte change per user and 5 s window, published as ``(user,n)`` messages."""
+def start_edit_lines(edits: DataFrame, log_root: str, checkpoint: str, topic: str = "edit-totals") -> StreamingQuery:
+    """Net byte change per user and 5 s window, as ``(user,n)`` messages that are published again when late edits change them."""
+    from keyflow.functions.render import key_total_line
     from keyflow.plans.edits import byte_diff_totals
-    totals = byte_diff_totals(edits.withWatermark("edited_at", delay))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(to_log_records(batch, topic, F.col("user"), F.col("line")), log_root, batch_id)
+    def lines(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy("user", "window_end").agg(F.sum("total").alias("total"))
+        return totals.select(message_key("user", F.unix_millis("window_end").cast("string")).alias("key"),
+                             key_total_line("user", "total").alias("value"))
 
-    return totals.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+    return start_corrected(edits, lambda batch: byte_diff_totals(batch).drop("line"), lines,
+                           to_log(log_root + "/log", topic), log_root + "/parts", checkpoint)
 
 
 def start_metric_publisher(samples: DataFrame, log_root: str, checkpoint: str,
@@ -299,24 +319,18 @@ def start_metric_publisher(samples: DataFrame, log_root: str, checkpoint: str,
     return messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
 
 
-def start_consumer_monitor(metric_log: DataFrame, log_root: str, checkpoint: str, delay: str = "10 seconds",
-                           topic: str = "consumer-stats") -> StreamingQuery:
-    """Second monitoring job: decode metric messages, publish throughput and backlog per window."""
-    from keyflow.plans.monitoring import decode_metric_messages, throughput
-    metrics = decode_metric_messages(metric_log).withWatermark("sampled_at", delay)
-    stats = throughput(metrics)
-    value = F.to_json(F.struct("group_id", "lag", "topic", "total",
-                               F.unix_millis("window_end").alias("windowEnd"),
-                               F.unix_millis("window_start").alias("windowStart")))
+def start_consumer_monitor(metric_log: DataFrame, log_root: str, checkpoint: str, topic: str = "consumer-stats") -> StreamingQuery:
+    """Second monitoring job: decode metric messages, publish throughput and backlog of each window that changed."""
+    from keyflow.plans.monitoring import decode_metric_messages, partition_throughput, topic_throughput
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, log_root + "/stats", batch_id)
-        write_batch(to_log_records(batch, topic, F.concat_ws("-", "group_id", "topic"), value),
-                    log_root + "/log", batch_id)
-        batch.unpersist()
+    def stats(parts: DataFrame) -> DataFrame:
+        value = F.to_json(F.struct("group_id", "lag", "topic", "total", F.unix_millis("window_end").alias("windowEnd"),
+                                   F.unix_millis("window_start").alias("windowStart")))
+        key = message_key("group_id", "topic", F.unix_millis("window_end").cast("string"))
+        return topic_throughput(parts).select(key.alias("key"), value.alias("value"))
 
-    return stats.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint).start()
+    return start_corrected(decode_metric_messages(metric_log), partition_throughput, stats,
+                           to_log(log_root + "/log", topic), log_root + "/parts", checkpoint)
 
 
 def start_bulk_screening(messages: DataFrame, keyset: DataFrame, log_root: str, checkpoint: str,
@@ -343,54 +357,58 @@ def export_to_log(residents: DataFrame, path: str, topic: str = "residents") ->
 # ------------------------------------------------- windowed activity streams
 
 
-# Default watermark delay on arrival times: rows from several partitions or files interleave a
-# little out of order, and a window stays open this long after its end to count them.
-ARRIVAL_DISORDER = "10 seconds"
-
-
 def _append_to(df: DataFrame, out_root: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
-    """Spark's exactly-once file sink: each finished window is written once, in append mode."""
+    """Spark's exactly-once file sink, in append mode."""
     return (df.writeStream.format(fmt).option("path", out_root).option("checkpointLocation", checkpoint)
             .outputMode("append").start())
 
 
-def _entity_arrivals(activities: DataFrame, delay: str) -> DataFrame:
-    return activities.where(F.col("entity_id").isNotNull()).withWatermark("arrived_at", delay)
+def window_totals(spark: SparkSession, root: str) -> DataFrame:
+    """What a windowed count stream has counted so far, late rows included."""
+    parts = spark.read.parquet(root).drop("batch_id")
+    keys = [c for c in parts.columns if c != "count"]
+    return parts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
-def start_tumbling_count(activities: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
-                         delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
-    """Activities per entity in tumbling windows of arrival time."""
-    return _append_to(window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size),
-                      out_root, checkpoint)
+def start_tumbling_count(activities: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds") -> StreamingQuery:
+    """Activities per entity in tumbling windows of arrival time; read them with :func:`window_totals`."""
+    return start_sliding_count(activities, out_root, checkpoint, size, None)
 
 
 def start_sliding_count(activities: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
-                        slide: str = "3 seconds", delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
-    """Activities per entity in sliding windows of arrival time; a row lands in every window holding it."""
-    counts = window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size, slide)
-    return _append_to(counts, out_root, checkpoint)
+                        slide: str | None = "3 seconds") -> StreamingQuery:
+    """Activities per entity in sliding windows of arrival time; read them with :func:`window_totals`."""
+    return start_parts(activities.where("entity_id is not null"),
+                       lambda batch: window_count(batch, ["entity_id"], "arrived_at", size, slide), out_root, checkpoint)
+
+
+def start_session_count(activities: DataFrame, out_root: str, checkpoint: str, gap: str = "10 seconds") -> StreamingQuery:
+    """Activities per entity and session of arrival times; read them with :func:`session_totals`."""
+    return start_parts(activities.where("entity_id is not null"),
+                       lambda batch: session_aggregate(batch, ["entity_id"], "arrived_at", gap), out_root, checkpoint)
 
 
-def start_session_count(activities: DataFrame, out_root: str, checkpoint: str, gap: str = "10 seconds",
-                        delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
-    """Activities per entity and session of arrival times; a session is written once it has ended."""
-    from keyflow.operators.windows import session_aggregate
-    sessions = session_aggregate(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", gap)
-    return _append_to(sessions, out_root, checkpoint)
+def session_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions so far; rows that came late may have joined two of them."""
+    return merge_sessions(spark.read.parquet(root), ["entity_id"])
 
 
 def start_activity_report(activities: DataFrame, out_root: str, checkpoint: str, size: str = "10 seconds",
-                          delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
-    """One ``(id):n`` text line per entity and window of arrival time.
+                          topic: str = "activity-report") -> StreamingQuery:
+    """One ``(id):n`` line per entity and window of arrival time, published again when late rows change it.
 
     ``activities`` may come from JSON-line files added to a folder
     (``read_folder(..., fmt="json")``) or from activity messages on a log
     (:func:`alert_activities`, whose broker time is the arrival time).
     """
-    counts = window_count(_entity_arrivals(activities, delay), ["entity_id"], "arrived_at", size)
-    return _append_to(counts.select(key_count_line("entity_id", "count").alias("value")), out_root, checkpoint,
-                      fmt="text")
+    def lines(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy("entity_id", "window_end").agg(F.sum("count").alias("count"))
+        return totals.select(message_key("entity_id", F.unix_millis("window_end").cast("string")).alias("key"),
+                             key_count_line("entity_id", "count").alias("value"))
+
+    return start_corrected(activities.where("entity_id is not null"),
+                           lambda batch: window_count(batch, ["entity_id"], "arrived_at", size), lines,
+                           to_log(out_root + "/log", topic), out_root + "/parts", checkpoint)
 
 
 def start_watched_activities(activities: DataFrame, keyset: DataFrame, out_root: str,
@@ -422,34 +440,29 @@ def start_event_time_collect(activities: DataFrame, out_root: str, set_aside_roo
 # ------------------------------------------------------------ word streams
 
 
-def start_tumbling_word_count(sentences: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds",
-                              delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
-    """Whitespace-token counts per tumbling window of ``sent_at``."""
-    counts = word_jobs.tumbling_token_counts(sentences.withWatermark("sent_at", delay), size)
-    return _append_to(counts, out_root, checkpoint)
+def start_tumbling_word_count(sentences: DataFrame, out_root: str, checkpoint: str, size: str = "5 seconds") -> StreamingQuery:
+    """Whitespace-token counts per tumbling window of ``sent_at``; read them with :func:`window_totals`."""
+    return start_parts(sentences, lambda batch: word_jobs.tumbling_token_counts(batch, size), out_root, checkpoint)
 
 
 def start_channel_word_pairs(left: DataFrame, right: DataFrame, out_root: str, checkpoint: str,
-                             size: str = "5 seconds", delay: str = ARRIVAL_DISORDER) -> StreamingQuery:
-    """Pairs of equal literal tokens from two sentence streams within the same window.
+                             size: str = "5 seconds") -> StreamingQuery:
+    """Equal literal tokens from two sentence streams within the same window; read them with :func:`channel_pairs`.
 
-    Both streams are tagged and unioned into one windowed aggregate that
-    counts each side's tokens; a window's pairs are the product of the two
-    counts, so no pair is ever materialised and the state is one row per
-    window and word.
+    Each side's tokens are counted per window and word, so no pair is ever materialised.
     """
     def side(stream: DataFrame, tag: str) -> DataFrame:
-        tokens = stream.withWatermark("sent_at", delay).select(
-            "sent_at", F.explode(literal_tokens("text")).alias("word"))
-        return tokens.where(F.col("word") != "").withColumn("_side", F.lit(tag))
+        return stream.select("sent_at", F.explode(literal_tokens("text")).alias("word"), F.lit(tag).alias("side")).where("word != ''")
+
+    return start_parts(side(left, "l").unionByName(side(right, "r")),
+                       lambda batch: window_count(batch, ["word", "side"], "sent_at", size), out_root, checkpoint)
 
-    both = side(left, "l").unionByName(side(right, "r"))
-    per_side = window_aggregate(both, ["word"], "sent_at", size, aggs=[
-        F.sum(F.when(F.col("_side") == "l", 1).otherwise(0)).alias("l"),
-        F.sum(F.when(F.col("_side") == "r", 1).otherwise(0)).alias("r")])
-    pairs = per_side.where((F.col("l") > 0) & (F.col("r") > 0)).select(
-        "window_start", "word", (F.col("l") * F.col("r")).alias("pairs"))
-    return _append_to(pairs, out_root, checkpoint)
+
+def channel_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs so far: the product of both sides' counts in a window."""
+    of = lambda side: F.sum(F.when(F.col("side") == side, F.col("count")))
+    pairs = spark.read.parquet(root).groupBy("window_start", "word").agg((of("l") * of("r")).alias("pairs"))
+    return pairs.where("pairs is not null")
 
 
 # ------------------------------------------------------------ typed lines
@@ -500,16 +513,3 @@ def start_alert_log_ordering(alert_log: DataFrame, out_root: str, set_aside_root
                              **kw) -> list[StreamingQuery]:
     """Second job of match-then-alert: read the alert topic as a stream and order it per person."""
     return start_alert_ordering(alert_activities(alert_log), out_root, set_aside_root, checkpoint, **kw)
-
-
-def start_set_aside_checkins(log: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
-    """Log records that do not decode as check-in objects, with their position and raw value.
-
-    Runs beside :func:`start_checkin_matching` on the same log; together they
-    account for every record.
-    """
-    from keyflow.functions.json_codec import CHECKIN_FIELDS, decode_object
-    from keyflow.sources.log import as_text
-    valid = decode_object(as_text("value"), CHECKIN_FIELDS)["valid"]
-    bad = log.where(~valid).select(*checkin_jobs.RECORD, "timestamp", as_text("value").alias("value"))
-    return _append_to(bad, out_root, checkpoint)

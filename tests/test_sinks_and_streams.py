@@ -16,6 +16,7 @@ from keyflow.plans import checkins as ck
 from keyflow.plans import screening, words
 from keyflow.sources.keysets import write_snapshot
 from keyflow.streaming import jobs
+from keyflow.streaming.stored import latest_messages
 from keyflow.streaming.io import read_folder
 from tests.conftest import assert_same_rows, data_dir
 from tests.replay import arrow_schema, split_by, write_chunks
@@ -129,21 +130,13 @@ def test_hot_hotels_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="hh-")
     frame = pq.read_table(_small("checkin_log")).to_pandas()
     chunks = split_by(frame, ["timestamp", "topic", "partition", "offset"], 4)
-    # Far-future check-ins at a hotel of their own close the last windows; the second lets them be emitted.
-    s1 = frame.iloc[:1].copy()
-    s1["timestamp"] = pd.Timestamp("2030-01-01", tz="UTC")
-    s1["value"] = b'{"sfzhm":"x","lgbh":"zz-sentinel"}'
-    s2 = s1.copy()
-    s2["timestamp"] = pd.Timestamp("2030-01-02", tz="UTC")
     src = os.path.join(root, "src")
-    write_chunks(chunks + [s1, s2], src, arrow_schema(_small("checkin_log")))
+    write_chunks(chunks[::-1], src, arrow_schema(_small("checkin_log")))
     stream = read_folder(spark, src, spark.read.parquet(_small("checkin_log")).schema)
     out = os.path.join(root, "out")
     _drain(jobs.start_hot_hotels(stream, out, os.path.join(root, "ck")))
-    messages = spark.read.parquet(out).select(F.col("key").cast("string").alias("key"),
-                                             F.col("value").cast("string").alias("value"))
-    rows, _ = words.decode_leaderboards(messages)
-    got = rows.where(F.col("word") != "zz-sentinel").withColumnRenamed("word", "hotel").toPandas()
+    rows, _ = words.decode_leaderboards(latest_messages(spark.read.parquet(out + "/log")))
+    got = rows.withColumnRenamed("word", "hotel").toPandas()
     expected = ck.hot_hotels(spark, os.path.join(data_dir(), "sf0.001")).toPandas()
     assert_same_rows(got, expected)
 

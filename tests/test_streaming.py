@@ -15,6 +15,7 @@ from keyflow.plans import activities as acts
 from keyflow.plans import words
 from keyflow.streaming import jobs
 from keyflow.streaming.io import read_folder
+from keyflow.streaming.stored import latest_messages
 from tests.conftest import assert_same_rows, data_dir
 from tests.replay import arrow_schema, split_by, write_chunks
 
@@ -35,17 +36,10 @@ def test_hot_words_stream_equals_batch(spark):
     frame = pq.read_table(_small("sentences")).to_pandas()
     schema = arrow_schema(_small("sentences"))
     chunks = split_by(frame, ["sent_at", "msg_id"], 5)
-    # Far-future rows with no text close the last windows; the second lets them be emitted.
-    sentinel = frame.iloc[:1].copy()
-    sentinel["sent_at"] = pd.Timestamp("2030-01-01", tz="UTC")
-    sentinel["text"] = None
-    later = sentinel.copy()
-    later["sent_at"] = pd.Timestamp("2030-01-02", tz="UTC")
-    write_chunks(chunks + [sentinel, later], src, schema)
+    write_chunks(chunks[2:] + chunks[:2], src, schema)  # the first hours come last
     stream = read_folder(spark, src, spark.read.parquet(_small("sentences")).schema)
     _run_available(lambda: jobs.start_hot_words(stream, out, ck))
-    logged = spark.read.parquet(out)
-    messages = logged.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    messages = latest_messages(spark.read.parquet(out + "/log"))
     rows, rejected = words.decode_leaderboards(messages)
     assert rejected.count() == 0
     expected = words.trending_words(spark.read.parquet(_small("sentences")))

@@ -1,4 +1,4 @@
-"""Windowed streams over activities and sentences equal their batch forms."""
+"""Windowed streams over activities and sentences equal their batch forms, however late rows come."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from keyflow.operators.windows import merge_sessions
 from keyflow.plans import activities as acts
 from keyflow.plans import words
 from keyflow.sources.tables import load
 from keyflow.streaming import jobs
 from keyflow.streaming.io import read_folder
+from keyflow.streaming.stored import latest_messages
 from tests.conftest import assert_same_rows, data_dir
 from tests.replay import arrow_schema, split_by, write_chunks
 
@@ -29,23 +31,15 @@ def _small(name):
     return os.path.join(_folder(), f"{name}.parquet")
 
 
-def _closing_rows(frame: pd.DataFrame, time_col: str, **values) -> list[pd.DataFrame]:
-    """Two far-future rows: the first closes every window, the second lets them be written."""
-    first = frame.iloc[:1].copy()
-    first[time_col] = pd.Timestamp("2030-01-01", tz="UTC")
-    for k, v in values.items():
-        first[k] = v
-    second = first.copy()
-    second[time_col] = pd.Timestamp("2030-01-02", tz="UTC")
-    return [first, second]
+def _late(chunks: list[pd.DataFrame]) -> list[pd.DataFrame]:
+    """The parts of a table in an order in which most rows come hours after later ones."""
+    return chunks[1::2] + chunks[::2]
 
 
 def _activity_stream(spark, root, parts=5):
     frame = pq.read_table(_small("activities")).to_pandas()
-    chunks = split_by(frame, ["arrived_at", "seq"], parts)
-    chunks += _closing_rows(frame, "arrived_at", entity_id=SENTINEL, seq=-1)
     src = os.path.join(root, "activities")
-    write_chunks(chunks, src, arrow_schema(_small("activities")))
+    write_chunks(_late(split_by(frame, ["arrived_at", "seq"], parts)), src, arrow_schema(_small("activities")))
     return read_folder(spark, src, spark.read.parquet(_small("activities")).schema)
 
 
@@ -56,26 +50,31 @@ def _drain(query):
         query.stop()
 
 
-def _run(spark, start, compare_with, drop_sentinel=True):
+def _run(spark, start, compare_with, read=lambda spark, out: spark.read.parquet(out)):
     root = tempfile.mkdtemp(prefix="win-")
     out = os.path.join(root, "out")
     _drain(start(_activity_stream(spark, root), out, os.path.join(root, "ck")))
-    got = spark.read.parquet(out)
-    if drop_sentinel:
-        got = got.where(F.col("entity_id") != SENTINEL)
-    assert_same_rows(got.toPandas(), compare_with.toPandas())
+    assert_same_rows(read(spark, out).toPandas(), compare_with.toPandas())
 
 
 def test_tumbling_count_stream_equals_batch(spark):
-    _run(spark, jobs.start_tumbling_count, acts.tumbling_count(spark, _folder()))
+    _run(spark, jobs.start_tumbling_count, acts.tumbling_count(spark, _folder()), jobs.window_totals)
 
 
 def test_sliding_count_stream_equals_batch(spark):
-    _run(spark, jobs.start_sliding_count, acts.sliding_count(spark, _folder()))
+    _run(spark, jobs.start_sliding_count, acts.sliding_count(spark, _folder()), jobs.window_totals)
 
 
 def test_session_count_stream_equals_batch(spark):
-    _run(spark, jobs.start_session_count, acts.session_count(spark, _folder()))
+    _run(spark, jobs.start_session_count, acts.session_count(spark, _folder()), jobs.session_totals)
+
+
+def test_a_late_row_bridges_two_sessions(spark):
+    made = spark.createDataFrame([("a", 0, 12, 3), ("a", 20, 31, 2), ("a", 12, 20, 1), ("a", 50, 60, 1), ("b", 31, 41, 1), ("a", 50, 60, 1)],
+                                 "entity_id string, s long, e long, count long")
+    parts = made.select("entity_id", F.timestamp_seconds("s").alias("session_start"), F.timestamp_seconds("e").alias("session_end"), "count")
+    got = sorted((r[0], r[1].timestamp(), r[2].timestamp(), r[3]) for r in merge_sessions(parts, ["entity_id"]).collect())
+    assert got == [("a", 0, 31, 6), ("a", 50, 60, 2), ("b", 31, 41, 1)]
 
 
 def test_watched_activities_stream_equals_batch(spark):
@@ -87,7 +86,7 @@ def test_watched_activities_stream_equals_batch(spark):
 def test_activity_report_from_json_lines(spark):
     root = tempfile.mkdtemp(prefix="report-")
     frame = pq.read_table(_small("activities")).to_pandas()
-    chunks = split_by(frame, ["arrived_at", "seq"], 4) + _closing_rows(frame, "arrived_at", entity_id=SENTINEL)
+    chunks = _late(split_by(frame, ["arrived_at", "seq"], 4))
     src = os.path.join(root, "json")
     os.makedirs(src)
     for i, chunk in enumerate(chunks):
@@ -97,7 +96,7 @@ def test_activity_report_from_json_lines(spark):
     schema = spark.read.parquet(_small("activities")).schema
     out = os.path.join(root, "out")
     _drain(jobs.start_activity_report(read_folder(spark, src, schema, fmt="json"), out, os.path.join(root, "ck")))
-    got = sorted(r.value for r in spark.read.text(out).collect() if not r.value.startswith(f"({SENTINEL})"))
+    got = sorted(r.value for r in latest_messages(spark.read.parquet(out + "/log")).collect())
     expected = sorted(r.line for r in acts.activity_window_count(spark, _folder()).collect())
     assert got == expected
 
@@ -132,13 +131,13 @@ def test_event_time_collect_stream_sets_aside_and_collects(spark):
 def test_tumbling_word_count_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="twc-")
     frame = pq.read_table(_small("sentences")).to_pandas()
-    chunks = split_by(frame, ["sent_at", "msg_id"], 5) + _closing_rows(frame, "sent_at", text=None)
+    chunks = _late(split_by(frame, ["sent_at", "msg_id"], 5))
     src = os.path.join(root, "src")
     write_chunks(chunks, src, arrow_schema(_small("sentences")))
     stream = read_folder(spark, src, spark.read.parquet(_small("sentences")).schema)
     out = os.path.join(root, "out")
     _drain(jobs.start_tumbling_word_count(stream, out, os.path.join(root, "ck")))
-    assert_same_rows(spark.read.parquet(out).toPandas(), words.tumbling_word_count(spark, _folder()).toPandas())
+    assert_same_rows(jobs.window_totals(spark, out).toPandas(), words.tumbling_word_count(spark, _folder()).toPandas())
 
 
 def test_channel_pairs_from_two_streams_equal_batch(spark):
@@ -148,13 +147,13 @@ def test_channel_pairs_from_two_streams_equal_batch(spark):
     streams = []
     for channel in ("app", "web"):
         side = frame[frame["channel"] == channel]
-        chunks = split_by(side, ["sent_at", "msg_id"], 3) + _closing_rows(side, "sent_at", text=None)
+        chunks = _late(split_by(side, ["sent_at", "msg_id"], 3))
         src = os.path.join(root, channel)
         write_chunks(chunks, src, arrow_schema(_small("sentences")))
         streams.append(read_folder(spark, src, schema))
     out = os.path.join(root, "out")
     _drain(jobs.start_channel_word_pairs(streams[0], streams[1], out, os.path.join(root, "ck")))
-    assert_same_rows(spark.read.parquet(out).toPandas(), words.stream_stream_join(spark, _folder()).toPandas())
+    assert_same_rows(jobs.channel_pairs(spark, out).toPandas(), words.stream_stream_join(spark, _folder()).toPandas())
 
 
 def test_running_history_stream_equals_batch(spark):
