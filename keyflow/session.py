@@ -57,6 +57,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A path of its own, not yet made, in the shared checkpoint folder."""
+    return checkpoint_dir(spark).rstrip("/") + f"/keyflow-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -68,7 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
     its own, named by a fresh id.
     """
     spark = df.sparkSession
-    path = checkpoint_dir(spark).rstrip("/") + f"/keyflow-{uuid.uuid4().hex}"
+    path = scratch_folder(spark)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

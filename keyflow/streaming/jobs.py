@@ -25,10 +25,11 @@ from keyflow.plans import activities as activity_jobs
 from keyflow.plans import checkins as checkin_jobs
 from keyflow.plans import words as word_jobs
 from keyflow.sources.log import as_text, to_log_records
-from keyflow.sources.tables import load
+from keyflow.session import scratch_folder
+from keyflow.sources.tables import load, table_path
 from keyflow.streaming.idle import ordered_with_idle_flush
-from keyflow.streaming.io import not_yet_written, write_batch
-from keyflow.streaming.stored import (Publisher, message_key, start_corrected, start_matching, start_parts, stored_before,
+from keyflow.streaming.io import not_yet_written, read_folder, write_batch
+from keyflow.streaming.stored import (Publisher, latest_messages, message_key, start_corrected, start_matching, start_parts, stored_before,
                                       to_log)
 
 # ------------------------------------------------------------ batch forms
@@ -54,6 +55,34 @@ def idle_flush(spark: SparkSession, folder: str) -> DataFrame:
     return activity_jobs.ordered_alerts(load(spark, folder, "activities"))
 
 
+def finish(query: StreamingQuery) -> None:
+    """Let a stream read all that is there, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table, one file or a folder of them, as a stream."""
+    # As a pattern, since a plain path has to be a folder.
+    return read_folder(spark, table_path(folder, name)[:-1] + "[t]", load(spark, folder, name).schema, None)
+
+
+def checkin_matching_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on listed persons' check-ins, with the log and the watchlist read as streams."""
+    root = scratch_folder(spark)
+    finish(start_checkin_matching(table_stream(spark, folder, "checkin_log"), table_stream(spark, folder, "watchlist"), root, f"{root}/ck"))
+    return spark.read.parquet(f"{root}/matches").drop("batch_id")
+
+
+def hot_words_by_ingestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending words by the time at which this run reads them."""
+    root = scratch_folder(spark)
+    finish(start_hot_words_by_ingestion(table_stream(spark, folder, "sentences"), root, f"{root}/ck"))
+    return word_jobs.decode_leaderboards(latest_messages(spark.read.parquet(f"{root}/log")))[0]
+
+
 # ---------------------------------------------------------------- streams
 
 
