@@ -2,8 +2,8 @@
 
 Residents are exported as JSON messages whose values are all strings; the
 screen reads each message's ``entity_id`` field and keeps the message, unchanged,
-when that id is a key of the set.  The key set is small compared with the
-export and is broadcast after a size check.
+when that id is a key of the set.  The planner chooses the join by the size of
+the key set.
 """
 
 from __future__ import annotations

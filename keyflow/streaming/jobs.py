@@ -24,6 +24,7 @@ from keyflow.operators.windows import merge_sessions, session_aggregate, window_
 from keyflow.plans import activities as activity_jobs
 from keyflow.plans import checkins as checkin_jobs
 from keyflow.plans import words as word_jobs
+from keyflow.sources.keysets import newest_snapshot
 from keyflow.sources.log import as_text, to_log_records
 from keyflow.session import scratch_folder
 from keyflow.sources.tables import load, table_path
@@ -228,15 +229,18 @@ def start_checkin_alerts(log: DataFrame, keyset: DataFrame, log_root: str, check
     return alerts.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
 
 
-def start_live_screening(messages: DataFrame, keyset_path: str, log_root: str, checkpoint: str,
+def start_live_screening(messages: DataFrame, keyset_root: str, log_root: str, checkpoint: str,
                          topic: str = "screened") -> StreamingQuery:
-    """Screen exported messages against the key set as it stands at each micro-batch."""
+    """Screen exported messages against the key set as it stands at each micro-batch.
+
+    ``keyset_root`` holds its versions, written by :func:`~keyflow.sources.keysets.publish_snapshot`.
+    A key whose value has become blank no longer counts.
+    """
     from keyflow.operators.joins import non_blank_keys
     from keyflow.plans.screening import screen
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyset = batch.sparkSession.read.parquet(keyset_path)
-        kept = screen(batch, non_blank_keys(keyset))
+        kept = screen(batch, non_blank_keys(newest_snapshot(batch.sparkSession, keyset_root)))
         write_batch(to_log_records(kept, topic, F.col("entity_id"), F.col("payload")), log_root, batch_id)
 
     return messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
@@ -521,7 +525,6 @@ def alert_activities(alert_log: DataFrame) -> DataFrame:
     are set aside downstream like any row without an id or a valid time.
     """
     from keyflow.functions.json_codec import ACTIVITY_FIELDS, decode_object
-    from keyflow.sources.log import as_text
     d = decode_object(as_text("value"), ACTIVITY_FIELDS)
     return alert_log.select(F.col("offset").alias("seq"), d["sfzhm"].alias("entity_id"), d["xm"].alias("name"),
                             d["hdfssj"].alias("event_time"), d["hddd"].alias("location"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.json_codec import CHECKIN_FIELDS, decode_strict
 from keyflow.plans import checkins as ck
 from keyflow.plans import screening, words
-from keyflow.sources.keysets import write_snapshot
+from keyflow.sources.keysets import publish_snapshot, upsert, write_snapshot
 from keyflow.streaming import jobs
 from keyflow.streaming.stored import latest_messages
 from keyflow.streaming.io import read_folder
@@ -105,8 +105,9 @@ def test_live_screen_sees_key_set_changes(spark):
     root = tempfile.mkdtemp(prefix="live-")
     keyset_path, src = os.path.join(root, "keyset"), os.path.join(root, "src")
     # Made-up residents and keys for the test.
-    spark.createDataFrame([("a", "1"), ("b", " ")], "key string, value string").write.parquet(keyset_path)
-    msgs = pd.DataFrame({"value": ['{"entity_id":"a"}', '{"entity_id":"b"}', '{"entity_id":"c"}']})
+    first_keys = spark.createDataFrame([("a", "1"), ("b", " "), ("d", "1")], "key string, value string")
+    publish_snapshot(first_keys, keyset_path)
+    msgs = pd.DataFrame({"value": ['{"entity_id":"a"}', '{"entity_id":"b"}', '{"entity_id":"c"}', '{"entity_id":"d"}']})
     import pyarrow as pa
     schema = pa.schema([("value", pa.string())])
     write_chunks([msgs], src, schema)
@@ -115,7 +116,10 @@ def test_live_screen_sees_key_set_changes(spark):
     q = jobs.start_live_screening(stream, keyset_path, out, os.path.join(root, "ck"))
     try:
         q.processAllAvailable()
-        spark.createDataFrame([("c", "yes")], "key string, value string").write.mode("append").parquet(keyset_path)
+        # The next version adds c and blanks d; a version still being written doesn't count.
+        added = upsert(first_keys, spark.createDataFrame([("c",)], "key string"), "yes")
+        publish_snapshot(upsert(added, spark.createDataFrame([("d",)], "key string"), " "), keyset_path)
+        os.makedirs(os.path.join(keyset_path, "version=3"))
         write_chunks([msgs], src, schema, start=1)
         q.processAllAvailable()
     finally:
@@ -123,7 +127,7 @@ def test_live_screen_sees_key_set_changes(spark):
     got = spark.read.parquet(out).select(F.col("key").cast("string").alias("k"), "batch_id").collect()
     first = sorted(r.k for r in got if r.batch_id == 0)
     second = sorted(r.k for r in got if r.batch_id == 1)
-    assert first == ["a"] and second == ["a", "c"]
+    assert first == ["a", "d"] and second == ["a", "c"]
 
 
 def test_hot_hotels_stream_equals_batch(spark):
