@@ -45,17 +45,20 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         (F.col("sites") >= least) & (F.col("texts") >= least)).select("a", "b")
 
 
-def copy_groups(texts: DataFrame) -> DataFrame:
-    """The group (``root``) of each ``node`` whose ``text`` has near copies, with about 75 % of all shingles in common.
+def copy_groups(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The group (``root``) of each ``wanted`` node whose ``text`` has near copies, with about 75 % of all shingles in common.
 
-    A text is compared with one other text, drawn anew, for each of its least
+    Texts are sketched where they are read, so only their sketches are shuffled.
+
+    A sketch is compared with one other, drawn anew, for each of its least
     shingle hashes, so the pairs grow with the number of texts and not with the
     size of a group.
     """
     words = texts.select("node", words_of(F.col("text"), SPACES).alias("words"))
     grams = F.transform("words", lambda x, i: F.xxhash64(x, *[F.get("words", i + k) for k in range(1, 5)]))
-    kept = materialize(words.select("node", F.slice(F.sort_array(F.array_distinct(grams)), 1, KEPT).alias("kept"))
-                       .dropDuplicates(["node"]))
+    sketches = words.select("node", F.slice(F.sort_array(F.array_distinct(grams)), 1, KEPT).alias("kept"))
+    # An inner join, since a semi-join would be moved below the sketches, to the texts.
+    kept = materialize(sketches.join(wanted.distinct(), "node").dropDuplicates(["node"]))
     posts = kept.select("node", F.explode(F.slice("kept", 1, POSTED)).alias("v"))
     drawn = posts.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
         F.xxhash64("v", "node").alias("order"), "node")).alias("other")).where("n > 1")
@@ -92,9 +95,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     own = docs.drop("n_removed_lines")
     lines = _lines(own)
     spread = materialize(lines.join(materialize(widespread_lines(lines, min_sites)), ["a", "b"], "left_semi"))
-    texts = own.select(F.xxhash64("text").alias("node"), "text").join(
-        spread.select(F.col("doc.text").alias("node")).distinct(), "node", "left_semi")
-    found = materialize(boilerplate_lines(spread, copy_groups(texts), min_sites))
+    groups = copy_groups(own.select(F.xxhash64("text").alias("node"), "text"), spread.select(F.col("doc.text").alias("node")))
+    found = materialize(boilerplate_lines(spread, groups, min_sites))
     hits = spread.join(found, ["a", "b"], "left_semi").groupBy("doc").agg(F.collect_set("place").alias("_places"))
     hits = hits.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_hash"), "_places")
     joined = own.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
