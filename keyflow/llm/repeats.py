@@ -6,8 +6,10 @@ bytes), so nothing is sorted and every task gives the same names.
 
 Naming all strings of 50 bytes would move many times the text.  So each string
 is first represented by the least of the 20-byte buckets within it, of which
-neighbouring strings mostly share one, and only strings whose representative
-stands in two documents are refined to their full length.
+neighbouring strings mostly share one.  Such a stretch of neighbours is settled
+as a whole if an earlier document holds the same one, which is most of a near
+copy.  Only where stretches differ around a common bucket is that bucket refined
+to single strings, and only in the first document of each stretch.
 """
 
 from __future__ import annotations
@@ -63,21 +65,35 @@ def _strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return data, offsets, starts, least[starts], whole[starts]
 
 
-def _seeds(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Representatives of all strings, with the row that holds them."""
-    _, offsets, starts, least, _ = _strings(piece.column("text"))
+def _stretches(offsets: np.ndarray, starts: np.ndarray, least: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First string of each stretch of neighbours with one representative, and a bucket for all strings of the stretch."""
     new = np.append(True, least[1:] != least[:-1]) if len(least) else np.zeros(0, bool)
     heads = np.searchsorted(starts, offsets[:-1])
     new[heads[heads < len(new)]] = True
-    return least[new], np.searchsorted(offsets, starts[new], "right") - 1
+    first = np.flatnonzero(new)
+    return first, np.add.reduceat(whole, first) if len(first) else whole
 
 
-def _refined(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Full buckets of the strings whose representative is among the row's ``keys``, with the row."""
+def _seeds(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Representative, bucket and row of all stretches."""
+    _, offsets, starts, least, whole = _strings(piece.column("text"))
+    first, stretch = _stretches(offsets, starts, least, whole)
+    return least[first], stretch, np.searchsorted(offsets, starts[first], "right") - 1
+
+
+def _refined(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Full buckets, and row, of the strings in those stretches that the row lists as ``unsettled``."""
     _, offsets, starts, least, whole = _strings(piece.column("text"))
     row = np.searchsorted(offsets, starts, "right") - 1
-    keep = _listed(piece.column("keys"), least, row)
-    return whole[keep], row[keep]
+    keep = _in_stretches(piece.column("unsettled"), offsets, starts, least, whole)
+    return whole[keep], whole[keep], row[keep]
+
+
+def _in_stretches(keys: pa.ListArray, offsets: np.ndarray, starts: np.ndarray, least: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Whether each string belongs to a stretch that its row lists in ``keys``."""
+    first, stretch = _stretches(offsets, starts, least, whole)
+    listed = _listed(keys, stretch, np.searchsorted(offsets, starts[first], "right") - 1)
+    return np.repeat(listed, np.diff(np.append(first, len(starts))))
 
 
 def _listed(keys: pa.ListArray, values: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -91,72 +107,74 @@ def _listed(keys: pa.ListArray, values: np.ndarray, row: np.ndarray) -> np.ndarr
     return out
 
 
-def _by_document(doc: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its list of keys."""
+def _by_document(doc: np.ndarray, buckets: np.ndarray, held: bool) -> pa.RecordBatch:
+    """One row per document with its list of buckets."""
     order = np.argsort(doc, kind="stable")
     docs, starts = np.unique(doc[order], return_index=True)
-    lists = pa.ListArray.from_arrays(np.append(starts, len(doc)).astype(np.int32), pa.array(keys[order].view(np.int64)))
-    return pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "keys": lists})
-
-
-def _first_of(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys and documents without repetition in order, with the least and greatest document of each key."""
-    order = np.lexsort((doc, keys))
-    keys, doc = keys[order], doc[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])) if len(keys) else np.zeros(0, bool)
-    keys, doc = keys[new], doc[new]
-    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    size = np.diff(np.append(start, len(keys)))
-    last = start + size - 1
-    return keys, doc, np.repeat(doc[start], size), np.repeat(doc[last], size)
-
-
-def _keys_met_elsewhere(docs: DataFrame, keys_of: Callable, groups: int, earlier: bool) -> DataFrame:
-    """Per ``doc_id``, the keys that another document (``earlier``: one with a smaller id) holds too.
-
-    Within a piece of the table the answer is found at once, and only the least
-    and greatest document of a key are sent on.  So however many documents
-    share a key, its group gets two entries from each piece at most.
+    lists = pa.ListArray.from_arrays(np.append(starts, len(doc)).astype(np.int32), pa.array(buckets[order].view(np.int64)))
+    return pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "buckets": lists, "held": pa.array(np.full(len(docs), held))})
+
+
+def _compared(keys: np.ndarray, buckets: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Entries in order without repetition, and of each whether an earlier document has its bucket, and its key other buckets."""
+    order = np.lexsort((doc, buckets, keys))
+    keys, buckets, doc = keys[order], buckets[order], doc[order]
+    other_key = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    other = other_key | np.append(True, buckets[1:] != buckets[:-1])[:len(keys)]
+    new = other | np.append(True, doc[1:] != doc[:-1])[:len(keys)]
+    of_key = np.cumsum(other_key) - 1
+    several = (np.bincount(of_key[other]) > 1)[of_key]
+    return keys[new], buckets[new], doc[new], ~other[new], several[new]
+
+
+def _compare(docs: DataFrame, buckets_of: Callable, groups: int) -> DataFrame:
+    """Per ``doc_id``, the buckets ``held`` by a document with a smaller id too, and the ``unsettled`` ones.
+
+    ``buckets_of`` gives a key with each bucket.  A bucket is unsettled in its
+    first document if its key has others.  Within a piece of the table, buckets
+    held earlier are found at once, and only the first document of each is sent
+    on.  So however many documents share one, its group gets one entry from
+    each piece at most.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", PIECE):
-            keys, row = keys_of(piece)
-            keys, doc, least, greatest = _first_of(keys, np.asarray(piece.column("doc_id"))[row])
-            told = doc > least if earlier else (doc > least) & (doc < greatest)
+            keys, buckets, row = buckets_of(piece)
+            keys, buckets, doc, held, _ = _compared(keys, buckets, np.asarray(piece.column("doc_id"))[row])
             # Answers go to groups of their own, dealt by document.
-            group = np.where(told, np.uint64(groups) + doc.view(np.uint64) % np.uint64(groups),
+            group = np.where(held, np.uint64(groups) + doc.view(np.uint64) % np.uint64(groups),
                              (keys >> np.uint64(20)) % np.uint64(groups))
             order = np.lexsort((doc, group))
             cuts = np.searchsorted(group[order], np.arange(2 * groups + 1, dtype=np.uint64))
             some = np.flatnonzero(np.diff(cuts))
-            yield pa.record_batch({
-                "g": pa.array(some, pa.int64()),
-                "keys": pa.array([keys[order[cuts[i]:cuts[i + 1]]].tobytes() for i in some], pa.binary()),
-                "docs": pa.array([doc[order[cuts[i]:cuts[i + 1]]].tobytes() for i in some], pa.binary())})
+            cut = lambda x, some=some, order=order, cuts=cuts: pa.array(
+                [x[order[cuts[i]:cuts[i + 1]]].tobytes() for i in some], pa.binary())
+            yield pa.record_batch({"g": pa.array(some, pa.int64()), "keys": cut(np.where(held, np.uint64(0), keys)),
+                                   "buckets": cut(buckets), "docs": cut(doc)})
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = lambda b: [np.frombuffer(b"".join(b.column(c).to_pylist()), t)
-                          for c, t in (("keys", np.uint64), ("docs", np.int64))]
+                          for c, t in (("keys", np.uint64), ("buckets", np.uint64), ("docs", np.int64))]
         if group[0].as_py() >= groups:
             for batch in batches:
-                keys, doc = rows(batch)
-                yield _by_document(doc, keys)
+                _, buckets, doc = rows(batch)
+                yield _by_document(doc, buckets, True)
             return
-        keys, doc = (np.concatenate(x) for x in zip(*map(rows, batches), strict=True))
-        keys, doc, least, greatest = _first_of(keys, doc)
-        met = doc > least if earlier else least < greatest
-        yield _by_document(doc[met], keys[met])
+        _, buckets, doc, held, several = _compared(*(np.concatenate(x) for x in zip(*map(rows, batches), strict=True)))
+        yield _by_document(doc[held], buckets[held], True)
+        yield _by_document(doc[several & ~held], buckets[several & ~held], False)
 
-    asked = docs.mapInArrow(ask, "g long, keys binary, docs binary")
-    answers = asked.groupBy("g").applyInArrow(answer, "doc_id long, keys array<long>")
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    asked = docs.mapInArrow(ask, "g long, keys binary, buckets binary, docs binary")
+    answers = asked.groupBy("g").applyInArrow(answer, "doc_id long, buckets array<long>, held boolean")
+    return answers.groupBy("doc_id").agg(*(F.flatten(F.collect_list(F.when(F.col("held") == kind, F.col("buckets")))).alias(name)
+                                           for name, kind in (("held", True), ("unsettled", False))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the strings listed in ``keys`` out of each text."""
+    """Cut the stretches in ``held`` and the strings in ``strings`` out of each text."""
     for piece in pieces(batches, "text", PIECE):
-        data, offsets, starts, _, whole = _strings(piece.column("text"))
-        hit = starts[_listed(piece.column("keys"), whole, np.searchsorted(offsets, starts, "right") - 1)]
+        data, offsets, starts, least, whole = _strings(piece.column("text"))
+        hit = starts[_in_stretches(piece.column("held"), offsets, starts, least, whole)
+                     | _listed(piece.column("strings"), whole, np.searchsorted(offsets, starts, "right") - 1)]
         change = np.zeros(len(data) + 1, np.int64)
         np.add.at(change, hit, 1)
         np.add.at(change, hit + LENGTH, -1)
@@ -191,9 +209,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     known = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("h").alias("_h"))
     # Texts are dealt by document once; every later step reads that exchange.
     leading = own.where(whole).join(known, (F.col("doc_id") == F.col("_id")) & F.array_contains("_h", F.md5("text")), "left_anti")
-    seeds = materialize(_keys_met_elsewhere(leading, _seeds, groups, earlier=False))
-    found = _keys_met_elsewhere(leading.join(seeds, "doc_id"), _refined, groups, earlier=True)
-    cut = leading.join(found, "doc_id", "left").mapInArrow(
+    stretches = materialize(_compare(leading, _seeds, groups))
+    unsettled = stretches.where(F.size("unsettled") > 0).select("doc_id", "unsettled")
+    strings = _compare(leading.join(unsettled, "doc_id"), _refined, groups).select("doc_id", F.col("held").alias("strings"))
+    cut = leading.join(stretches.select("doc_id", "held"), "doc_id", "left").join(strings, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     none = F.lit(0).cast("long")
     short = own.where(~whole).select("doc_id", size.alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
