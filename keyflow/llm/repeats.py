@@ -5,7 +5,7 @@ hash of a longer string is put together from those of its parts (1, 2, 4, ...
 bytes), so nothing is sorted and every task gives the same names.
 
 Naming all strings of 50 bytes would move many times the text.  So each string
-is first represented by the least of the 20-byte buckets within it, of which
+is first represented by the least of the 24-byte buckets within it, of which
 neighbouring strings mostly share one.  Such a stretch of neighbours is settled
 as a whole if an earlier document holds the same one, which is most of a near
 copy.  Only where stretches differ around a common bucket is that bucket refined
@@ -26,8 +26,10 @@ from keyflow.session import materialize
 from keyflow.sources.tables import load
 
 LENGTH = 50
-SEED = 20
+SEED = 24
 PIECE = 2 << 20
+# With more stretches in one piece, a key is known to be refined and goes no further.
+CROWD = 16
 # Text whose buckets are resolved in one group.
 GROUP_BYTES = 16 << 20
 NAMES = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64)
@@ -46,7 +48,7 @@ def _strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     one = NAMES[data]
     four = _pair(two := _pair(one, 1, one), 2, two)
     sixteen = _pair(eight := _pair(four, 4, four), 8, eight)
-    least = _pair(sixteen, 16, four)
+    least = _pair(sixteen, 16, eight)
     least ^= least >> np.uint64(29)
     least *= np.uint64(0xBF58476D1CE4E5B9)
     whole = _pair(longer := _pair(sixteen, 16, sixteen), 18, longer)
@@ -116,52 +118,63 @@ def _by_document(doc: np.ndarray, buckets: np.ndarray, held: bool) -> pa.RecordB
 
 
 def _compared(keys: np.ndarray, buckets: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Entries in order without repetition, and of each whether an earlier document has its bucket, and its key other buckets."""
+    """Entries in order without repetition; of each, whether an earlier document has its bucket, and its rank and number among its key's buckets."""
     order = np.lexsort((doc, buckets, keys))
     keys, buckets, doc = keys[order], buckets[order], doc[order]
     other_key = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
     other = other_key | np.append(True, buckets[1:] != buckets[:-1])[:len(keys)]
     new = other | np.append(True, doc[1:] != doc[:-1])[:len(keys)]
-    of_key = np.cumsum(other_key) - 1
-    several = (np.bincount(of_key[other]) > 1)[of_key]
-    return keys[new], buckets[new], doc[new], ~other[new], several[new]
+    of_key, rank = np.cumsum(other_key) - 1, np.cumsum(other)
+    rank -= rank[other_key][of_key]
+    number = np.bincount(of_key[other])[of_key]
+    return keys[new], buckets[new], doc[new], ~other[new], rank[new], number[new]
 
 
-def _compare(docs: DataFrame, buckets_of: Callable, groups: int) -> DataFrame:
+def _compare(docs: DataFrame, buckets_of: Callable, groups: int, keyed: bool) -> DataFrame:
     """Per ``doc_id``, the buckets ``held`` by a document with a smaller id too, and the ``unsettled`` ones.
 
-    ``buckets_of`` gives a key with each bucket.  A bucket is unsettled in its
-    first document if its key has others.  Within a piece of the table, buckets
-    held earlier are found at once, and only the first document of each is sent
-    on.  So however many documents share one, its group gets one entry from
-    each piece at most.
+    ``buckets_of`` gives a key with each bucket (not ``keyed``: the bucket
+    itself).  A bucket is unsettled in its first document if its key has others.
+    Within a piece of the table, buckets held earlier are found at once, and only
+    the first document of each is sent on.  Of a key with over ``CROWD`` buckets
+    in a piece, two are sent to tell the others and all are unsettled.  So
+    however common a key is, its group gets ``CROWD`` entries from a piece at most.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", PIECE):
             keys, buckets, row = buckets_of(piece)
-            keys, buckets, doc, held, _ = _compared(keys, buckets, np.asarray(piece.column("doc_id"))[row])
+            keys, buckets, doc, held, rank, number = _compared(keys, buckets, np.asarray(piece.column("doc_id"))[row])
+            crowded = ~held & (number > CROWD)
             # Answers go to groups of their own, dealt by document.
-            group = np.where(held, np.uint64(groups) + doc.view(np.uint64) % np.uint64(groups),
-                             (keys >> np.uint64(20)) % np.uint64(groups))
-            order = np.lexsort((doc, group))
-            cuts = np.searchsorted(group[order], np.arange(2 * groups + 1, dtype=np.uint64))
+            home = doc.view(np.uint64) % np.uint64(groups)
+            group = np.where(held, np.uint64(groups) + home, np.where(crowded, np.uint64(2 * groups) + home,
+                                                                      (keys >> np.uint64(20)) % np.uint64(groups)))
+            told = np.flatnonzero(crowded & (rank < 2))
+            entry = np.append(np.arange(len(doc)), told)
+            group = np.append(group, (keys[told] >> np.uint64(20)) % np.uint64(groups))
+            order = np.lexsort((doc[entry], group))
+            cuts = np.searchsorted(group[order], np.arange(3 * groups + 1, dtype=np.uint64))
             some = np.flatnonzero(np.diff(cuts))
-            cut = lambda x, some=some, order=order, cuts=cuts: pa.array(
-                [x[order[cuts[i]:cuts[i + 1]]].tobytes() for i in some], pa.binary())
-            yield pa.record_batch({"g": pa.array(some, pa.int64()), "keys": cut(np.where(held, np.uint64(0), keys)),
-                                   "buckets": cut(buckets), "docs": cut(doc)})
+            parts = [entry[order[cuts[i]:cuts[i + 1]]] for i in some]
+            yield pa.record_batch({
+                "g": pa.array(some, pa.int64()),
+                "keys": pa.array([keys[x].tobytes() if keyed and i < groups else b"" for i, x in zip(some, parts, strict=True)], pa.binary()),
+                "buckets": pa.array([buckets[x].tobytes() for x in parts], pa.binary()),
+                "docs": pa.array([doc[x].tobytes() for x in parts], pa.binary())})
 
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = lambda b: [np.frombuffer(b"".join(b.column(c).to_pylist()), t)
                           for c, t in (("keys", np.uint64), ("buckets", np.uint64), ("docs", np.int64))]
-        if group[0].as_py() >= groups:
+        if (kind := group[0].as_py() // groups) > 0:
             for batch in batches:
                 _, buckets, doc = rows(batch)
-                yield _by_document(doc, buckets, True)
+                yield _by_document(doc, buckets, kind == 1)
             return
-        _, buckets, doc, held, several = _compared(*(np.concatenate(x) for x in zip(*map(rows, batches), strict=True)))
+        keys, buckets, doc = (np.concatenate(x) for x in zip(*map(rows, batches), strict=True))
+        _, buckets, doc, held, _, number = _compared(keys if keyed else buckets, buckets, doc)
         yield _by_document(doc[held], buckets[held], True)
-        yield _by_document(doc[several & ~held], buckets[several & ~held], False)
+        unsettled = ~held & (number > 1)
+        yield _by_document(doc[unsettled], buckets[unsettled], False)
 
     asked = docs.mapInArrow(ask, "g long, keys binary, buckets binary, docs binary")
     answers = asked.groupBy("g").applyInArrow(answer, "doc_id long, buckets array<long>, held boolean")
@@ -209,9 +222,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     known = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("h").alias("_h"))
     # Texts are dealt by document once; every later step reads that exchange.
     leading = own.where(whole).join(known, (F.col("doc_id") == F.col("_id")) & F.array_contains("_h", F.md5("text")), "left_anti")
-    stretches = materialize(_compare(leading, _seeds, groups))
+    stretches = materialize(_compare(leading, _seeds, groups, keyed=True))
     unsettled = stretches.where(F.size("unsettled") > 0).select("doc_id", "unsettled")
-    strings = _compare(leading.join(unsettled, "doc_id"), _refined, groups).select("doc_id", F.col("held").alias("strings"))
+    strings = _compare(leading.join(unsettled, "doc_id"), _refined, groups, keyed=False).select("doc_id", F.col("held").alias("strings"))
     cut = leading.join(stretches.select("doc_id", "held"), "doc_id", "left").join(strings, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     none = F.lit(0).cast("long")
