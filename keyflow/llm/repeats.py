@@ -220,9 +220,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first = hashed.groupBy("h").agg(F.min("doc_id").alias("first"))
     copies = materialize(hashed.join(first, "h").where("doc_id > first").select("doc_id", "h", "n_bytes"))
     known = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("h").alias("_h"))
-    # Texts are dealt by document once; every later step reads that exchange.
+    # Stretches are compared where the texts lie; after that, texts are dealt by document once.
     leading = own.where(whole).join(known, (F.col("doc_id") == F.col("_id")) & F.array_contains("_h", F.md5("text")), "left_anti")
-    stretches = materialize(_compare(leading, _seeds, groups, keyed=True))
+    stretches = materialize(_compare(own.where(whole), _seeds, groups, keyed=True))
     unsettled = stretches.where(F.size("unsettled") > 0).select("doc_id", "unsettled")
     strings = _compare(leading.join(unsettled, "doc_id"), _refined, groups, keyed=False).select("doc_id", F.col("held").alias("strings"))
     cut = leading.join(stretches.select("doc_id", "held"), "doc_id", "left").join(strings, "doc_id", "left").mapInArrow(

@@ -100,6 +100,23 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert universe.where(cascade.contains(F.col("key")) != (F.col("key") % 7 == 0)).count() == 0
 
 
+def test_repeats_around_a_common_string(spark):
+    """A string with hundreds of surroundings, some of which repeat, and near copies of whole texts."""
+    rng = random.Random(2)
+    noise = lambda most: "".join(rng.choice("abcdefgh ") for _ in range(rng.randint(0, most)))
+    line = noise(40) + "=" * 40
+    texts = [noise(40) + rng.choice(["=" * 60, line, line + noise(3) + line]) + noise(40) for _ in range(300)]
+    texts += [t[:20] + "X" + t[20:] for t in texts[:40]]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        own = [text[j:j + 50] for j in range(len(text) - 49)]
+        gone = {k for j, part in enumerate(own) if part in seen for k in range(j, j + 50)}
+        expected[i] = "".join(c for k, c in enumerate(text) if k not in gone)
+        seen.update(own)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(docs).collect()} == expected
+
+
 def test_scores(docs, rows):
     counts = Counter(w for i, t, *_ in rows if i % 4 for w in [*plain_words(t), None])
     n, v = sum(counts.values()), len(counts)
