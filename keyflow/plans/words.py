@@ -158,6 +158,29 @@ def running_token_counts(sentences: DataFrame) -> DataFrame:
     return numbered.select("msg_id", F.col("position").cast("int"), "word", "running_count")
 
 
+def related_terms(sentences: DataFrame, n: int = 3) -> DataFrame:
+    """For each word, the ``n`` others most bound to it by standing in the same messages.
+
+    The likeness of two words is the number of messages with both, divided by
+    that of messages with either.  Rows with one ``msg_id`` are one message, and
+    a word counts once in it.  Each pair is counted in one direction with both
+    words' totals at hand, so pairs are shuffled once before they are ranked.
+    Ties break by word in code point order; a word that is always alone has no row.
+    """
+    held = sentences.select("msg_id", F.explode(F.array_distinct(normalized_tokens("text"))).alias("word")).distinct()
+    totals = held.groupBy("word").agg(F.count("*").alias("n"))
+    messages = held.join(totals, "word").groupBy("msg_id").agg(
+        F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"))
+    pairs = messages.select("words", F.posexplode("words").alias("i", "a")).select(
+        "a", F.explode(F.slice("words", F.col("i") + 2, F.size("words"))).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+    likeness = F.col("together") / (F.col("a.n") + F.col("b.n") - F.col("together"))
+    both = F.array(*(F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("related")) for x, y in ("ab", "ba")))
+    sides = counts.select("together", likeness.alias("likeness"), F.inline(both))
+    ranked = top_n(sides, ["word"], [F.col("likeness").desc(), F.col("related")], n)
+    return ranked.select("word", F.col("rank").cast("int"), "related", "together", "likeness")
+
+
 def write_word_count_reports(counts: DataFrame, table_path: str, report_path: str) -> None:
     """Write ``word count`` lines (one space, no header) and a ``Word=w freq=n`` report.
 
@@ -182,6 +205,11 @@ def trending_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes(materialize(hot_words(spark, folder)))
 
 
+def related_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What a word is about: the three words most bound to it by the same messages."""
+    return related_terms(load_spread(spark, folder, "sentences"))
+
+
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per token, the running total of its word so far in arrival order."""
     return running_token_counts(load_spread(spark, folder, "sentences"))
@@ -282,6 +310,21 @@ WITH t AS (
 SELECT word, count(*)::BIGINT AS count FROM t GROUP BY word
 """
 
+RELATED_WORDS_SQL = """
+WITH t AS (
+  SELECT DISTINCT msg_id, unnest(list_filter(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]+'), lambda x: x <> '')) AS word
+  FROM sentences WHERE text IS NOT NULL),
+n AS (SELECT word, count(*) AS n FROM t GROUP BY word),
+p AS (
+  SELECT x.word, y.word AS related, count(*) AS together
+  FROM t x JOIN t y ON x.msg_id IS NOT DISTINCT FROM y.msg_id AND x.word <> y.word GROUP BY ALL),
+l AS (
+  SELECT p.*, together::DOUBLE / (a.n + b.n - together) AS likeness
+  FROM p JOIN n a ON a.word = p.word JOIN n b ON b.word = p.related),
+r AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY likeness DESC, related) AS rank FROM l)
+SELECT word, rank::INTEGER AS rank, related, together::BIGINT AS together, likeness FROM r WHERE rank <= 3
+"""
+
 LITERAL_WORD_TOTALS_SQL = f"""
 WITH t AS (SELECT unnest({_LITERAL_TOKENS}) AS word FROM sentences)
 SELECT word, count(*)::BIGINT AS count FROM t GROUP BY word

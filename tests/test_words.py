@@ -56,11 +56,19 @@ def test_trending_words_tie_break(spark):
     (words.leaderboard_decode, words.TOP_WORDS_PER_WINDOW_SQL),
     (words.resumable_word_count, words.LITERAL_WORD_TOTALS_SQL),
     (words.running_word_count, words.RUNNING_TOKEN_COUNTS_SQL),
+    (words.related_words, words.RELATED_WORDS_SQL),
 ])
 def test_word_jobs_match_sql(spark, duck, sf001, job, sql):
     check_against_sql(spark, duck, sf001, job, sql)
 
 
+def test_related_terms(spark):
+    # Message 1 is delivered twice and continued; case, order and repeats don't matter; "alone" has no relative.
+    rows = [(1, "Tea cup tea"), (1, "Tea cup tea"), (1, "pot"), (2, "cup TEA"), (3, "pot"), (4, "alone"), (5, None), (6, "")]
+    got = words.related_terms(spark.createDataFrame(rows, "msg_id long, text string"), n=1).collect()
+    assert sorted(map(tuple, got)) == [("cup", 1, "tea", 2, 1.0), ("pot", 1, "cup", 1, 1 / 3), ("tea", 1, "cup", 2, 1.0)]
+
+
 def test_leaderboard_round_trip(spark, sf001):
     ranked = words.hot_words(spark, sf001)
     messages = words.leaderboard_messages(ranked)
