@@ -109,12 +109,26 @@ def _listed(keys: pa.ListArray, values: np.ndarray, row: np.ndarray) -> np.ndarr
     return out
 
 
-def _by_document(doc: np.ndarray, buckets: np.ndarray, held: bool) -> pa.RecordBatch:
-    """One row per document with its list of buckets."""
-    order = np.argsort(doc, kind="stable")
-    docs, starts = np.unique(doc[order], return_index=True)
-    lists = pa.ListArray.from_arrays(np.append(starts, len(doc)).astype(np.int32), pa.array(buckets[order].view(np.int64)))
-    return pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "buckets": lists, "held": pa.array(np.full(len(docs), held))})
+def _packed(group: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
+    """Entries of each ``group`` as one row, with their columns as bytes."""
+    order = np.argsort(group, kind="stable")
+    for some in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        if len(some):
+            yield {"home": int(group[some[0]])} | {name: x[some].tobytes() for name, x in columns.items()}
+
+
+def _by_document(home: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document of a ``home`` group with its lists of ``held`` and ``unsettled`` buckets."""
+    parts = [(np.frombuffer(r["docs"], np.int64), np.frombuffer(r["buckets"], np.int64), r["held"])
+             for batch in batches for r in batch.to_pylist()]
+    docs = np.unique(np.concatenate([d for d, _, _ in parts]))
+    lists = {}
+    for name, kind in (("held", True), ("unsettled", False)):
+        doc, buckets = (np.concatenate([np.zeros(0, np.int64), *(p[i] for p in parts if p[2] == kind)]) for i in (0, 1))
+        order = np.argsort(doc, kind="stable")
+        cuts = np.append(np.searchsorted(doc[order], docs), len(doc)).astype(np.int32)
+        lists[name] = pa.ListArray.from_arrays(cuts, pa.array(buckets[order]))
+    yield pa.record_batch({"doc_id": pa.array(docs)} | lists)
 
 
 def _compared(keys: np.ndarray, buckets: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -165,21 +179,20 @@ def _compare(docs: DataFrame, buckets_of: Callable, groups: int, keyed: bool) ->
     def answer(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = lambda b: [np.frombuffer(b"".join(b.column(c).to_pylist()), t)
                           for c, t in (("keys", np.uint64), ("buckets", np.uint64), ("docs", np.int64))]
-        if (kind := group[0].as_py() // groups) > 0:
-            for batch in batches:
-                _, buckets, doc = rows(batch)
-                yield _by_document(doc, buckets, kind == 1)
-            return
         keys, buckets, doc = (np.concatenate(x) for x in zip(*map(rows, batches), strict=True))
-        _, buckets, doc, held, _, number = _compared(keys if keyed else buckets, buckets, doc)
-        yield _by_document(doc[held], buckets[held], True)
-        unsettled = ~held & (number > 1)
-        yield _by_document(doc[unsettled], buckets[unsettled], False)
+        if (kind := group[0].as_py() // groups) > 0:
+            answers = [(kind == 1, buckets, doc)]
+        else:
+            _, buckets, doc, held, _, number = _compared(keys if keyed else buckets, buckets, doc)
+            answers = [(known, buckets[x], doc[x]) for known, x in ((True, held), (False, ~held & (number > 1)))]
+        sent = [row | {"held": known} for known, buckets, doc in answers
+                for row in _packed(doc.view(np.uint64) % np.uint64(groups), buckets=buckets, docs=doc)]
+        yield pa.RecordBatch.from_pylist(sent, pa.schema([("home", pa.int64()), ("held", pa.bool_()),
+                                                          ("buckets", pa.binary()), ("docs", pa.binary())]))
 
     asked = docs.mapInArrow(ask, "g long, keys binary, buckets binary, docs binary")
-    answers = asked.groupBy("g").applyInArrow(answer, "doc_id long, buckets array<long>, held boolean")
-    return answers.groupBy("doc_id").agg(*(F.flatten(F.collect_list(F.when(F.col("held") == kind, F.col("buckets")))).alias(name)
-                                           for name, kind in (("held", True), ("unsettled", False))))
+    answers = asked.groupBy("g").applyInArrow(answer, "home long, held boolean, buckets binary, docs binary")
+    return answers.groupBy("home").applyInArrow(_by_document, "doc_id long, held array<long>, unsettled array<long>")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
