@@ -16,8 +16,9 @@ task, so a key holding a third of the data would hold a third of the job.
    range, so at most ``n`` (range, key) pairs need a *carry* -- the aggregate
    of the key's rows in all earlier ranges.  Carries are computed from the
    totals of each range's first and last key (at most ``2n`` rows) and
-   broadcast back: their size is bounded by the partition count, not by the
-   data.
+   joined back by range.  A sum or maximum is broadcast, as its size is
+   bounded by the partition count.  A carried list grows with its key, so it
+   is shuffled to the one range that continues it.
 
 The split costs a sampling pass and a checkpoint write, so it is used only
 when it is needed: the size of the largest key group is measured first, and
@@ -64,7 +65,7 @@ def _agg(how: str, col: Column) -> Column:
 
 def _null_safe_match(keys: list[str], left: str, right: str) -> Column:
     conds = [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
-    return reduce(lambda a, b: a & b, conds)
+    return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
 def largest_group(df: DataFrame, keys: list[str]) -> int:
@@ -132,7 +133,9 @@ def split_running_aggregate(df: DataFrame, keys: list[str], order: list[str], va
     frame_end = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(_PID, *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, frame_end))
-    with_local = ranged.withColumn(_LOCAL, _agg(how, F.col(_V)).over(local_w))
+    # Lists are joined by range below; dealing rows by range alone lets window and join share one shuffle.
+    dealt = ranged.repartition(n, _PID) if how == "collect" else ranged
+    with_local = dealt.withColumn(_LOCAL, _agg(how, F.col(_V)).over(local_w))
 
     # Totals of each range's boundary keys, then carries from earlier ranges.
     if keys:
@@ -160,11 +163,11 @@ def split_running_aggregate(df: DataFrame, keys: list[str], order: list[str], va
                         .where(F.col(_CARRY).isNotNull())
     carries = carries.select(_PID, *keys, _CARRY)
 
-    joined = with_local.alias("l").join(
-        F.broadcast(carries.alias("c")),
-        (F.col(f"l.{_PID}") == F.col(f"c.{_PID}")) & (_null_safe_match(keys, "l", "c") if keys else F.lit(True)),
-        "left")
-    local, carry = F.col(f"l.{_LOCAL}"), F.col(f"c.{_CARRY}")
+    # Only the first key of a range has a carry, so each range matches one row at most.
+    carries = carries.hint("merge") if how == "collect" else F.broadcast(carries)
+    joined = with_local.alias("l").join(carries.alias("c"), F.col(f"l.{_PID}") == F.col(f"c.{_PID}"), "left")
+    local = F.col(f"l.{_LOCAL}")
+    carry = F.when(F.col(f"c.{_PID}").isNotNull() & _null_safe_match(keys, "l", "c"), F.col(f"c.{_CARRY}"))
     if how == "sum":
         combined = F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     elif how == "max":

@@ -66,3 +66,13 @@ def test_bound_decides_the_path(spark, skewed):
     expected = sorted(map(str, plain.collect()))
     for df in (over, via_frame, under):
         assert sorted(map(str, df.collect())) == expected
+
+
+def test_lists_are_not_broadcast(spark, skewed, capfd):
+    """A carried list grows with its key: it is joined by range, on the shuffle that the window needs anyway."""
+    split_running_aggregate(skewed, ["k"], ["o"], F.col("v"), "collect", "r", partitions=6).explain()
+    plan = capfd.readouterr().out
+    join = plan[plan.index("SortMergeJoin"):]
+    assert "LeftOuter" in join.splitlines()[0]
+    # What is left to broadcast is the first and last key of each range.
+    assert plan.count("BroadcastExchange") == 1
