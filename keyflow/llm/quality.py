@@ -21,6 +21,8 @@ WINDOW = 8
 FEATURES = ("f_length", "f_symbols", "f_lines", "f_repeats")
 # Standard deviation that each feature has at least: below it, a difference means nothing.
 FLOORS = (0.06, 0.05, 0.12, 0.12)
+# Groups whose estimates, some 200 bytes each, are sent to all rows; of more, rows and estimates are shuffled.
+FEW_GROUPS = 10_000
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -83,10 +85,15 @@ def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
     return out.drop(*[f"s{i}{j}" for i in range(p) for j in range(i + 1)])
 
 
-def _with_distance(rows: DataFrame, moments: DataFrame, keys: list[str]) -> DataFrame:
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], few: bool) -> DataFrame:
+    """Add the figures of its group to each row; ``few`` groups go to the rows, so that a common key needs no task of its own."""
+    return rows.join(F.broadcast(groups) if few else groups, keys)
+
+
+def _with_distance(rows: DataFrame, moments: DataFrame, keys: list[str], few: bool) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance of each row from its group's centre."""
     p = len(FEATURES)
-    out = rows.join(moments, keys)
+    out = _join_groups(rows, moments, keys, few)
     for i in range(p):
         gap = reduce(lambda a, k: a - F.col(f"l{i}{k}") * F.col(f"z{k}"), range(i), F.col(FEATURES[i]) - F.col(f"m{i}"))
         out = out.withColumn(f"z{i}", gap / F.col(f"l{i}{i}"))
@@ -95,7 +102,7 @@ def _with_distance(rows: DataFrame, moments: DataFrame, keys: list[str]) -> Data
     return out.withColumn("distance", total).drop(*names)
 
 
-def _robust_moments(features: DataFrame, keys: list[str], share: float, steps: int) -> DataFrame:
+def _robust_moments(features: DataFrame, keys: list[str], share: float, steps: int, few: bool) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group by concentration steps.
 
     The first subset is the ``share`` of rows nearest to the coordinate-wise
@@ -105,18 +112,18 @@ def _robust_moments(features: DataFrame, keys: list[str], share: float, steps: i
     medians = features.groupBy(*keys).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"c_{f}") for f in FEATURES])
     near = reduce(lambda a, b: a + b, [((F.col(f) - F.col(f"c_{f}")) / s) ** 2
                                        for f, s in zip(FEATURES, FLOORS, strict=True)])
-    rows = features.join(medians, keys).withColumn("distance", near).drop(*[f"c_{f}" for f in FEATURES])
+    rows = _join_groups(features, medians, keys, few).withColumn("distance", near).drop(*[f"c_{f}" for f in FEATURES])
     for step in range(steps + 1):
         cut = rows.groupBy(*keys).agg(F.percentile_approx("distance", share, 1000).alias("cut"))
-        inner = rows.join(cut, keys).where(F.col("distance") <= F.col("cut"))
+        inner = _join_groups(rows, cut, keys, few).where(F.col("distance") <= F.col("cut"))
         moments = materialize(_moments(inner, keys))
         if step < steps:
-            rows = _with_distance(features, moments, keys)
+            rows = _with_distance(features, moments, keys, few)
     return moments
 
 
 def judge_quality(docs: DataFrame, share: float = 0.5, steps: int = 2, cutoff: float = 30.0,
-                  min_group: int = 200) -> DataFrame:
+                  min_group: int = 200, few_groups: int = FEW_GROUPS) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``distance`` and ``kept`` to every row of ``docs``.
 
     ``docs`` needs ``text``, ``lang`` and ``source``; other columns pass
@@ -124,9 +131,10 @@ def judge_quality(docs: DataFrame, share: float = 0.5, steps: int = 2, cutoff: f
     over 30 % of its words in repeated 8-word windows.  Of the others, a text is
     rejected when its squared Mahalanobis distance from the robust centre of
     its language and source exceeds ``cutoff``; languages stand in for sources
-    with fewer than ``min_group`` texts.  Null languages and sources form
-    groups of their own.  Null and empty texts fail the fixed rules.  Equal
-    rows get equal verdicts; an empty table gives an empty one.
+    with fewer than ``min_group`` texts.  Up to ``few_groups`` languages and
+    sources are sent to the rows instead of shuffling these.  Null languages
+    and sources form groups of their own.  Null and empty texts fail the fixed
+    rules.  Equal rows get equal verdicts; an empty table gives an empty one.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     own = docs.select([F.col(f"`{c}`") for c in docs.columns if c not in {*names, "base_failed", "distance", "kept"}])
@@ -134,14 +142,16 @@ def judge_quality(docs: DataFrame, share: float = 0.5, steps: int = 2, cutoff: f
     judged = materialize(text_statistics(own).withColumn("base_failed", failed))
     keyed = judged.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))})
     passed = keyed.where(~F.col("base_failed")).select("_lang", "_source", *[c.alias(f) for f, c in _features().items()])
-    sizes = passed.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = materialize(passed.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n")))
+    few = sizes.count() <= few_groups
     large = sizes.where(F.col("_n") >= min_group).select("_lang", "_source")
-    by_source = _robust_moments(passed.join(large, ["_lang", "_source"], "left_semi"), ["_lang", "_source"], share, steps)
-    by_lang = _robust_moments(passed, ["_lang"], share, steps)
+    in_large = passed.join(F.broadcast(large) if few else large, ["_lang", "_source"], "left_semi")
+    by_source = _robust_moments(in_large, ["_lang", "_source"], share, steps, few)
+    by_lang = _robust_moments(passed, ["_lang"], share, steps, few)
     others = sizes.select("_lang", "_source").join(large, ["_lang", "_source"], "left_anti").join(by_lang, "_lang")
     moments = materialize(by_source.unionByName(others))
     rest = keyed.where(F.col("base_failed")).withColumn("distance", F.lit(None).cast("double"))
-    scored = _with_distance(keyed.where(~F.col("base_failed")).withColumns(_features()), moments, ["_lang", "_source"])
+    scored = _with_distance(keyed.where(~F.col("base_failed")).withColumns(_features()), moments, ["_lang", "_source"], few)
     out = scored.drop(*FEATURES).unionByName(rest).drop("_lang", "_source")
     return out.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
 

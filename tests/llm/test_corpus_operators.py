@@ -210,13 +210,14 @@ def test_passages_match_a_scan(spark, docs, rows):
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in got} == expected
 
 
-def test_quality_statistics_and_outliers(spark):
+@pytest.mark.parametrize("few_groups", [quality.FEW_GROUPS, 0])
+def test_quality_statistics_and_outliers(spark, few_groups):
     line = "one two three four five six seven eight nine ten"
     made = [(i, prose(60), "en", "s") for i in range(300)]
     made += [(900, " ".join(f"{w}###$$$" for w in prose(60).split()), "en", "s"), (901, "\n".join([line] * 3), None, None),
              (902, None, "en", "s"), (903, "a|b\n\n \n", "en", "s")]
     found = {r["doc_id"]: r for r in quality.judge_quality(spark.createDataFrame(
-        made, "doc_id long, text string, lang string, source string")).collect()}
+        made, "doc_id long, text string, lang string, source string"), few_groups=few_groups).collect()}
     assert sum(found[i]["kept"] for i in range(300)) >= 298
     assert not found[900]["base_failed"] and not found[900]["kept"]
     r = found[901]
