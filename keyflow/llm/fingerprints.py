@@ -139,20 +139,31 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        "key": pa.array(((key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(16)).astype(np.int64))})
 
 
+def _linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes whose fingerprints are alike."""
+    known = pairs.join(nodes.select(F.col("node").alias("a"), "fingerprint"), "a").join(
+        nodes.select(F.col("node").alias("b"), F.col("fingerprint").alias("other")), "b")
+    return materialize(known.where(likeness(F.col("fingerprint"), F.col("other")) >= LIKE).select("a", "b"))
+
+
 def group_alike(prints: DataFrame) -> DataFrame:
     """Add ``group_id`` to rows with ``doc_id`` and ``fingerprint``: the smallest ``doc_id`` that links lead to.
 
-    Documents with one fingerprint are one node.  Each node is compared with the first node
-    of each of its bands, on all samples, and linked if they are at least 0.75 alike; no group is paired off, however
-    large.  The fingerprint of a text without characters is linked with its equals only.  Rows without a fingerprint
+    Documents with one fingerprint are one node.  Nodes that share a band are linked if they are at
+    least 0.75 alike on all samples.  Each node is first compared with the first node of each of its bands, which
+    joins large groups without pairing them off; then all nodes of a band that are still apart are compared.
+    The fingerprint of a text without characters is linked with its equals only.  Rows without a fingerprint
     are groups of their own.  Other columns stay, except one named ``group_id``.
     """
     prints = prints.drop("group_id")
     nodes = materialize(prints.where("fingerprint is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"))
     posts = nodes.select("node", "fingerprint").mapInArrow(_bands, "node long, key long")
     first = posts.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
-    pairs = posts.join(first, "key").where("node != hub").select("node", "hub").distinct()
-    known = pairs.join(nodes, "node").join(nodes.select(F.col("node").alias("hub"), F.col("fingerprint").alias("other")), "hub")
-    links = known.where(likeness(F.col("fingerprint"), F.col("other")) >= LIKE).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    met = materialize(posts.join(first, "key"))
+    links = _linked(met.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes)
+    later = met.where("node != hub").join(connect(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    pairs = later.select("key", F.col("node").alias("a"), F.col("root").alias("r")).join(
+        later.select("key", F.col("node").alias("b"), F.col("root").alias("s")), "key").where("a < b and r != s").select("a", "b").distinct()
+    links = links.unionByName(_linked(pairs, nodes))
     named = nodes.join(connect(links), "node", "left").select("fingerprint", F.coalesce("root", "node").alias("group_id"))
     return prints.join(named, "fingerprint", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from keyflow.llm.fingerprints import WIDTH, _matrix, fingerprint, fingerprint_of, group_alike, likeness, likeness_of
+from keyflow.llm.fingerprints import BAND_PLACES, SAMPLES, WIDTH, _matrix, fingerprint, fingerprint_of, group_alike, likeness, likeness_of
 
 WORDS = "the of a river stone light under walks green seven house paper winter quickly brother market".split()
 
@@ -73,3 +74,17 @@ def test_odd_rows(spark):
     pairs = docs.select(likeness(F.col("fingerprint"), F.lit(fingerprint_of(""))).alias("x"), likeness(F.col("fingerprint"), F.lit(None).cast("string")).alias("y"))
     assert {r["x"] for r in pairs.collect()} == {0.0, 1.0} and {r["y"] for r in pairs.collect()} == {None}
     assert group_alike(docs.limit(0)).count() == 0
+
+
+def test_texts_that_meet_behind_the_first_of_a_band_are_linked(spark):
+    """Made-up fingerprints: two are alike but share one band only, whose first text is unlike both."""
+    shared = set(BAND_PLACES[0].tolist())
+    changed = {next(i for i in band.tolist() if i not in shared) for band in BAND_PLACES[1:]}
+    rng = random.Random(5)
+    draw = lambda: "".join(rng.choices(string.ascii_lowercase, k=SAMPLES))
+    second, other = draw(), draw().upper()
+    first = "".join(c if i in shared else other[i] for i, c in enumerate(second)) + draw()
+    third = "".join(c.upper() if i in changed else c for i, c in enumerate(second)) + draw()
+    second += draw()
+    docs = spark.createDataFrame([(i, "0a" + x) for i, x in enumerate([first, second, third])], "doc_id long, fingerprint string")
+    assert {r["doc_id"]: r["group_id"] for r in group_alike(docs).collect()} == {0: 0, 1: 1, 2: 1}
