@@ -1,143 +1,128 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Words are dishes served in restaurants.  There is one restaurant for each kind
-of previous word (told apart by its last byte), and all share one parent, which
-has no context.  A restaurant's tables are the customers of its parent, so how
-customers are seated decides how much each context trusts its own counts.
-Seatings are drawn by Gibbs sampling, and the predictive probabilities of several
-draws are averaged.
-
-Given the sizes of the restaurants, the seating of one word does not depend on
-that of another: a sweep is one pass over the table of word counts, after which
-the sizes are summed anew.
+Words are dishes served in restaurants.  There is one restaurant for each
+previous word, and all share one parent, which has no context.  A restaurant's
+tables are the customers of its parent, so how customers are seated decides how
+much each context trusts its own counts.  Seatings are drawn by Gibbs sampling:
+a sweep draws the tables of every pair of words anew, given the sizes that the
+last sweep left.  The first sweeps are not used; the predictive probabilities
+of later ones are averaged.
+
+A pair seen once has one table, so only pairs seen more often take part in sweeps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.language import fold
-from keyflow.llm.words import LOWERED, coded_words, pieces, text_bytes
+from keyflow.llm.words import LOWERED, coded_words, pieces
 from keyflow.session import materialize
 from keyflow.sources.tables import load
 
-CONTEXTS = 32
-DISCOUNT = np.array([0.8, 0.5])  # of the contexts, and of their parent
-STRENGTH = np.array([10.0, 100.0])
-END = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_BYTES = 24 << 20
+DISCOUNT, STRENGTH = 0.8, 10.0  # of the contexts
+ROOT_DISCOUNT, ROOT_STRENGTH = 0.5, 100.0  # of their parent
+UNUSED = 2  # sweeps before the first that counts
+END = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
+BLOCK_BYTES = 8 << 20
 PIECE = 1 << 20
+EXACT = 200
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens per text (words and one end), and hash and context of each token."""
+    """Tokens per text (words and one end), and the hashes of each token and of the one before; texts begin after an end."""
     counts, codes, dictionary = coded_words(texts, LOWERED)
     words = dictionary.to_numpy(zero_copy_only=False).astype(object)
     hashes = pd.util.hash_array(words) if len(words) else np.zeros(1, np.uint64)
-    data, offsets = text_bytes(dictionary)
-    last = data[offsets[1:] - 1].astype(np.int64) % CONTEXTS if len(words) else np.zeros(1, np.int64)
     sizes = counts + 1
-    ends = np.cumsum(sizes) - 1
     inner = np.ones(int(sizes.sum()), bool)
-    inner[ends] = False
-    token, kind = np.full(len(inner), END), np.zeros(len(inner), np.int64)
-    token[inner], kind[inner] = hashes[codes], last[codes]
-    context = np.concatenate([[0], kind[:-1]])
-    return sizes, token.view(np.int64), context
+    inner[np.cumsum(sizes) - 1] = False
+    token = np.full(len(inner), END)
+    token[inner] = hashes.view(np.int64)[codes]
+    return sizes, token, np.concatenate([[END], token[:-1]])
 
 
 def _count_block(table: pa.Table) -> pa.Table:
-    """Counts of each token and context in the training texts of a block; 0 where only others have them.
+    """Counts of each pair of context and word in the training texts of a block; 0 where only others have them.
 
     ``asks`` marks one row of each word.
     """
     parts = []
     for piece in pieces(table.to_batches(), "text", PIECE):
         sizes, token, context = _tokens(piece.column("text"))
-        learned = np.repeat(np.asarray(piece.column("_learn").cast(pa.int64())), sizes)
-        parts.append(_cells(token, context, learned))
-    words, k, n = _cells(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        parts.append(_pairs(context, token, np.repeat(np.asarray(piece.column("_learn").cast(pa.int64())), sizes)))
+    context, word, n = _pairs(*(np.concatenate(x) for x in zip(*parts, strict=True)))
     block = table.column("_block")[0].as_py()
-    return pa.table({"block": pa.array(np.full(len(words), block)), "word": pa.array(words), "k": pa.array(k.astype(np.int32)),
-                     "n": pa.array(n), "asks": pa.array(np.append(True, words[1:] != words[:-1]))})
-
-
-def _cells(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of word and context with their summed ``n``; those of one word are neighbours."""
-    place, kinds = pd.factorize(word)
-    cells, back = np.unique(place * CONTEXTS + context, return_inverse=True)
-    return kinds[cells // CONTEXTS], cells % CONTEXTS, np.bincount(back, n, len(cells)).astype(np.int64)
+    return pa.table({"block": pa.array(np.full(len(word), block)), "context": pa.array(context), "word": pa.array(word),
+                     "n": pa.array(n), "asks": pa.array(np.append(True, word[1:] != word[:-1]))})
+
+
+def _pairs(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs with their summed ``n``; those of one word are neighbours."""
+    place, kinds = pd.factorize(np.concatenate([word, context]))
+    found, back = np.unique(place[:len(word)] * len(kinds) + place[len(word):], return_inverse=True)
+    return kinds[found % len(kinds)], kinds[found // len(kinds)], np.bincount(back, n, len(found)).astype(np.int64)
+
+
+@cache
+def _arrangements(discount: float) -> np.ndarray:
+    """Logarithm of the weight of all ways to seat ``n`` customers (row) at ``t`` tables (column)."""
+    out = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    out[1, 1] = 0
+    for n in range(1, EXACT):
+        t = np.arange(1, n + 1)
+        out[n + 1, 1:n + 1] = out[n, 1:n + 1] + np.log(n - t * discount)
+        out[n + 1, 1:n + 2] = np.logaddexp(out[n + 1, 1:n + 2], out[n, :n + 1])
+    return out
 
 
-def _seat(rng, n: np.ndarray, base: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
-    """Draw how many tables ``n`` customers of a dish take; ``opening`` is the weight of a new table, times ``base``.
+def draw_tables(rng: np.random.Generator, n: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
+    """Draw how many tables ``n`` customers of a dish take, if a new table weighs ``opening``.
 
-    The first 32 customers sit down one by one, later ones in groups of an
-    eighth of those seated, within which the odds hardly change.
+    Up to 200 customers the law is exact; above, it is close to a normal one.
     """
-    tables = np.minimum(n, 1)
-    live = np.flatnonzero(n > 1)
-    seated = 1
-    while len(live):
-        group = np.minimum(max(1, seated // 8 if seated >= 32 else 1), n[live] - seated)
-        new = opening[live] * base[live]
-        tables[live] += rng.binomial(group, new / (new + seated - discount * tables[live]))
-        seated += max(1, seated // 8 if seated >= 32 else 1)
-        live = live[n[live] > seated]
+    tables = np.ones(len(n), np.int64)
+    order = np.argsort(n, kind="stable")
+    sizes, starts = np.unique(n[order], return_index=True)
+    for size, at in zip(sizes.tolist(), np.split(order, starts[1:]), strict=True):
+        if 1 < size <= EXACT:
+            weight = _arrangements(discount)[size, 1:size + 1] + np.log(opening[at])[:, None] * np.arange(1, size + 1)
+            summed = np.cumsum(np.exp(weight - weight.max(1, keepdims=True)), 1)
+            tables[at] = 1 + (summed < rng.random((len(at), 1)) * summed[:, -1:]).sum(1)
+    many = np.flatnonzero(n > EXACT)
+    if len(many):
+        # Tables come as a Poisson process with heavy-tailed sizes, tilted by 1 - y so that n customers are expected.
+        n, opening = n[many].astype(float), opening[many]
+        low, high = np.full(len(n), -500.0), np.zeros(len(n))
+        for _ in range(60):
+            y = np.exp((low + high) / 2)
+            more = opening * (1 - y) * y**(discount - 1) > n
+            low, high = np.where(more, (low + high) / 2, low), np.where(more, high, (low + high) / 2)
+        mean = opening / discount * (1 - y**discount)
+        spread = mean - n**2 / (n + opening * (1 - discount) * (1 - y)**2 * y**(discount - 2))
+        tables[many] = np.clip(np.rint(rng.normal(mean + 1 - mean / n, np.sqrt(np.maximum(spread, 0)))), 1, n)
     return tables
 
 
-def _sweep(state: DataFrame, opening: np.ndarray, root: tuple[float, float], vocabulary: int, draw: int) -> DataFrame:
-    """Seat every word anew under the given restaurant sizes.
-
-    ``opening`` weighs a new table in each context.  The tables of a word's
-    cells are summed over all draws; ``guests`` and ``shared``, its customers
-    and tables at the parent, have one entry for each.
-    """
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _drawn(rows: DataFrame, n: str, into: str, discount: float, seed: int) -> DataFrame:
+    """Replace the column ``opening`` by ``into``, the tables drawn for ``n`` customers."""
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            k, n, sizes = _flat_cells(batch.column("cells"))
-            rows = len(sizes)
-            of = np.repeat(np.arange(rows), sizes)
-            past, shares = (np.asarray(batch.column(x).flatten()).reshape(rows, draw) for x in ("guests", "shared"))
-            rng = np.random.default_rng([draw, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF if rows else 0])
-            weight = STRENGTH[1] + DISCOUNT[1] * root[1]
-            before = past[:, -1] if draw else sizes
-            parent = (np.maximum(before - DISCOUNT[1], 0) + weight / (vocabulary + 1)) / (STRENGTH[1] + root[0])
-            taken = _seat(rng, n, parent[of], opening[k], DISCOUNT[0])
-            guests = np.bincount(of, taken, rows).astype(np.int64)
-            shared = _seat(rng, guests, np.full(rows, 1 / (vocabulary + 1)), np.full(rows, weight), DISCOUNT[1])
-            lists = lambda x, sizes: pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(x))
-            each = np.full(rows, draw + 1)
-            yield pa.record_batch({
-                "word": batch.column("word"), "cells": batch.column("cells"),
-                "tables": lists(taken + (np.asarray(batch.column("tables").flatten()) if draw else 0), sizes),
-                "guests": lists(np.column_stack([past, guests]).astype(np.int64).ravel(), each),
-                "shared": lists(np.column_stack([shares, shared]).astype(np.int64).ravel(), each)})
-
-    return state.mapInArrow(seat, "word long, cells array<struct<k:int,n:long>>, tables array<long>, "
-                                  "guests array<long>, shared array<long>")
-
-
-def _flat_cells(cells: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context and count of all cells, and how many each word has."""
-    flat = cells.flatten()
-    return (np.asarray(flat.field(0)).astype(np.int64), np.asarray(flat.field(1)).astype(np.int64),
-            np.diff(np.asarray(cells.offsets)))
-
-
-def _by_context(rows: DataFrame, value: str) -> np.ndarray:
-    """Sum ``value`` of ``rows`` for each context ``k``."""
-    out = np.zeros(CONTEXTS)
-    for k, total in rows.groupBy("k").agg(F.sum(value)).collect():
-        out[k] = total
-    return out
+            if batch.num_rows:
+                rng = np.random.default_rng([seed, batch.column("word")[0].as_py() & 0xFFFFFFFF])
+                taken = draw_tables(rng, np.asarray(batch.column(n)), np.asarray(batch.column("opening")), discount)
+                yield batch.drop_columns(["opening"]).append_column(into, pa.array(taken))
+
+    kept = [f for f in rows.schema if f.name != "opening"]
+    return rows.mapInArrow(draw, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept) + f", {into} long")
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -146,6 +131,48 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(np.append(keys, 0)[at] == wanted, at, len(keys)) if len(keys) else at
 
 
+def _seat(pairs: DataFrame, draws: int) -> tuple[DataFrame, DataFrame, list[float], int, int]:
+    """Sample the seating of all ``pairs`` (``context``, ``word``, ``n``).
+
+    Returns the pairs with ``own``, their count less the discount of their
+    tables; the words with their count ``n`` and, for each draw, their
+    probability at the parent (``parents``) and the weight that their own restaurant gives to it
+    (``trust``); the probability of an unknown word in each draw; and the
+    numbers of training tokens and of different ones.
+    """
+    one = F.count(F.lit(1))
+    none = F.array().cast("array<double>")
+    words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n"), one.alias("before")).join(
+        pairs.groupBy(F.col("context").alias("word")).agg(one.alias("after")), "word").withColumns({"parents": none, "trust": none}))
+    n_train, vocabulary = words.agg(F.sum("n"), one).first()
+    state = pairs.where("n > 1").withColumns({"t": F.lit(1).cast("long"), "kept": F.lit(0).cast("long")})
+    unknown, shared = [], float(vocabulary)
+    for sweep in range(UNUSED + draws + 1):
+        # Tables beyond the first of each pair, as customers of the parent and as tables of the context.
+        more = lambda c: state.groupBy(F.col(c).alias("word")).agg(F.sum(F.col("t") - 1).alias(f"more_{c}"))
+        sized = words.join(more("word"), "word", "left").join(more("context"), "word", "left").select(
+            *words.columns, (F.col("before") + F.coalesce("more_word", F.lit(0))).alias("guests"),
+            (F.col("after") + F.coalesce("more_context", F.lit(0))).alias("tables"),
+            F.lit((ROOT_STRENGTH + ROOT_DISCOUNT * shared) / (vocabulary + 1)).alias("opening"))
+        sized = materialize(_drawn(sized, "guests", "shared", ROOT_DISCOUNT, 2 * sweep))
+        guests, shared = (float(x or 0) for x in sized.agg(F.sum("guests"), F.sum("shared")).first())
+        new = (ROOT_STRENGTH + ROOT_DISCOUNT * shared) / (vocabulary + 1)
+        parent = (F.col("guests") - ROOT_DISCOUNT * F.col("shared") + new) / (ROOT_STRENGTH + guests)
+        opening = STRENGTH + DISCOUNT * F.col("tables")
+        if sweep > UNUSED:
+            unknown.append(new / (ROOT_STRENGTH + guests))
+            sized = sized.withColumns({"parents": F.concat("parents", F.array(parent)),
+                                       "trust": F.concat("trust", F.array(opening / (STRENGTH + F.col("n"))))})
+        words = sized.select(words.columns)
+        if sweep < UNUSED + draws:
+            asked = state.drop("t").join(sized.select("word", parent.alias("p")), "word").join(
+                sized.select(F.col("word").alias("context"), opening.alias("w")), "context")
+            state = _drawn(asked.withColumn("opening", F.col("p") * F.col("w")).drop("p", "w"), "n", "t", DISCOUNT, 2 * sweep + 1)
+            state = materialize(state.withColumn("kept", F.col("kept") + F.col("t")) if sweep >= UNUSED else state)
+    own = state.select("context", "word", (F.col("n") - DISCOUNT * F.col("kept") / draws).alias("own"))
+    return own.unionByName(pairs.where("n = 1").select("context", "word", F.lit(1 - DISCOUNT).alias("own"))), words, unknown, n_train or 0, vocabulary
+
+
 def score_texts(docs: DataFrame, learn: Column, draws: int = 2) -> DataFrame:
     """Replace ``text`` by token counts and log10 probabilities in every row of ``docs``.
 
@@ -162,74 +189,45 @@ def score_texts(docs: DataFrame, learn: Column, draws: int = 2) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(-(-total // BLOCK_BYTES) or 1))
     dealt = own.withColumns({"_block": block, "_learn": F.coalesce(learn, F.lit(False))})
     cells = materialize(dealt.select("_block", "_learn", "text").groupBy("_block").applyInArrow(
-        _count_block, "block long, word long, k int, n long, asks boolean"))
-    by_context = cells.where("n > 0").repartition("word").groupBy("word", "k").agg(F.sum("n").alias("n"))
-    none = F.array().cast("array<long>")
-    state = materialize(by_context.groupBy("word").agg(F.collect_list(F.struct("k", "n")).alias("cells")).select(
-        "word", "cells", none.alias("tables"), none.alias("guests"), none.alias("shared")))
-    each = state.select(F.explode("cells").alias("x")).select("x.k", "x.n", F.lit(1).alias("one"))
-    customers, tables = _by_context(each, "n"), _by_context(each, "one")
-    n_train, vocabulary = int(customers.sum()), state.count()
-    root = (float(tables.sum()), float(vocabulary))
-    trust, roots, before = [], [], np.zeros(CONTEXTS)
-    for draw in range(draws):
-        state = materialize(_sweep(state, STRENGTH[0] + DISCOUNT[0] * tables, root, vocabulary, draw))
-        summed = _by_context(state.select(F.explode(F.arrays_zip("cells", "tables")).alias("x")).select(
-            "x.cells.k", F.col("x.tables").alias("t")), "t")
-        tables, before = summed - before, summed
-        root = tuple(float(x or 0) for x in state.agg(F.sum(F.get("guests", F.lit(draw))), F.sum(F.get("shared", F.lit(draw)))).first())
-        trust.append((STRENGTH[0] + DISCOUNT[0] * tables) / (STRENGTH[0] + customers))
-        roots.append(root)
-    # One list per word moves far fewer bytes than nested columns: parent's figures, then tables, then context and count.
-    places = F.transform("cells", lambda c: c["n"] * CONTEXTS + c["k"])
-    model = state.select("word", F.concat("guests", "shared", "tables", places).alias("seats"))
-    asked = cells.where("asks").select("block", "word").join(model, "word")
+        _count_block, "block long, context long, word long, n long, asks boolean"))
+    pairs = materialize(cells.where("n > 0").groupBy("context", "word").agg(F.sum("n").alias("n")))
+    seated, words, unknown, n_train, vocabulary = _seat(pairs, draws)
+    # What a block needs to know: its words, in rows without a context, and its pairs.
+    answers = cells.where("asks").select("block", "word").join(words.select("word", "n", "parents", "trust"), "word").unionByName(
+        cells.select("block", "context", "word").join(seated, ["context", "word"]), allowMissingColumns=True)
     kept = [f for f in own.schema if f.name != "text"]
 
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("word")
-        known, seats = (pa.concat_arrays(words.column(x).chunks or [pa.array([], words.schema.field(x).type)]) for x in ("word", "seats"))
-        known, flat = np.asarray(known), np.asarray(seats.flatten())
-        lengths = np.diff(np.asarray(seats.offsets))
-        begin, sizes = np.cumsum(lengths) - lengths, (lengths - 2 * draws) // 2
-        guests, shared = (flat[begin[:, None] + np.arange(draws) + i] for i in (0, draws))
-        of = np.repeat(np.arange(len(known)), sizes)
-        at = np.arange(len(of)) + (begin + 2 * draws - np.cumsum(sizes) + sizes)[of]
-        seated, (n, k) = flat[at], np.divmod(flat[at + sizes[of]], CONTEXTS)
-        # Each list ends with what holds for unknown words or cells.
-        count = np.append(np.bincount(of, n, len(known)), 0)
-        trusted = np.append((n - DISCOUNT[0] * seated / draws) / (STRENGTH[0] + customers[k]), 0)
-        parents = [(np.append(guests[:, i] - DISCOUNT[1] * shared[:, i], 0)
-                    + (STRENGTH[1] + DISCOUNT[1] * tables) / (vocabulary + 1)) / (STRENGTH[1] + customers_)
-                   for i, (customers_, tables) in enumerate(roots)]
-        order = np.argsort(of * CONTEXTS + k)
-        keys = (of * CONTEXTS + k)[order]
-        order = np.append(order, len(order))
-        # The texts need this memory.
-        del words, seats, flat, at, of, n, k, seated, guests, shared
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        alone = pc.is_null(found.column("context"))
+        of_words = found.filter(alone).sort_by("word")
+        lists = lambda c: np.asarray(of_words.column(c).combine_chunks().flatten()).reshape(-1, draws)
+        known = np.asarray(of_words.column("word"))
+        # Each list ends with what holds for unknown words.
+        count = np.append(np.asarray(of_words.column("n")).astype(np.int64), 0)
+        parents, trust = np.vstack([lists("parents"), [unknown]]), np.vstack([lists("trust"), np.ones((1, draws))])
+        of_pairs = found.filter(pc.invert(alone))
+        keys = _find(known, np.asarray(of_pairs.column("context"))) * len(count) + _find(known, np.asarray(of_pairs.column("word")))
+        order = np.argsort(keys)
+        keys, seats = keys[order], np.append(np.asarray(of_pairs.column("own"))[order], 0)
+        del found, of_words, of_pairs, order  # The texts need this memory.
         out = []
         for piece in pieces(texts.to_batches(), "text", PIECE):
             sizes, token, context = _tokens(piece.column("text"))
             text = np.repeat(np.arange(len(sizes)), sizes)
-            place, kinds = pd.factorize(token)
-            row = _find(known, kinds)
-            cell, pairs = pd.factorize(place * CONTEXTS + context)
-            word, k = row[pairs // CONTEXTS], pairs % CONTEXTS
-            p = trusted[order[_find(keys, word * CONTEXTS + k)]]
-            for weight, parent in zip(trust, parents, strict=True):
-                p = p + weight[k] * parent[word] / draws
+            word, before = _find(known, token), _find(known, context)
+            p = seats[_find(keys, before * len(count) + word)] / (STRENGTH + count[before]) + (trust[before] * parents[word]).mean(1)
             add = lambda x: np.bincount(text, x, len(sizes))
             nothing = np.zeros(len(sizes))
             out.append(pa.table({f.name: piece.column(f.name) for f in kept} | {
-                "n_tokens": pa.array(sizes.astype(np.int64)), "n_known": pa.array(add((count[row] > 0)[place]).astype(np.int64)),
+                "n_tokens": pa.array(sizes.astype(np.int64)), "n_known": pa.array(add(count[word] > 0).astype(np.int64)),
                 "train_tokens": pa.array(np.full(len(sizes), n_train)),
-                "base_score": pa.array(add(np.log10((count[row] + 1) / (n_train + vocabulary + 1))[place]) if n_train else nothing),
-                "score": pa.array(add(np.log10(p)[cell]) if n_train else nothing)}))
+                "base_score": pa.array(add(np.log10((count[word] + 1) / (n_train + vocabulary + 1))) if n_train else nothing),
+                "score": pa.array(add(np.log10(p)) if n_train else nothing)}))
         return pa.concat_tables(out)
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
                        + ["n_tokens long, n_known long, train_tokens long, base_score double, score double"])
-    return dealt.drop("_learn").groupBy("_block").cogroup(asked.groupBy("block")).applyInArrow(score, schema)
+    return dealt.drop("_learn").groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

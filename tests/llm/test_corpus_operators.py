@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,3 +275,20 @@ def test_model_prefers_words_in_their_context(spark):
     assert math.isclose(found[100]["base_score"], found[101]["base_score"])
     assert found[100]["score"] > found[101]["score"] + 2
     assert found[100]["score"] > found[100]["base_score"]
+
+
+def test_scores_tell_previous_words_with_one_ending_apart(spark):
+    """Made-up texts in which the last letter of a word says nothing about the next word."""
+    rows = [(i, " ".join(rng.choice(["ka x", "la y"]) for _ in range(30)), True) for i in range(40)]
+    rows += [(100, "ka x la y", False), (101, "ka y la x", False)]
+    found = {r["doc_id"]: r for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
+    assert found[100]["score"] > found[101]["score"] + 2
+
+
+def test_table_counts_follow_their_law():
+    """Up to 200 customers the law is exact; just above, the normal one must continue it."""
+    draw = lambda n, opening: scoring.draw_tables(np.random.default_rng(1), np.full(20000, n), np.full(20000, opening), 0.8)
+    # Two customers share a table with weight 1 - 0.8 and sit apart with the weight of the new table.
+    assert math.isclose((draw(2, 0.3) == 2).mean(), 0.3 / 0.5, abs_tol=0.02)
+    for opening in (5.0, 50.0):
+        assert math.isclose(draw(200, opening).mean(), draw(201, opening).mean(), rel_tol=0.05, abs_tol=1)
