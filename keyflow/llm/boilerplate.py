@@ -58,7 +58,7 @@ def copy_groups(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     grams = F.transform("words", lambda x, i: F.xxhash64(x, *[F.get("words", i + k) for k in range(1, 5)]))
     sketches = words.select("node", F.slice(F.sort_array(F.array_distinct(grams)), 1, KEPT).alias("kept"))
     # An inner join, since a semi-join would be moved below the sketches, to the texts.
-    kept = materialize(sketches.join(wanted.distinct(), "node").dropDuplicates(["node"]))
+    kept = materialize(sketches.join(wanted.distinct().hint("merge"), "node").dropDuplicates(["node"]))
     posts = kept.select("node", F.explode(F.slice("kept", 1, POSTED)).alias("v"))
     drawn = posts.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(
         F.xxhash64("v", "node").alias("order"), "node")).alias("other")).where("n > 1")
@@ -99,7 +99,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     found = materialize(boilerplate_lines(spread, groups, min_sites))
     hits = spread.join(found, ["a", "b"], "left_semi").groupBy("doc").agg(F.collect_set("place").alias("_places"))
     hits = hits.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_hash"), "_places")
-    joined = own.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    # Merged at any size: the marked lines grow with the texts, so they don't fit a broadcast for long.
+    joined = own.join(hits.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     rest = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_places", i))
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     return joined.withColumns({"text": text, "n_removed_lines": F.coalesce(F.size("_places"), F.lit(0))}).select(
