@@ -132,10 +132,10 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _seat(pairs: DataFrame, draws: int) -> tuple[DataFrame, DataFrame, list[float], int, int]:
-    """Sample the seating of all ``pairs`` (``context``, ``word``, ``n``).
+    """Sample the seating of all ``pairs`` (``context``, ``word``, ``n``, and ``least``, the smallest count in a block).
 
     Returns the pairs with ``own``, their count less the discount of their
-    tables; the words with their count ``n`` and, for each draw, their
+    tables, without those that only one block holds, and once; the words with their count ``n`` and, for each draw, their
     probability at the parent (``parents``) and the weight that their own restaurant gives to it
     (``trust``); the probability of an unknown word in each draw; and the
     numbers of training tokens and of different ones.
@@ -145,7 +145,7 @@ def _seat(pairs: DataFrame, draws: int) -> tuple[DataFrame, DataFrame, list[floa
     words = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n"), one.alias("before")).join(
         pairs.groupBy(F.col("context").alias("word")).agg(one.alias("after")), "word").withColumns({"parents": none, "trust": none}))
     n_train, vocabulary = words.agg(F.sum("n"), one).first()
-    state = pairs.where("n > 1").withColumns({"t": F.lit(1).cast("long"), "kept": F.lit(0).cast("long")})
+    state = pairs.where("n > 1").drop("least").withColumns({"t": F.lit(1).cast("long"), "kept": F.lit(0).cast("long")})
     unknown, shared = [], float(vocabulary)
     for sweep in range(UNUSED + draws + 1):
         # Tables beyond the first of each pair, as customers of the parent and as tables of the context.
@@ -170,7 +170,8 @@ def _seat(pairs: DataFrame, draws: int) -> tuple[DataFrame, DataFrame, list[floa
             state = _drawn(asked.withColumn("opening", F.col("p") * F.col("w")).drop("p", "w"), "n", "t", DISCOUNT, 2 * sweep + 1)
             state = materialize(state.withColumn("kept", F.col("kept") + F.col("t")) if sweep >= UNUSED else state)
     own = state.select("context", "word", (F.col("n") - DISCOUNT * F.col("kept") / draws).alias("own"))
-    return own.unionByName(pairs.where("n = 1").select("context", "word", F.lit(1 - DISCOUNT).alias("own"))), words, unknown, n_train or 0, vocabulary
+    once = pairs.where("n = 1 and least = 0").select("context", "word", F.lit(1 - DISCOUNT).alias("own"))
+    return own.unionByName(once), words, unknown, n_train or 0, vocabulary
 
 
 def score_texts(docs: DataFrame, learn: Column, draws: int = 2) -> DataFrame:
@@ -190,9 +191,10 @@ def score_texts(docs: DataFrame, learn: Column, draws: int = 2) -> DataFrame:
     dealt = own.withColumns({"_block": block, "_learn": F.coalesce(learn, F.lit(False))})
     cells = materialize(dealt.select("_block", "_learn", "text").groupBy("_block").applyInArrow(
         _count_block, "block long, context long, word long, n long, asks boolean"))
-    pairs = materialize(cells.where("n > 0").groupBy("context", "word").agg(F.sum("n").alias("n")))
+    pairs = materialize(cells.groupBy("context", "word").agg(F.sum("n").alias("n"), F.min("n").alias("least")).where("n > 0"))
     seated, words, unknown, n_train, vocabulary = _seat(pairs, draws)
-    # What a block needs to know: its words, in rows without a context, and its pairs.
+    # What a block needs to know: its words, in rows without a context, and its pairs.  Pairs of its training texts
+    # that are not among them occur once in all.
     answers = cells.where("asks").select("block", "word").join(words.select("word", "n", "parents", "trust"), "word").unionByName(
         cells.select("block", "context", "word").join(seated, ["context", "word"]), allowMissingColumns=True)
     kept = [f for f in own.schema if f.name != "text"]
@@ -210,12 +212,20 @@ def score_texts(docs: DataFrame, learn: Column, draws: int = 2) -> DataFrame:
         order = np.argsort(keys)
         keys, seats = keys[order], np.append(np.asarray(of_pairs.column("own"))[order], 0)
         del found, of_words, of_pairs, order  # The texts need this memory.
-        out = []
+        read, learned = [], [np.zeros(0, np.int64)]
         for piece in pieces(texts.to_batches(), "text", PIECE):
             sizes, token, context = _tokens(piece.column("text"))
+            pair = _find(known, context) * len(count) + _find(known, token)
+            learned.append(np.unique(pair[np.repeat(np.asarray(piece.column("_learn").cast(pa.uint8())) > 0, sizes)]))
+            read.append((piece, sizes, pair))
+        learned = np.unique(np.concatenate(learned))
+        out = []
+        for piece, sizes, pair in read:
             text = np.repeat(np.arange(len(sizes)), sizes)
-            word, before = _find(known, token), _find(known, context)
-            p = seats[_find(keys, before * len(count) + word)] / (STRENGTH + count[before]) + (trust[before] * parents[word]).mean(1)
+            before, word = np.divmod(pair, len(count))
+            at = _find(keys, pair)
+            seated = np.where((at == len(keys)) & (_find(learned, pair) < len(learned)), 1 - DISCOUNT, seats[at])
+            p = seated / (STRENGTH + count[before]) + (trust[before] * parents[word]).mean(1)
             add = lambda x: np.bincount(text, x, len(sizes))
             nothing = np.zeros(len(sizes))
             out.append(pa.table({f.name: piece.column(f.name) for f in kept} | {
@@ -227,7 +237,7 @@ def score_texts(docs: DataFrame, learn: Column, draws: int = 2) -> DataFrame:
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
                        + ["n_tokens long, n_known long, train_tokens long, base_score double, score double"])
-    return dealt.drop("_learn").groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return dealt.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -285,6 +285,15 @@ def test_scores_tell_previous_words_with_one_ending_apart(spark):
     assert found[100]["score"] > found[101]["score"] + 2
 
 
+def test_pairs_seen_once_count_alike_in_every_block(spark, monkeypatch):
+    """Made-up texts, each in a block of its own: a training text, a copy that is held out, and its words in another order."""
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 1)
+    rows = [(1, "ka la mo ne", True), (2, "pi ro su ta", True), (3, "ka la mo ne", False), (4, "la ka ne mo", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r["doc_id"]: r["score"] for r in scoring.score_texts(docs, F.col("learn")).collect()}
+    assert math.isclose(found[1], found[3]) and math.isclose(found[1], found[2]) and found[3] > found[4] + 0.1
+
+
 def test_table_counts_follow_their_law():
     """Up to 200 customers the law is exact; just above, the normal one must continue it."""
     draw = lambda n, opening: scoring.draw_tables(np.random.default_rng(1), np.full(20000, n), np.full(20000, opening), 0.8)
