@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import (boilerplate, decontaminate, language, licenses, mixing, near_duplicates, quality, repeats,
                          scoring, url_filter)
+from keyflow.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 rng = random.Random(4)
@@ -301,3 +303,15 @@ def test_table_counts_follow_their_law():
     assert math.isclose((draw(2, 0.3) == 2).mean(), 0.3 / 0.5, abs_tol=0.02)
     for opening in (5.0, 50.0):
         assert math.isclose(draw(200, opening).mean(), draw(201, opening).mean(), rel_tol=0.05, abs_tol=1)
+
+
+def test_scoring_keeps_its_tables_small(spark):
+    """Made-up texts in which most pairs of words are seen once: tables written on the way hold less than the texts."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{int(5000 * rng.random() ** 2)}" for _ in range(1000)), i % 7 > 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").coalesce(1)
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    scoring.score_texts(docs, F.col("learn"))
+    assert 0 < size() - before < sum(len(t) for _, t, _ in rows)
