@@ -6,7 +6,7 @@ character or copies this one again.  Walks over two texts meet again soon after
 an inserted, deleted or changed character, so a small edit distance becomes a small
 Hamming distance between the copies.  Bits let the walk go on less often at white space, and least often at the end
 of a sentence: walks that are further apart meet there.  A fingerprint keeps what stands
-at 128 fixed steps of the copy.  Texts are found through bands of these samples and verified on all of them.
+around 128 fixed steps of the copy.  Texts are found through bands of these samples and verified on all of them.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ PHASES = 2048  # the random bits repeat after so many steps
 CLASSES = 64
 SAMPLES = 128
 SHORTEST = 6  # copies of up to 2^6 steps share one scale
-BANDS, BAND_WIDTH = 20, 8
-LEAST_SAID = 3  # bands that lie mostly beyond the end of a text would meet by chance
-LIKE = 0.75
+BANDS, BAND_WIDTH = 24, 8
+LIKE = 0.7
+# A text fills at least half of its own scale, so one that says less than this on the next scale is like none there.
+LEAST_SAID = int(LIKE * SAMPLES / 2)
 END = ord("-")
 SYMBOLS = np.frombuffer((string.ascii_letters + string.digits + "+").encode(), np.uint8)
 WIDTH = 2 + 2 * SAMPLES
@@ -43,7 +44,15 @@ CLASS_OF = np.array([0 if chr(c).isspace() and c != 10 else 1 if chr(c) in "\n.,
 _random = np.random.default_rng(11)
 # Sampled steps, as shares of the longest copy of a scale.
 STEPS = (np.arange(SAMPLES) + _random.random(SAMPLES)) / SAMPLES
-BAND_PLACES = np.stack([_random.choice(SAMPLES, BAND_WIDTH, replace=False) for _ in range(BANDS)])
+_orders = np.stack([_random.permutation(SAMPLES) for _ in range(BANDS)])
+BAND_PLACES = _orders[:, :BAND_WIDTH]
+# The places of each band in a text that ends after so many samples: the first ones of the band's order that it reaches.
+PLACES_BEFORE = np.stack([np.stack([o[o < end][:BAND_WIDTH] if end >= BAND_WIDTH else o[:BAND_WIDTH] for o in _orders]) for end in range(SAMPLES + 1)])
+# A sample is a character with three before and two after it: shorter pieces often agree in texts that have nothing in common.
+BEFORE, AFTER = 3, 2
+WEIGHTS = _random.integers(1, 2**63, BEFORE + 1 + AFTER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Each sample has its own hash, so texts that stand still for many steps agree by chance in few of them, not in all.
+HASHES = np.tile(_random.integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1), 2)
 
 
 @cache
@@ -72,11 +81,11 @@ def fingerprint_of(text: str) -> str:
     characters = (points ^ (points >> 8) ^ (points >> 16)).astype(np.uint8)
     leaves = _walk(CLASS_OF[characters])
     scale = max(SHORTEST, int(leaves[-1]).bit_length() if len(leaves) else 0)
-    # A sample is a character with the two after it, since single ones often agree by chance.
-    three = np.convolve(np.append(characters, [0, 0]).astype(np.int64), [1, 37, 1369], "valid") if len(characters) else characters
-    symbols = np.append(SYMBOLS[three % len(SYMBOLS)], np.uint8(END))
     steps = np.concatenate([STEPS * 2**scale, STEPS * 2**(scale + 1)]).astype(np.int64)
-    return f"{scale:02x}" + symbols[np.searchsorted(leaves, steps, "right")].tobytes().decode()
+    at = np.searchsorted(leaves, steps, "right")
+    around = np.pad(characters, (BEFORE, AFTER + 1))[at[:, None] + np.arange(len(WEIGHTS))].astype(np.uint64) @ WEIGHTS
+    symbols = SYMBOLS[(around * HASHES >> np.uint64(32)) % np.uint64(len(SYMBOLS))]
+    return f"{scale:02x}" + np.where(at < len(characters), symbols, np.uint8(END)).tobytes().decode()
 
 
 def _matrix(prints: pa.Array) -> np.ndarray:
@@ -130,12 +139,13 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scales = _scales(rows)
         for half in (0, 1):
             samples = rows[:, 2 + half * SAMPLES:][:, :SAMPLES]
-            for band, places in enumerate(BAND_PLACES):
-                said = (samples[:, places] != END).sum(1) >= LEAST_SAID
-                own = np.ascontiguousarray(samples[said][:, places]).view(np.uint64)[:, 0]
+            ends = (samples != END).sum(1)
+            said = np.flatnonzero(ends >= (LEAST_SAID if half else BAND_WIDTH))
+            for band in range(BANDS):
+                own = np.ascontiguousarray(samples[said[:, None], PLACES_BEFORE[ends[said], band]]).view(np.uint64)[:, 0]
                 # 48 bits for band, scale and samples: shorter rows to shuffle, and chance meetings are verified like others.
                 key = (own + ((scales[said] + half) * BANDS + band).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                yield pa.record_batch({"node": batch.column("node").filter(pa.array(said)),
+                yield pa.record_batch({"node": batch.column("node").take(pa.array(said)),
                                        "key": pa.array(((key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(16)).astype(np.int64))})
 
 
@@ -150,7 +160,7 @@ def group_alike(prints: DataFrame) -> DataFrame:
     """Add ``group_id`` to rows with ``doc_id`` and ``fingerprint``: the smallest ``doc_id`` that links lead to.
 
     Documents with one fingerprint are one node.  Nodes that share a band are linked if they are at
-    least 0.75 alike on all samples.  Each node is first compared with the first node of each of its bands, which
+    least 0.7 alike on all samples.  Each node is first compared with the first node of each of its bands, which
     joins large groups without pairing them off; then all nodes of a band that are still apart are compared.
     The fingerprint of a text without characters is linked with its equals only.  Rows without a fingerprint
     are groups of their own.  Other columns stay, except one named ``group_id``.

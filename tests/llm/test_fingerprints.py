@@ -8,7 +8,7 @@ import string
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from keyflow.llm.fingerprints import BAND_PLACES, SAMPLES, WIDTH, _matrix, fingerprint, fingerprint_of, group_alike, likeness, likeness_of
+from keyflow.llm.fingerprints import BAND_PLACES, SAMPLES, WIDTH, _bands, _matrix, fingerprint, fingerprint_of, group_alike, likeness, likeness_of
 
 WORDS = "the of a river stone light under walks green seven house paper winter quickly brother market".split()
 
@@ -88,3 +88,20 @@ def test_texts_that_meet_behind_the_first_of_a_band_are_linked(spark):
     second += draw()
     docs = spark.createDataFrame([(i, "0a" + x) for i, x in enumerate([first, second, third])], "doc_id long, fingerprint string")
     assert {r["doc_id"]: r["group_id"] for r in group_alike(docs).collect()} == {0: 0, 1: 1, 2: 1}
+
+
+def test_only_texts_with_common_passages_are_compared():
+    """Made-up texts: unrelated ones of one style share no band, though they pause at the same marks; edited copies do."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices(string.ascii_uppercase, k=rng.randint(2, 9)))
+    texts = ["!! ".join(word() for _ in range(rng.randint(60, 90))) + "!!" for _ in range(300)]
+    texts += [" ".join(word().lower() for _ in range(4)) + "." for _ in range(300)]
+    copies = [edited(rng, t, 1) for t in texts[:300]]
+    prints = pa.array([fingerprint_of(t) for t in texts + copies])
+    posts = pa.Table.from_batches(_bands([pa.record_batch({"node": pa.array(range(len(prints)), pa.int64()), "fingerprint": prints})]))
+    members = {}
+    for node, key in zip(posts["node"].to_pylist(), posts["key"].to_pylist(), strict=True):
+        members.setdefault(key, set()).add(node)
+    met = {(a, b) for group in members.values() for a in group for b in group if a < b}
+    assert sum((i, i + 600) in met for i in range(300)) >= 290
+    assert sum(b - a != 600 for a, b in met) < len(texts)
