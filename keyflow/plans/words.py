related_words: count the pairs of a word in one place before shuffling them

Symptom: counting pairs of words spilled 229 MB to disk on 17 MB of sentences (606,078 rows), and the largest executor took 2,135 MB.
Evidence: every task met nearly all pairs of the corpus and held a count of each; 12 tasks sent on 26.4 million partial counts for 5.1 million different pairs at most, with up to 436 MB in one task.
Fix: messages are first dealt out by share of the vocabulary, so a task counts only pairs whose rarer word is in its share; they are also dealt by id, so a pair that is everywhere is counted by several tasks.
Effect: at 1 GB of input CPU 909 -> 855 s, shuffle 2.66 -> 4.52 GB, spill 1.90 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 4584 -> 3289 s, shuffle 17.91 -> 21.22 GB, spill 16.80 -> 5.57 GB, read 0.85 -> 0.85 GB, longest task 41 -> 45 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 941 -> 726 s, shuffle 2.66 -> 4.52 GB, spill 1.90 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 805 -> 336 MB.

@@ -9,7 +9,7 @@ task forwards at most three rows per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.render import word_freq_line
@@ -20,9 +20,12 @@ from keyflow.operators.ranking import ranked_array, top_n
 from keyflow.operators.running import running_position
 from keyflow.operators.runs import label_runs
 from keyflow.operators.windows import end_millis, window_count
-from keyflow.session import materialize
+from keyflow.session import materialize, shuffle_partitions
 from keyflow.sources.tables import load, load_spread
 
+# Parts of the vocabulary whose pairs of words are counted apart.
+WORD_SHARES = 16
+
 # ---------------------------------------------------------------- operators
 
 
@@ -158,22 +161,46 @@ def running_token_counts(sentences: DataFrame) -> DataFrame:
     return numbered.select("msg_id", F.col("position").cast("int"), "word", "running_count")
 
 
+def term_pairs(messages: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of each message's array ``words``, ``a`` standing first, dealt out by the share of ``a``.
+
+    ``words`` holds structs with a field ``word``.  A task gets the pairs of one
+    share of the vocabulary, so it meets few different ones and can count them
+    in little memory before they are shuffled.  A message goes once to each
+    share it has words of, from the first of them on.  Messages are dealt by id
+    as well, so pairs that very many of them have are counted by several tasks.
+    """
+    n = shuffle_partitions(messages.sparkSession)
+    shares = min(WORD_SHARES, n)
+    parts = n // shares
+
+    def share_of(term: Column) -> Column:
+        return F.pmod(F.xxhash64(term["word"]), F.lit(shares))
+
+    part = F.pmod(F.xxhash64("msg_id"), F.lit(parts))
+    sent = messages.select("words", part.alias("part"), F.transform("words", share_of).alias("shares"))
+    sent = sent.select("*", F.explode(F.array_distinct("shares")).alias("share"))
+    rest = F.slice("words", F.array_position("shares", F.col("share")), F.size("words"))
+    dealt = sent.select("share", "part", rest.alias("words")).where(F.size("words") > 1).repartitionById(
+        shares * parts, (F.col("share") * parts + F.col("part")).cast("int"))
+    firsts = dealt.select("share", "words", F.posexplode("words").alias("i", "a")).where(share_of(F.col("a")) == F.col("share"))
+    return firsts.select("a", F.explode(F.slice("words", F.col("i") + 2, F.size("words"))).alias("b"))
+
+
 def related_terms(sentences: DataFrame, n: int = 3) -> DataFrame:
     """For each word, the ``n`` others most bound to it by standing in the same messages.
 
     The likeness of two words is the number of messages with both, divided by
     that of messages with either.  Rows with one ``msg_id`` are one message, and
-    a word counts once in it.  Each pair is counted in one direction with both
-    words' totals at hand, so pairs are shuffled once before they are ranked.
+    a word counts once in it.  Each pair is counted in one direction, from its
+    rarer word so that no word has most of the pairs, with both words' totals at hand.
     Ties break by word in code point order; a word that is always alone has no row.
     """
     held = sentences.select("msg_id", F.explode(F.array_distinct(normalized_tokens("text"))).alias("word")).distinct()
     totals = held.groupBy("word").agg(F.count("*").alias("n"))
     messages = held.join(totals, "word").groupBy("msg_id").agg(
-        F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"))
-    pairs = messages.select("words", F.posexplode("words").alias("i", "a")).select(
-        "a", F.explode(F.slice("words", F.col("i") + 2, F.size("words"))).alias("b"))
-    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+        F.sort_array(F.collect_list(F.struct("n", "word"))).alias("words"))
+    counts = term_pairs(messages).groupBy("a", "b").agg(F.count("*").alias("together"))
     likeness = F.col("together") / (F.col("a.n") + F.col("b.n") - F.col("together"))
     both = F.array(*(F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("related")) for x, y in ("ab", "ba")))
     sides = counts.select("together", likeness.alias("likeness"), F.inline(both))

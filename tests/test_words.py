@@ -69,6 +69,33 @@ def test_related_terms(spark):
     assert sorted(map(tuple, got)) == [("cup", 1, "tea", 2, 1.0), ("pot", 1, "cup", 1, 1 / 3), ("tea", 1, "cup", 2, 1.0)]
 
 
+def test_pairs_of_a_word_are_counted_together(spark):
+    # Every task used to meet nearly all pairs of the corpus, and to hold a count of each.
+    words_of = F.array(*(F.struct(F.lit(n).alias("n"), F.lit(f"w{n}").alias("word")) for n in range(30)))
+    messages = spark.range(0, 200, 1, 8).select(F.col("id").alias("msg_id"), words_of.alias("words"))
+    pairs = words.term_pairs(messages).select("a.word", F.spark_partition_id().alias("task")).groupBy("word").agg(
+        F.count("*").alias("pairs"), F.countDistinct("task").alias("tasks")).collect()
+    assert {r["word"]: r["pairs"] for r in pairs} == {f"w{n}": 200 * (29 - n) for n in range(29)}
+    assert {r["tasks"] for r in pairs} == {1}
+
+
+def test_related_terms_on_many_partitions(spark, duck, sf001):
+    # Forty partitions are more than the shares of the vocabulary: messages are dealt by id as well.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        check_against_sql(spark, duck, sf001, words.related_words, words.RELATED_WORDS_SQL)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_related_terms_without_ids_or_texts(spark):
+    # Rows without an id are one message; null and empty texts hold no word.
+    rows = [(None, "b a"), (None, "c"), (1, "a b"), (2, None), (None, None), (3, " ")]
+    got = words.related_terms(spark.createDataFrame(rows, "msg_id long, text string"), n=1).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, "b", 2, 1.0), ("b", 1, "a", 2, 1.0), ("c", 1, "a", 1, 0.5)]
+
+
 def test_leaderboard_round_trip(spark, sf001):
     ranked = words.hot_words(spark, sf001)
     messages = words.leaderboard_messages(ranked)
