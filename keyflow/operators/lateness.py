session_count: count a person's activities by gap-long windows before ordering them

Symptom: ten times the activities (2.2 to 22 million, one person with a tenth of them) shuffled 24 times as much and took 13 times the CPU seconds.
Evidence: once one person has more than 2 million activities, both ordering passes are split over ranges, which writes, samples and shuffles all rows twice more; event logs of local runs show 110 MB shuffled for 2.2 million rows and 2,597 MB for 22 million.
Fix: activities of a person in one window as long as the gap always share a session, so they are counted first, and a busy person has at most one row to order per window of time; the size check counts by hash bucket instead of by person.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 599 -> 276 s, shuffle 2.80 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 0.46 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 470 -> 638 MB; at 6 GB of input CPU 2402 -> 892 s, shuffle 17.37 -> 6.66 GB, spill 0.74 -> 0.00 GB, read 12.24 -> 2.73 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 629 -> 228 s, shuffle 2.54 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 0.42 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 436 -> 537 MB.

@@ -28,6 +28,13 @@ def window_end(start: Column | str, size_seconds: int) -> Column:
     return start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(size_seconds))
 
 
+def most_windows(df: DataFrame, time_col: str, size_seconds: int) -> int:
+    """How many windows of ``size_seconds`` (0: instants) the times of ``df`` can lie in, with one for null times."""
+    us = F.unix_micros(F.col(time_col))
+    span = df.agg(F.max(us) - F.min(us)).first()[0]
+    return (span or 0) // max(1, size_seconds * 1_000_000) + 3
+
+
 def seconds(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 

@@ -52,6 +52,9 @@ _V, _PID, _LOCAL, _TOT, _CARRY = "_pv", "_pid", "_plocal", "_ptot", "_pcarry"
 MAX_GROUP_ROWS = 2_000_000
 MAX_GROUP_ROWS_CONF = "keyflow.running.maxGroupRows"
 
+# Hash buckets for a bound on group sizes that shuffles little.
+SIZE_BUCKETS = 4096
+
 
 def _agg(how: str, col: Column) -> Column:
     if how == "sum":
@@ -68,15 +71,18 @@ def _null_safe_match(keys: list[str], left: str, right: str) -> Column:
     return reduce(lambda a, b: a & b, conds, F.lit(True))
 
 
-def largest_group(df: DataFrame, keys: list[str]) -> int:
+def largest_group(df: DataFrame, keys: list[str], buckets: int | None = None) -> int:
     """Row count of the largest group of ``keys`` (the whole table with no keys).
 
     The per-group counts are combined map-side, so only one row per group and
-    task is shuffled.
+    task is shuffled.  With ``buckets``, groups whose hashes share one of that
+    many buckets are counted as one: an upper bound, for one row per bucket and
+    task however many groups there are.
     """
     if not keys:
         return df.count()
-    row = df.groupBy(*keys).count().agg(F.max("count")).first()
+    by = [F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")] if buckets else keys
+    row = df.groupBy(*by).count().agg(F.max("count")).first()
     return int(row[0] or 0)
 
 

@@ -16,8 +16,8 @@ from keyflow.functions.render import key_count_line
 from keyflow.functions.times import format_compact_time, parse_compact_time
 from keyflow.operators.copies import COPIES, collapse_copies, copies_bound, expand_copies, most_copies
 from keyflow.operators.joins import keep_keys
-from keyflow.operators.lateness import is_late, seconds, window_end, window_start, with_prior_max
-from keyflow.operators.prefix import largest_group, running_aggregate
+from keyflow.operators.lateness import is_late, most_windows, seconds, window_end, window_start, with_prior_max
+from keyflow.operators.prefix import SIZE_BUCKETS, largest_group, running_aggregate
 from keyflow.operators.ranking import top_n
 from keyflow.operators.running import capped_count, evicting_count, running_position
 from keyflow.operators.windows import end_millis, window_count
@@ -183,23 +183,26 @@ def evicting_running(activities: DataFrame, evicted: Column | None = None) -> Da
 
 
 def sessions(activities: DataFrame, gap_seconds: int = 10) -> DataFrame:
-    """Sessions of arrival times per entity; rows at most ``gap`` apart share one."""
-    points = (activities.where(F.col("entity_id").isNotNull())
-              .groupBy("entity_id", "arrived_at").agg(F.count(F.lit(1)).alias("_n")))
-    # Both passes below are keyed by entity: bound their groups once, on the raw rows.
-    largest = largest_group(entity_bound(activities), ["entity_id"])
-    prev = running_aggregate(points, ["entity_id"], ["arrived_at"], F.col("arrived_at"), "max",
+    """Sessions of arrival times per entity; rows at most ``gap`` apart share one.
+
+    An entity's rows within one window as long as the gap always share a session,
+    so they are counted first: a busy entity has as many rows to put in order as
+    there are such windows, however many activities.
+    """
+    window = window_start("arrived_at", gap_seconds) if gap_seconds else F.col("arrived_at")
+    points = (activities.where(F.col("entity_id").isNotNull()).groupBy("entity_id", window.alias("_window"))
+              .agg(F.min("arrived_at").alias("arrived_at"), F.max("arrived_at").alias("_until"), F.count(F.lit(1)).alias("_n"))
+              .drop("_window"))
+    # Both passes below are keyed by entity: bound their groups once, by rows and by time.
+    largest = min(largest_group(entity_bound(activities), ["entity_id"], SIZE_BUCKETS),
+                  most_windows(activities, "arrived_at", gap_seconds))
+    prev = running_aggregate(points, ["entity_id"], ["arrived_at"], F.col("_until"), "max",
                              "_prev", inclusive=False, bound=largest)
-    starts = prev.withColumn("_start", F.when(
-        F.col("_prev").isNull() | (F.col("arrived_at") > F.col("_prev") + seconds(gap_seconds)), 1
-    ).otherwise(0)).drop("_prev")
-    numbered = running_aggregate(starts, ["entity_id"], ["arrived_at"], F.col("_start"), "sum", "_sid",
-                                 bound=largest)
-    return (numbered.groupBy("entity_id", "_sid")
-            .agg(F.min("arrived_at").alias("session_start"),
-                 (F.max("arrived_at") + seconds(gap_seconds)).alias("session_end"),
-                 F.sum("_n").alias("count"))
-            .drop("_sid"))
+    # A session is known by its first time, which the rows after it take over.
+    first = F.when(F.col("_prev").isNull() | (F.col("arrived_at") > F.col("_prev") + seconds(gap_seconds)), F.col("arrived_at"))
+    labelled = running_aggregate(prev, ["entity_id"], ["arrived_at"], first, "max", "session_start", bound=largest)
+    return labelled.groupBy("entity_id", "session_start").agg(
+        (F.max("_until") + seconds(gap_seconds)).alias("session_end"), F.sum("_n").alias("count"))
 
 
 # ------------------------------------------------------------------ jobs

@@ -65,6 +65,38 @@ def test_session_example(spark):
     assert [c for _, _, c in got] == [2, 1]
 
 
+def _session_rows(df, gap=10):
+    start = BASE.replace(tzinfo=None)
+    return sorted((r.entity_id, r.session_start and (r.session_start - start).total_seconds(),
+                   r.session_end and (r.session_end - start).total_seconds(), r["count"]) for r in acts.sessions(df, gap).collect())
+
+
+def test_sessions_across_window_bounds_and_odd_rows(spark):
+    # Gaps of exactly 10 s and just above, equal times, a repeated row, and a null id.
+    rows = [(i, "a", None, None, None, BASE + dt.timedelta(seconds=s)) for i, s in enumerate([3, 9.5, 19.5, 19.5, 29.500001, 45])]
+    rows += [rows[0], (8, None, None, None, None, BASE), (9, "", None, None, None, BASE)]
+    df = _frame(spark, rows)
+    assert _session_rows(df) == [("", 0, 10, 1), ("a", 3, 29.5, 5), ("a", 29.500001, 39.500001, 1), ("a", 45, 55, 1)]
+    assert _session_rows(df, 0) == [("", 0, 0, 1), ("a", 3, 3, 2), ("a", 9.5, 9.5, 1), ("a", 19.5, 19.5, 2),
+                                    ("a", 29.500001, 29.500001, 1), ("a", 45, 45, 1)]
+    # Rows without a time are a session of their own.
+    untimed = _frame(spark, [(1, "a", None, None, None, BASE)]).withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    assert _session_rows(df.where("seq = 5").union(untimed).union(untimed).where("arrived_at is null")) == [("a", None, None, 2)]
+    assert acts.sessions(df.where("false")).collect() == []
+
+
+def test_a_busy_entity_needs_no_split(spark, monkeypatch):
+    # 30,000 activities in 300 s are at most 33 rows to order, so no range partitioning is needed for them.
+    monkeypatch.setattr("keyflow.operators.prefix.split_running_aggregate", None)
+    spark.conf.set("keyflow.running.maxGroupRows", "100")
+    try:
+        busy = spark.range(30_000).select(F.col("id").alias("seq"), F.lit("a").alias("entity_id"),
+                                          F.timestamp_millis(F.col("id") * 10).alias("arrived_at"))
+        assert [r["count"] for r in acts.sessions(busy).collect()] == [30_000]
+    finally:
+        spark.conf.unset("keyflow.running.maxGroupRows")
+
+
 def test_window_sorted_copies_take_consecutive_positions(spark):
     rows = [(1, "a", None, "20190401101030", None, BASE), (1, "a", None, "20190401101030", None, BASE),
             (2, "a", None, "20190401101000", None, BASE + dt.timedelta(seconds=1))]
