alert_ordering: find late rows by when each window closes, not by ordering all rows

Symptom: 45 MB of activities wrote 492 MB and read 605 MB of shuffle, more than ten times what the query reads.
Evidence: whole rows, names and places included, were shuffled by range of arrival, sampled, stored and shuffled again, only to learn the greatest event time before each; counting group sizes and copies shuffled another 42 MB.
Fix: the first arrivals per 2-minute slice of event time tell which arrival closes each window; that small stored table is joined to the rows, broadcast only if its measured size allows. Group sizes and copies are counted by hash bucket first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 532 s, shuffle 5.38 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.85 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3386 -> 2256 s, shuffle 32.54 -> 14.75 GB, spill 1.02 -> 0.00 GB, read 9.73 -> 5.12 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 678 -> 529 s, shuffle 5.06 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.81 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators.prefix import largest_group
+
 COPIES = "_copies"
 COPY_INDEX = "_copy"
 
 # Copies of one record expanded by one task; more are spread in chunks of this size.
 CHUNK = 4096
 
+# Hash buckets in which copies are counted first; with up to about 200 million rows each holds less than a chunk.
+COPY_BUCKETS = 65536
+
 
 def collapse_copies(df: DataFrame, key: list[str], copies: str = COPIES) -> DataFrame:
     """One row per ``key`` with the other columns (equal across copies) and a count.
@@ -48,12 +53,14 @@ def copies_bound(df: DataFrame, key: list[str], group_rows: int | None = None, c
 
     ``group_rows`` is an already measured largest size of groups that hold
     every copy of a record together (the key groups of a running value, say);
-    when it is within ``chunk`` it already settles the question, else the
-    copies are counted on ``key``.
+    when it is within ``chunk`` it already settles the question.  Else the rows
+    are counted by hash bucket of ``key``, and by ``key`` itself only if a
+    bucket exceeds ``chunk``.
     """
     if group_rows is not None and group_rows <= chunk:
         return group_rows
-    return most_copies(df, key)
+    bound = largest_group(df, key, COPY_BUCKETS)
+    return bound if bound <= chunk else most_copies(df, key)
 
 
 def expand_copies(df: DataFrame, copies: str = COPIES, index: str = COPY_INDEX,

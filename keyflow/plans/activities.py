@@ -8,6 +8,8 @@ aggregate, and expand the copies back at the end.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from keyflow.operators.prefix import SIZE_BUCKETS, largest_group, running_aggreg
 from keyflow.operators.ranking import top_n
 from keyflow.operators.running import capped_count, evicting_count, running_position
 from keyflow.operators.windows import end_millis, window_count
+from keyflow.session import materialize
 from keyflow.sources.tables import load, load_spread
 
 ARRIVAL = ["arrived_at", "seq"]
@@ -140,17 +143,42 @@ def sorted_in_windows(activities: DataFrame, size_seconds: int = 120) -> DataFra
                            "event_time", "location")
 
 
+def earliness() -> Column:
+    """Greater the earlier a row arrived; rows without an arrival time come first."""
+    return F.struct(F.coalesce(-F.unix_micros("arrived_at"), F.lit(2**63 - 1)), -F.col("seq"))
+
+
+def window_closings(activities: DataFrame, size_seconds: int, delay_seconds: int) -> DataFrame:
+    """Per event-time window, the :func:`earliness` of the row that closes it as ``closed``.
+
+    That is the first row to arrive whose time is ``delay`` or more past the
+    window's end; windows without one are left out.  First arrivals per slice of
+    event time tell it, so next to nothing is shuffled.  The result is stored: a
+    join with it is planned by its measured size.
+    """
+    times = activities.select(parse_compact_time("event_time").alias("t"), earliness().alias("early")).where(F.col("t").isNotNull())
+    # Windows end, and are closed, at bounds of slices.
+    slices = materialize(times.groupBy(window_start("t", math.gcd(size_seconds, delay_seconds)).alias("t")).agg(F.max("early").alias("early")))
+    ends = slices.select(window_start("t", size_seconds).alias("window_start")).distinct().withColumn(
+        "t", window_end("window_start", size_seconds) + seconds(delay_seconds))
+    # From the latest time back, a window's end stands behind all slices that close it.
+    marks = slices.unionByName(ends, allowMissingColumns=True).select(
+        "window_start", "early", (-F.unix_micros("t")).alias("back"), F.col("window_start").isNotNull().alias("is_end"))
+    told = with_prior_max(marks, ["back", "is_end"], "early", out="closed")
+    return materialize(told.where(F.col("is_end") & F.col("closed").isNotNull()).select("window_start", "closed"))
+
+
 def ordered_alerts(activities: DataFrame, size_seconds: int = 120, delay_seconds: int = 600) -> DataFrame:
     """Rows re-emitted per entity and window in time order, late rows dropped.
 
     Rows without an entity move the watermark like all others, and are left out then.
     """
-    recs = timed_records(activities, ("entity_id", "event_time", "name", "location"))
-    recs = with_prior_max(recs, ARRIVAL, "t", bound=activities).withColumn(
-        "window_start", window_start("t", size_seconds))
-    kept = recs.where(F.col("entity_id").isNotNull() & ~is_late(window_end("window_start", size_seconds), F.col("prior_max"), delay_seconds))
-    largest = largest_group(entity_window_bound(activities, size_seconds), ["entity_id", "window_start"])
-    numbered = running_position(kept.drop("prior_max"), ["entity_id", "window_start"], ["t", "seq"],
+    closings = window_closings(activities, size_seconds, delay_seconds)
+    recs = timed_records(activities, ("entity_id", "event_time", "name", "location"), require_entity=True)
+    recs = recs.withColumn("window_start", window_start("t", size_seconds)).join(closings, "window_start", "left")
+    kept = recs.where(F.col("closed").isNull() | (earliness() >= F.col("closed")))
+    largest = largest_group(entity_window_bound(activities, size_seconds), ["entity_id", "window_start"], SIZE_BUCKETS)
+    numbered = running_position(kept.drop("closed"), ["entity_id", "window_start"], ["t", "seq"],
                                 bound=largest, most=copies_bound(activities, ["seq"], largest))
     return numbered.select("entity_id", "window_start", F.col("position").cast("int"), "seq",
                            "event_time", "name", "location")

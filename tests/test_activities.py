@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.plans import activities as acts
+from keyflow.session import materialize
 from tests.conftest import check_against_sql
 
 SCHEMA = "seq long, entity_id string, name string, event_time string, location string, arrived_at timestamp"
@@ -104,6 +106,40 @@ def test_window_sorted_copies_take_consecutive_positions(spark):
     assert got == [(1, 2), (2, 1), (3, 1)]
 
 
+@pytest.mark.parametrize("size,delay", [(120, 600), (120, 50), (5, 0), (7, 10)])
+def test_late_rows_are_dropped_from_ordered_alerts(spark, size, delay):
+    # Made-up rows for the test: equal arrival times, rows without an arrival time or entity, a far future time.
+    rng = random.Random(size + delay)
+    day = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, rng.choice(["a", "b", None]), None, (day + dt.timedelta(seconds=40 * i + rng.randrange(-900, 900))).strftime("%Y%m%d%H%M%S"),
+             None, BASE + dt.timedelta(seconds=i // 3)) for i in range(300)]
+    rows += [(301, "c", None, "20260302000100", None, None), (302, "c", None, "20260301000000", None, None),
+             (303, None, None, "99991231235959", None, BASE + dt.timedelta(seconds=90)), (304, "c", None, "2026", None, BASE)]
+    greatest, expected = None, []
+    for seq, entity, _, text, _, _ in sorted(rows, key=lambda r: (r[5] is not None, r[5] or BASE, r[0])):
+        if len(text) == 14:
+            t = int(dt.datetime.strptime(text + "+0000", "%Y%m%d%H%M%S%z").timestamp())
+            if entity and (greatest is None or t - t % size + size > greatest - delay):
+                expected.append(seq)
+            greatest = max(t, greatest or t)
+    frame = _frame(spark, rows)
+    assert sorted(r.seq for r in acts.ordered_alerts(frame, size, delay).select("seq").collect()) == sorted(expected)
+    assert 20 < len(expected) < 260
+
+
+def test_ordered_alerts_order_no_whole_rows_by_arrival(spark, monkeypatch):
+    # Only times are needed to find late rows; names and places used to be sorted by arrival and stored as well.
+    stored = []
+    monkeypatch.setattr("keyflow.operators.prefix.materialize", lambda df: stored.append(df.columns) or materialize(df))
+    spark.conf.set("keyflow.running.maxGroupRows", "3")
+    try:
+        rows = [(i, f"p{i}", "n", f"202603020{i}0000", "L", BASE + dt.timedelta(seconds=i)) for i in range(8)]
+        assert acts.ordered_alerts(_frame(spark, rows)).count() == 8
+    finally:
+        spark.conf.unset("keyflow.running.maxGroupRows")
+    assert stored and not any({"name", "location"} & set(columns) for columns in stored)
+
+
 def test_activity_json_encoding(spark):
     # Made-up rows for the test: quotes, a backslash, a newline, Unicode and nulls.
     rows = [(1, 'a"b', "Zoë\\", "t\n1", None, BASE), (2, None, None, None, None, BASE)]
